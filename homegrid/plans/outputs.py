@@ -21,14 +21,17 @@ def publish(
     df: DataFrame,
     name: str,
     sinks: list[Callable[[DataFrame], object]],
+    materialize: bool = True,
 ) -> DataFrame:
-    """Materialise ``df`` in the shared folder, run every sink on it, return it.
+    """Run every sink on ``df`` and return it.
 
-    The plan behind ``df`` runs once however many files are written, and the
-    returned DataFrame reads the written table, so collecting it does not
-    recompute shuffles.
+    With ``materialize`` (for plans that shuffle) ``df`` is first written once
+    to the shared folder: the plan runs once however many files are written,
+    and the returned DataFrame reads the written table, so collecting it does
+    not recompute shuffles. Map-only plans (scan, filter, project) skip that
+    copy; recomputing them costs no more than reading it back.
     """
-    written = session.materialize(spark, df, name)
+    written = session.materialize(spark, df, name) if materialize else df
     for sink in sinks:
         sink(written)
     return written

@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 #: Options that make CSV text round-trip: doubled quotes, no trimming, micro timestamps.
+#: A bare empty field is null and a quoted ``""`` is empty text: the null marker
+#: is set to a control character so Spark does not fold the two together.
 CSV_OPTIONS: dict[str, str] = {
+    "nullValue": "\u0000",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
