@@ -87,6 +87,11 @@ def add_local_time(df: DataFrame, col: str, out: str = "DateTransformed", zone:
     return df.withColumn(out, localize(col, zone))
 
 
+def localize_table(df: DataFrame, col: str, out: str = "new_date", zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Add the local time of UTC date column ``col`` to any table; invalid dates give null."""
+    return add_local_time(df, col, out=out, zone=zone)
+
+
 def dedup_rows(df: DataFrame) -> DataFrame:
     """Remove exact repeated rows; nulls equal nulls and NaN equals NaN."""
     return df.dropDuplicates()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from homegrid import session
 from homegrid.catalog import read_table
 from homegrid.functions.timestamps import DEFAULT_ZONE, localize, parse_utc
-from homegrid.operators import cleaning, joins
+from homegrid.operators import cleaning, counts, joins
 from homegrid.plans import registry as registry_plan
 from homegrid.plans import sql
 from homegrid.plans.outputs import output_path, publish
@@ -123,17 +123,7 @@ def unmatched_serials(spark: SparkSession, root: str) -> DataFrame:
 def serial_icp_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Serials reporting more than one site id, with the ids and row count."""
     feed, _ = _inputs(spark, root)
-    pairs = (
-        feed.where(F.col("inverterSN").isNotNull() & F.col("icp").isNotNull())
-        .groupBy("inverterSN", "icp")
-        .agg(F.count("*").alias("n"))
-    )
-    per_serial = pairs.groupBy("inverterSN").agg(
-        F.count("*").alias("icp_count"),
-        F.array_sort(F.collect_list("icp")).alias("icps"),
-        F.sum("n").alias("rows"),
-    )
-    return per_serial.where(F.col("icp_count") > 1)
+    return counts.key_conflicts(feed, "inverterSN", "icp")
 
 
 _VALID = f"id IS NOT NULL AND {sql.instant('date')} IS NOT NULL"

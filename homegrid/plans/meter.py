@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from homegrid import session
 from homegrid.catalog import read_table
 from homegrid.functions.timestamps import DEFAULT_ZONE, format_millis, localize, parse_utc
-from homegrid.operators import cleaning, joins
+from homegrid.operators import cleaning, joins, ordering
 from homegrid.plans import registry as registry_plan
 from homegrid.plans import sql
 from homegrid.plans.outputs import output_path, publish
@@ -81,9 +81,7 @@ def enriched(feed: DataFrame, registry: DataFrame, zone: str = DEFAULT_ZONE) ->
 
 def extract(rows: DataFrame, location: str, names: Sequence[str]) -> DataFrame:
     """Rows of one location and signal, newest first (ties in no set order)."""
-    return rows.where((F.col("Location") == location) & F.col("Property_Name").isin(list(names))).orderBy(
-        parse_utc("Date").desc()
-    )
+    return ordering.newest_first(rows.where((F.col("Location") == location) & F.col("Property_Name").isin(list(names))), "Date")
 
 
 def delta(feed: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -273,7 +271,7 @@ def newest_readings_preview(spark: SparkSession, root: str, n: int = 25) -> Data
     """The ``n`` newest enriched readings in a fixed total order (a top-k, not a full sort)."""
     feed, registry = _inputs(spark, root)
     order = [parse_utc("Date").desc()] + [F.col(c).asc_nulls_first() for c in PREVIEW_ORDER]
-    return enriched(feed, registry).orderBy(*order).limit(n)
+    return ordering.preview(enriched(feed, registry), n, order)
 
 
 def bad_timestamp_rows(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from homegrid import session
 from homegrid.catalog import read_table
 from homegrid.functions.timestamps import parse_utc
-from homegrid.operators import coverage, joins
+from homegrid.operators import counts, coverage, joins
 from homegrid.plans import hot_water, inverter, meter
 from homegrid.plans import registry as registry_plan
 from homegrid.plans import sql
@@ -31,12 +31,7 @@ def _all(df: DataFrame) -> list[Column]:
 
 def duplicate_counts(df: DataFrame, name: str) -> DataFrame:
     """``table_name, rows, distinct_rows, duplicate_rows`` of one table (nulls and NaN equal)."""
-    per_row = df.groupBy(*_all(df)).agg(F.count("*").alias("_n"))
-    return per_row.agg(
-        F.lit(name).alias("table_name"),
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
-        F.count("*").alias("distinct_rows"),
-    ).withColumn("duplicate_rows", F.col("rows") - F.col("distinct_rows"))
+    return counts.duplicate_count(df).select(F.lit(name).alias("table_name"), "rows", "distinct_rows", "duplicate_rows")
 
 
 def duplicate_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -48,11 +43,8 @@ def duplicate_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_with_null(df: DataFrame, table: str, column: str) -> DataFrame:
     """Distinct values of one column, a null counting as one value."""
-    c = F.col(column)
-    return df.agg(
-        F.lit(table).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        (F.count_distinct(c) + F.max(c.isNull().cast("int"))).cast("bigint").alias("distinct_values"),
+    return counts.distinct_count(df, column).select(
+        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "distinct_values"
     )
 
 

@@ -35,6 +35,23 @@ def scan_pages(spark: SparkSession, root: str, schema: StructType | None = None)
     return df.select(relative.alias("page_file"), *[F.col(f"`{c}`") for c in df.columns])
 
 
+def scan_indices(spark: SparkSession, root: str, indices: list[str], schema: StructType | None = None) -> DataFrame:
+    """All documents of the named indices, reading only their folders under ``root``.
+
+    Index names match exactly: a monthly index does not match its daily
+    index or any other name sharing a prefix.
+    """
+    base = root.rstrip("/")
+    folders = [f"{base}/{name}" for name in indices]
+    pages = (
+        spark.read.schema(schema or schemas.SEARCH_PAGE)
+        .option("mode", "FAILFAST")
+        .option("recursiveFileLookup", "true")
+        .json(folders)
+    )
+    return explode_hits(pages).where(F.col("_index").isin(list(indices)))
+
+
 def _root_tail(root: str) -> str:
     """Regex-escaped last folder of the landing root, used to cut the relative path."""
     import re
