@@ -16,10 +16,24 @@ from pyspark.sql import functions as F
 
 #: Largest row count a dimension side may have to be broadcast.
 BROADCAST_MAX_ROWS = 200_000
+#: Largest optimizer size estimate accepted without counting rows.
+BROADCAST_MAX_BYTES = 32 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (file sizes for scans; unknown is very large)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    """True when ``df`` is small enough to broadcast.
+
+    A side whose estimated size is within :data:`BROADCAST_MAX_BYTES` passes
+    without running anything; otherwise its rows are counted, reading at
+    most ``max_rows + 1``.
+    """
+    if estimated_bytes(df) <= BROADCAST_MAX_BYTES:
+        return True
     return df.limit(max_rows + 1).count() <= max_rows
 
 

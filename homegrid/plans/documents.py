@@ -73,7 +73,7 @@ def pages_to_partitions(spark: SparkSession, root: str, out_dir: str | None = No
         sinks.with_header_names(ordered, [dotted(c) for c in data_cols] + ["_index"]), out, index_col="_index"
     )
     read_schema = StructType([*[flat.schema[c] for c in data_cols], StructField("_index", StringType(), True)])
-    back = feeds.scan_csv_header(spark, out, read_schema)
+    back = feeds.scan_csv_header(spark, out, read_schema, multi_line=True)
     return back.select(*flat.columns)
 
 

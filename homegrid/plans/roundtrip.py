@@ -21,7 +21,7 @@ def write_partitioned_csv(spark: SparkSession, root: str, out_dir: str | None =
     clean = hot_water.clean(hot_water._feed(spark, root))
     out = output_path(spark, out_dir, "hot_water_clean_table")
     sinks.sink_csv(clean, out)
-    return feeds.scan_csv_header(spark, out, clean.schema)
+    return feeds.scan_csv_header(spark, out, clean.schema, multi_line=True)
 
 
 def write_single_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -31,7 +31,7 @@ def write_single_csv(spark: SparkSession, root: str, out_dir: str | None = None)
     out = output_path(spark, out_dir, "generation_coverage_file")
     sinks.sink_csv_single(report, out, order_by=order)
     # One file is one sorted stream; the sort here only restates that order for the reader.
-    return feeds.scan_csv_header(spark, out, report.schema).orderBy(*order)
+    return feeds.scan_csv_header(spark, out, report.schema, multi_line=True).orderBy(*order)
 
 
 def write_csv_per_index(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -41,12 +41,12 @@ def write_csv_per_index(spark: SparkSession, root: str, out_dir: str | None = No
     data_cols = [c for c in clean.columns if c != "Index"]
     sinks.sink_csv_per_index(clean.select(*data_cols, "Index"), out, index_col="Index")
     schema = clean.select(*data_cols, "Index").schema
-    return feeds.scan_csv_header(spark, out, schema).select(*clean.columns)
+    return feeds.scan_csv_header(spark, out, schema, multi_line=True).select(*clean.columns)
 
 
 def read_index_table(spark: SparkSession, path: str, index: str, schema) -> DataFrame:
     """Read one index of a per-index table; partition pruning reads only its folder."""
-    return feeds.scan_csv_header(spark, path, schema).where(F.col("Index") == index)
+    return feeds.scan_csv_header(spark, path, schema, multi_line=True).where(F.col("Index") == index)
 
 
 #: Reference SQL: the cleaned hot-water rows.

@@ -26,7 +26,6 @@ CSV_OPTIONS: dict[str, str] = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "mode": "PERMISSIVE",
-    "multiLine": "true",
 }
 
 
@@ -34,15 +33,30 @@ def _paths(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def scan_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType) -> DataFrame:
-    """Read headerless CSV, binding fields to ``schema`` by position."""
-    return spark.read.options(**CSV_OPTIONS).option("header", "false").schema(schema).csv(_paths(paths))
+def scan_csv(
+    spark: SparkSession, paths: str | Sequence[str], schema: StructType, multi_line: bool = False
+) -> DataFrame:
+    """Read headerless CSV, binding fields to ``schema`` by position.
+
+    Files are split across tasks; ``multi_line=True`` allows quoted line
+    breaks inside values but reads each file in one task.
+    """
+    return (
+        spark.read.options(**CSV_OPTIONS)
+        .option("multiLine", str(multi_line).lower())
+        .option("header", "false")
+        .schema(schema)
+        .csv(_paths(paths))
+    )
 
 
-def scan_csv_header(spark: SparkSession, paths: str | Sequence[str], schema: StructType) -> DataFrame:
+def scan_csv_header(
+    spark: SparkSession, paths: str | Sequence[str], schema: StructType, multi_line: bool = False
+) -> DataFrame:
     """Read CSV that has a header: skip it and bind by position to ``schema``."""
     return (
         spark.read.options(**CSV_OPTIONS)
+        .option("multiLine", str(multi_line).lower())
         .option("header", "true")
         .option("enforceSchema", "true")
         .schema(schema)
@@ -55,6 +69,7 @@ def scan_csv_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     return (
         spark.read.options(**CSV_OPTIONS)
         .option("header", "true")
+        .option("multiLine", "true")
         .option("inferSchema", "true")
         .csv(_paths(paths))
     )

@@ -39,7 +39,7 @@ def _multiset(rows):
 def test_partitioned_csv_round_trip(spark, df, tmp_path):
     out = str(tmp_path / "table")
     sinks.sink_csv(df.repartition(3), out)
-    back = feeds.scan_csv_header(spark, out, df.schema)
+    back = feeds.scan_csv_header(spark, out, df.schema, multi_line=True)
     assert _multiset(back.collect()) == _multiset(df.collect())
     for f in data_files(out, ".csv"):
         assert f.read_text().startswith("t,v,ts,idx")
@@ -52,7 +52,7 @@ def test_single_file_in_order(spark, df, tmp_path):
     sinks.sink_csv_single(df.repartition(4), out, order_by=[F.col("idx").asc_nulls_first(), "t"])
     files = data_files(out, ".csv")
     assert len(files) == 1
-    back = feeds.scan_csv_header(spark, out, df.schema).collect()
+    back = feeds.scan_csv_header(spark, out, df.schema, multi_line=True).collect()
     assert [r["idx"] for r in back] == [None, "m-2018-04", "m-2018-04", "m-2018-04", "m-2018-04-01"]
 
 
@@ -61,7 +61,7 @@ def test_per_index_tables(spark, df, tmp_path):
     sinks.sink_csv_per_index(df.select("t", "v", "ts", "idx"), out, index_col="idx")
     folders = sorted(os.listdir(out))
     assert "idx=m-2018-04" in folders and "idx=m-2018-04-01" in folders and "idx=__HIVE_DEFAULT_PARTITION__" in folders
-    back = feeds.scan_csv_header(spark, out, df.schema)
+    back = feeds.scan_csv_header(spark, out, df.schema, multi_line=True)
     assert _multiset(back.collect()) == _multiset(df.collect())
     one = back.where(F.col("idx") == "m-2018-04")
     assert one.count() == 3
@@ -79,3 +79,12 @@ def test_json_batches_replace_only_written_indices(spark, tmp_path):
     back = spark.read.json(out)
     counts = {r["_index"]: r["count"] for r in back.groupBy("_index").count().collect()}
     assert counts == {"m-2018-04": 20, "m-2018-04-01": 2}
+
+
+def test_single_line_reads_split_files(spark, tmp_path):
+    out = str(tmp_path / "plain")
+    rows = [(f"r{i}", float(i), None, "m") for i in range(1000)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    sinks.sink_csv(df.coalesce(1), out)
+    back = feeds.scan_csv_header(spark, out, df.schema)
+    assert back.count() == 1000
