@@ -138,12 +138,18 @@ def meter_extracts_job(
     clean = meter_clean_job(spark, feed_paths, out_dir)
     registry = read_registry_files(spark, registry_paths)
     enriched = session.materialize(spark, meter.enriched(clean, registry), "meter_enriched")
-    for signal, names in (("demand_response", meter.DEMAND_RESPONSE), ("digital_input", meter.DIGITAL_INPUT)):
-        for location in meter.LOCATIONS:
-            sinks.sink_csv_single(meter.extract(enriched, location, names), _path(out_dir, f"{signal}_{location}"))
+    signal = (
+        F.when(F.col("Property_Name").isin(meter.DEMAND_RESPONSE), "demand_response")
+        .when(F.col("Property_Name").isin(meter.DIGITAL_INPUT), "digital_input")
+    )
+    extracts = enriched.withColumn("signal", signal).where(
+        F.col("signal").isNotNull() & F.col("Location").isin(meter.LOCATIONS)
+    )
+    sinks.sink_csv_per_group(extracts, _path(out_dir, "extracts"), ["signal", "Location"], [parse_utc("Date").desc()])
     deltas = meter.delta(clean).groupBy("Property_Name").agg(F.count("*").alias("readings"))
     summary = session.materialize(spark, deltas, "delta_summary")
     sinks.sink_csv_single(summary, _path(out_dir, "delta_summary"), order_by=[F.col("Property_Name").asc_nulls_first()])
-    total = summary.agg(F.sum("readings")).first()[0] or 0
-    log.info("delta readings: %d over %d property names", total, summary.count())
+    # One row per property name: a bounded result.
+    names = summary.collect()
+    log.info("delta readings: %d over %d property names", sum(r["readings"] for r in names), len(names))
     return enriched

@@ -118,11 +118,13 @@ def _signal_extract(
     feed, registry = _inputs(spark, root)
     rows = enriched(feed, registry).where(F.col("Property_Name").isin(list(names)) & F.col("Location").isNotNull())
     written = session.materialize(spark, rows, name)
-    runs = []
-    for location in LOCATIONS:
-        run = extract(written, location, names)
-        sinks.sink_csv_single(run, output_path(spark, out_dir, f"{name}_{location}"))
-        runs.append(run)
+    sinks.sink_csv_per_group(
+        written.where(F.col("Location").isin(LOCATIONS)),
+        output_path(spark, out_dir, name),
+        ["Location"],
+        [parse_utc("Date").desc()],
+    )
+    runs = [extract(written, location, names) for location in LOCATIONS]
     result = runs[0]
     for run in runs[1:]:
         result = result.union(run)
@@ -160,10 +162,11 @@ def keep_registered_meter(spark: SparkSession, root: str) -> DataFrame:
 def unmatched_meter_sites(spark: SparkSession, root: str) -> DataFrame:
     """Meter site ids with no registry entry, with row counts and date text range."""
     feed, registry = _inputs(spark, root)
-    per_site = (
-        feed.where(F.col("ICP").isNotNull())
-        .groupBy("ICP")
-        .agg(F.count("*").alias("rows"), F.min("Date").alias("first_date"), F.max("Date").alias("last_date"))
+    # Text minimum and maximum plan as a sort-based aggregate; counting per
+    # (site, date text) first is a hash aggregate, so only the distinct pairs are sorted.
+    per_date = feed.where(F.col("ICP").isNotNull()).groupBy("ICP", "Date").agg(F.count("*").alias("_n"))
+    per_site = per_date.groupBy("ICP").agg(
+        F.sum("_n").alias("rows"), F.min("Date").alias("first_date"), F.max("Date").alias("last_date")
     )
     reg = registry.where(F.col("ICP").isNotNull()).select(F.col("ICP").alias("_reg_icp"))
     return joins.join_small(per_site, reg, F.col("ICP") == F.col("_reg_icp"), "left_anti", joins.BROADCAST_MAX_ROWS)

@@ -55,15 +55,42 @@ def sink_csv_single(
 ) -> str:
     """Write exactly one headed CSV data file, rows in ``order_by`` order.
 
-    The sort runs distributed (range partitioning); only the final write is a
-    single task, which a one-file output needs anyway.
+    The sort runs distributed (range partitioning) and only the final write is
+    a single task, which a one-file output needs anyway. Without an order the
+    rows are shuffled into one partition, so upstream stages keep their
+    parallelism.
     """
-    out = df.orderBy(*order_by) if order_by else df
-    out = with_header_names(out.coalesce(1), header_names)
+    out = df.orderBy(*order_by).coalesce(1) if order_by else df.repartition(1)
+    out = with_header_names(out, header_names)
     out.write.options(**CSV_WRITE_OPTIONS).mode(mode).csv(path)
     return path
 
 
+def sink_csv_per_group(
+    df: DataFrame,
+    path: str,
+    group_cols: Sequence[str],
+    order_by: Sequence[Column | str] = (),
+    mode: str = "errorifexists",
+) -> str:
+    """Write exactly one headed CSV file per group (folder ``<col>=<value>/...``), rows in order.
+
+    One job writes every group: rows are hash-partitioned on the group
+    columns, so each group is written by one task into one file, sorted
+    within the task.
+    """
+    keys = [F.col(c) for c in group_cols]
+    (
+        df.repartition(*keys)
+        .sortWithinPartitions(*keys, *order_by)
+        .write.options(**CSV_WRITE_OPTIONS)
+        .mode(mode)
+        .partitionBy(*group_cols)
+        .csv(path)
+    )
+    return path
+
+
 def sink_csv_per_index(df: DataFrame, path: str, index_col: str = "_index", mode: str = "errorifexists") -> str:
     """Write one headed CSV table (folder) per index value; a null index gets its own folder."""
     df.write.options(**CSV_WRITE_OPTIONS).mode(mode).partitionBy(index_col).csv(path)

@@ -73,7 +73,7 @@ def test_meter_extracts_job(spark, odd_dir, tmp_path):
     assert as_multiset(enriched.collect()) == as_multiset(expected.collect())
     for signal in ("demand_response", "digital_input"):
         for location in meter.LOCATIONS:
-            lines = _single_csv(out / f"{signal}_{location}").read_text().splitlines()
+            lines = _single_csv(out / "extracts" / f"signal={signal}" / f"Location={location}").read_text().splitlines()
             dates = [line.split(",")[2] for line in lines[1:]]
-            assert dates == sorted(dates, reverse=True)
+            assert len(dates) > 0 and dates == sorted(dates, reverse=True)
     assert len(list((out / "meter_clean").glob("*.csv"))) >= 1

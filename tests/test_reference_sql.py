@@ -11,9 +11,9 @@ from pathlib import Path
 import pytest
 from conftest import as_multiset, duck_for
 
-from homegrid.plans import documents, hot_water, inverter, meter, profiles, quality, registry, roundtrip
+from homegrid.plans import activity, documents, hot_water, inverter, meter, profiles, quality, registry, roundtrip
 
-MODULES = [documents, hot_water, inverter, meter, profiles, quality, registry, roundtrip]
+MODULES = [activity, documents, hot_water, inverter, meter, profiles, quality, registry, roundtrip]
 ORDERED = {"newest_readings_preview", "index_catalog", "write_single_csv"}
 
 

@@ -88,3 +88,14 @@ def test_single_line_reads_split_files(spark, tmp_path):
     sinks.sink_csv(df.coalesce(1), out)
     back = feeds.scan_csv_header(spark, out, df.schema)
     assert back.count() == 1000
+
+
+def test_one_file_per_group_in_order(spark, tmp_path):
+    out = str(tmp_path / "groups")
+    df = spark.range(100).select((F.col("id") % 3).cast("string").alias("g"), F.col("id").alias("n"))
+    sinks.sink_csv_per_group(df.repartition(7), out, ["g"], [F.col("n").desc()])
+    for g in ("0", "1", "2"):
+        files = data_files(f"{out}/g={g}", ".csv")
+        assert len(files) == 1
+        values = [int(line) for line in files[0].read_text().splitlines()[1:]]
+        assert values == sorted(values, reverse=True)
