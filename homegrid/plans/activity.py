@@ -89,7 +89,7 @@ def inverter_daily_summary(spark: SparkSession, root: str) -> DataFrame:
 
 _METER_VALID = f"ICP IS NOT NULL AND ICP NOT IN ('000000000000000', 'UNKNOWN-ICP') AND {sql.instant('Date')} IS NOT NULL"
 
-#: Reference SQL: reporting gaps of meter sites.
+#: DuckDB check SQL: reporting gaps of meter sites.
 SITE_REPORTING_GAPS_SQL = f"""
 WITH i AS (SELECT DISTINCT ICP, {sql.instant('Date')} AS ts FROM meter_readings WHERE {_METER_VALID}),
 g AS (SELECT ICP, lag(ts) OVER (PARTITION BY ICP ORDER BY ts) AS s, ts AS e FROM i)
@@ -98,7 +98,7 @@ SELECT ICP, {sql.millis_text('s')} AS gap_start, {sql.millis_text('e')} AS gap_e
 FROM g WHERE s IS NOT NULL AND epoch_us(e) - epoch_us(s) > {GAP_MINUTES * 60_000_000}
 """
 
-#: Reference SQL: daily inverter summary per registered site.
+#: DuckDB check SQL: daily inverter summary per registered site.
 INVERTER_DAILY_SUMMARY_SQL = f"""
 WITH m AS (SELECT DISTINCT {', '.join(inverter.MEASUREMENT_COLUMNS)} FROM inverter_readings
            WHERE id IS NOT NULL AND {sql.instant('date')} IS NOT NULL

@@ -129,16 +129,16 @@ def docs_per_index_and_type(spark: SparkSession, root: str) -> DataFrame:
 _DOCS = "(SELECT unnest(hits.hits, recursive := false) AS d FROM search_pages WHERE hits.hits IS NOT NULL)"
 _DOC_COLS = "d._index AS _index, d._type AS _type, d._id AS _id, d._score AS _score, d._source AS _source"
 
-#: Reference SQL: documents per index.
+#: DuckDB check SQL: documents per index.
 DOCS_PER_INDEX_SQL = f"SELECT d._index AS _index, count(*) AS doc_count FROM {_DOCS} GROUP BY 1"
-#: Reference SQL: documents per type.
+#: DuckDB check SQL: documents per type.
 DOCS_PER_TYPE_SQL = f"SELECT d._type AS _type, count(*) AS doc_count FROM {_DOCS} GROUP BY 1"
-#: Reference SQL: documents per index and type with index totals.
+#: DuckDB check SQL: documents per index and type with index totals.
 DOCS_PER_INDEX_AND_TYPE_SQL = (
     "SELECT _index, _type, doc_count, sum(doc_count) OVER (PARTITION BY _index)::BIGINT AS index_total FROM "
     f"(SELECT d._index AS _index, d._type AS _type, count(*) AS doc_count FROM {_DOCS} GROUP BY 1, 2)"
 )
-#: Reference SQL: page checks.
+#: DuckDB check SQL: page checks.
 PAGE_VALIDATION_SQL = """
 SELECT page_file, split_part(page_file, '/', 1) AS index_name,
        CASE WHEN hits IS NULL THEN 'error' WHEN hits.hits IS NULL OR len(hits.hits) = 0 THEN 'empty' ELSE 'ok' END AS status,
@@ -146,20 +146,20 @@ SELECT page_file, split_part(page_file, '/', 1) AS index_name,
        _shards.failed AS failed_shards
 FROM search_pages
 """
-#: Reference SQL: documents per page and index total.
+#: DuckDB check SQL: documents per page and index total.
 PAGE_COUNTS_SQL = """
 SELECT page_file, split_part(page_file, '/', 1) AS index_name, len(hits.hits)::INTEGER AS documents,
        coalesce(sum(len(hits.hits)) OVER (PARTITION BY split_part(page_file, '/', 1)), 0)::BIGINT AS index_total
 FROM search_pages
 """
-#: Reference SQL: index catalog.
+#: DuckDB check SQL: index catalog.
 INDEX_CATALOG_SQL = """
 SELECT split_part(page_file, '/', 1) AS index_name, count(*) AS pages,
        count(*) FILTER (WHERE hits IS NULL) AS error_pages,
        coalesce(sum(len(hits.hits)), 0)::BIGINT AS documents, max(hits.total) AS reported_total
 FROM search_pages GROUP BY 1 ORDER BY 1
 """
-#: Reference SQL: nested term buckets.
+#: DuckDB check SQL: nested term buckets.
 TOP_BUCKETS_SQL = f"""
 WITH docs AS (SELECT d._index AS idx, d._source.icp AS icp FROM {_DOCS} WHERE d._index IS NOT NULL),
 outer_b AS (SELECT idx, count(*) AS index_docs FROM docs GROUP BY idx ORDER BY index_docs DESC, idx LIMIT 5),
@@ -174,23 +174,23 @@ _SOURCE_FIELDS = [
     ("channel", "string"), ("property", "string"), ("propertyName", "string"), ("siteName", "string"),
     ("value", "double"), ("unit", "string"), ("device", "string"), ("streamName", "string"),
 ]
-#: Reference SQL: field catalog.
+#: DuckDB check SQL: field catalog.
 FIELD_CATALOG_SQL = " UNION ALL ".join(
     f"SELECT d._index AS _index, d._type AS _type, '_source.{f}' AS field, '{t}' AS data_type, "
     f"count(d._source.{f}) AS documents FROM {_DOCS} GROUP BY 1, 2 HAVING count(d._source.{f}) > 0"
     for f, t in _SOURCE_FIELDS
 )
-#: Reference SQL: flattened documents.
+#: DuckDB check SQL: flattened documents.
 PAGES_TO_TABLE_SQL = (
     "SELECT d._id AS _id, d._index AS _index, d._score AS _score, "
     + ", ".join(f"d._source.{f} AS _source_{f}" for f, _ in sorted(_SOURCE_FIELDS))
     + f", d._type AS _type FROM {_DOCS}"
 )
-#: Reference SQL: the same rows, read back from the per-index tables.
+#: DuckDB check SQL: the same rows, read back from the per-index tables.
 PAGES_TO_PARTITIONS_SQL = PAGES_TO_TABLE_SQL
-#: Reference SQL: documents written per index.
+#: DuckDB check SQL: documents written per index.
 EXPORT_INDEX_BATCHES_SQL = f"SELECT d._index AS _index, count(*) AS documents FROM {_DOCS} GROUP BY 1"
-#: Reference SQL: documents of every other index name.
+#: DuckDB check SQL: documents of every other index name.
 READ_INDICES_SQL = f"""
 WITH names AS (SELECT idx, row_number() OVER (ORDER BY idx) AS rn
                FROM (SELECT DISTINCT d._index AS idx FROM {_DOCS} WHERE d._index IS NOT NULL))

@@ -148,36 +148,36 @@ _CLEAN_SQL_BODY = (
     + " IS NOT NULL"
 )
 
-#: Reference SQL: cleaned hot-water rows.
+#: DuckDB check SQL: cleaned hot-water rows.
 HOT_WATER_CLEAN_SQL = f"SELECT *, {sql.local_text('Date')} AS DateTransformed FROM ({_CLEAN_SQL_BODY})"
 
-#: Reference SQL: distinct generation readings.
+#: DuckDB check SQL: distinct generation readings.
 GENERATION_SERIES_SQL = (
     f"SELECT DISTINCT Date, ICP, ReadType, Value, {sql.local_text('Date')} AS DateTransformed "
     f"FROM ({_CLEAN_SQL_BODY}) WHERE ReadType = 'generation'"
 )
 
-#: Reference SQL: per-site generation coverage.
+#: DuckDB check SQL: per-site generation coverage.
 GENERATION_COVERAGE_SQL = (
     f"SELECT ICP, {sql.millis_text('min(ts)')} AS Start_date, {sql.millis_text('max(ts)')} AS End_date, "
     f"count(DISTINCT ts) AS Count FROM (SELECT ICP, {sql.instant('Date')} AS ts FROM ({_CLEAN_SQL_BODY}) "
     "WHERE ReadType = 'generation') GROUP BY ICP"
 )
 
-#: Reference SQL: time span per site over all reading types.
+#: DuckDB check SQL: time span per site over all reading types.
 SITE_TIME_SPAN_SQL = (
     f"SELECT ICP, {sql.millis_text('min(ts)')} AS Start_date, {sql.millis_text('max(ts)')} AS End_date "
     f"FROM (SELECT ICP, {sql.instant('Date')} AS ts FROM ({_CLEAN_SQL_BODY})) GROUP BY ICP"
 )
 
-#: Reference SQL: distinct generation instants per site and month.
+#: DuckDB check SQL: distinct generation instants per site and month.
 MONTHLY_GENERATION_COVERAGE_SQL = (
     "SELECT ICP, strftime(ts, '%Y-%m') AS month, count(DISTINCT ts) AS Count FROM "
     f"(SELECT ICP, {sql.instant('Date')} AS ts FROM ({_CLEAN_SQL_BODY}) WHERE ReadType = 'generation') "
     "GROUP BY ICP, month"
 )
 
-#: Reference SQL: site instants with several generation values.
+#: DuckDB check SQL: site instants with several generation values.
 GENERATION_INSTANT_CONFLICTS_SQL = (
     f"SELECT ICP, {sql.millis_text('ts')} AS instant, count(*) AS value_count, "
     "list_sort(list(Value) FILTER (WHERE Value IS NOT NULL)) AS values_list FROM "
@@ -185,19 +185,19 @@ GENERATION_INSTANT_CONFLICTS_SQL = (
     "WHERE ReadType = 'generation') GROUP BY ICP, ts HAVING count(*) > 1"
 )
 
-#: Reference SQL: non-numeric value texts per site and type.
+#: DuckDB check SQL: non-numeric value texts per site and type.
 HOT_WATER_UNPARSABLE_VALUES_SQL = (
     f"SELECT ICP, ReadType, Value, count(*) AS rows FROM ({_CLEAN_SQL_BODY}) WHERE Value IS NOT NULL "
     "AND NOT regexp_full_match(Value, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') "
     "GROUP BY ICP, ReadType, Value"
 )
 
-#: Reference SQL: reading types with counts and span.
+#: DuckDB check SQL: reading types with counts and span.
 HOT_WATER_READ_TYPES_SQL = (
     f"SELECT ReadType, count(*) AS rows, count(DISTINCT ICP) AS sites, {sql.millis_text('min(ts)')} AS first_date, "
     f"{sql.millis_text('max(ts)')} AS last_date FROM (SELECT ReadType, ICP, {sql.instant('Date')} AS ts "
     f"FROM ({_CLEAN_SQL_BODY})) GROUP BY ReadType"
 )
 
-#: Reference SQL: every row with local time.
+#: DuckDB check SQL: every row with local time.
 LOCALIZE_READINGS_SQL = f"SELECT *, {sql.local_text('Date')} AS new_date FROM hot_water_readings"

@@ -129,7 +129,7 @@ def serial_icp_conflicts(spark: SparkSession, root: str) -> DataFrame:
 _VALID = f"id IS NOT NULL AND {sql.instant('date')} IS NOT NULL"
 _REGISTERED = f"{_VALID} AND inverterSN IN (SELECT Inverter_SN FROM site_registry WHERE Inverter_SN IS NOT NULL)"
 
-#: Reference SQL: cleaned inverter rows.
+#: DuckDB check SQL: cleaned inverter rows.
 INVERTER_CLEAN_SQL = (
     f"SELECT *, {sql.local_text('date')} AS DateTransformed FROM "
     f"(SELECT DISTINCT * FROM inverter_readings WHERE {_REGISTERED})"
@@ -137,12 +137,12 @@ INVERTER_CLEAN_SQL = (
 
 _MEASURES = ", ".join(MEASUREMENT_COLUMNS)
 
-#: Reference SQL: distinct measurements before exclusion.
+#: DuckDB check SQL: distinct measurements before exclusion.
 INVERTER_MEASUREMENTS_SQL = (
     f"SELECT DISTINCT {_MEASURES}, {sql.local_text('date')} AS DateTransformed FROM inverter_readings WHERE {_VALID}"
 )
 
-#: Reference SQL: measurements with the registry site.
+#: DuckDB check SQL: measurements with the registry site.
 INVERTER_WITH_SITE_SQL = f"""
 WITH m AS (SELECT DISTINCT {_MEASURES}, {sql.local_text('date')} AS DateTransformed
            FROM inverter_readings WHERE {_REGISTERED}),
@@ -152,7 +152,7 @@ SELECT inverterSN, pvPower, date, acLoadPower, backupPower, batteryAvailable, ba
 FROM m LEFT JOIN r ON m.inverterSN = r.Inverter_SN
 """
 
-#: Reference SQL: serials on one side only.
+#: DuckDB check SQL: serials on one side only.
 UNMATCHED_SERIALS_SQL = """
 WITH f AS (SELECT inverterSN AS serial, count(*) AS feed_rows FROM inverter_readings
            WHERE inverterSN IS NOT NULL GROUP BY 1),
@@ -162,7 +162,7 @@ UNION ALL
 SELECT serial, 'registry_only', 0::BIGINT FROM r WHERE serial NOT IN (SELECT serial FROM f)
 """
 
-#: Reference SQL: serials with several site ids.
+#: DuckDB check SQL: serials with several site ids.
 SERIAL_ICP_CONFLICTS_SQL = """
 SELECT inverterSN, count(DISTINCT icp) AS icp_count, list_sort(list(DISTINCT icp)) AS icps, count(*) AS rows
 FROM inverter_readings WHERE inverterSN IS NOT NULL AND icp IS NOT NULL

@@ -304,61 +304,61 @@ FROM d LEFT JOIN r ON d.ICP = r.reg_icp
 WHERE coalesce(Property, PropertyName) IS NOT NULL AND Type = 'readings'
 """
 
-#: Reference SQL: cleaned meter rows.
+#: DuckDB check SQL: cleaned meter rows.
 METER_CLEAN_SQL = f"SELECT *, {sql.local_text('Date')} AS DateTransformed FROM meter_readings WHERE {_VALID}"
-#: Reference SQL: enriched readings.
+#: DuckDB check SQL: enriched readings.
 METER_ENRICHED_SQL = _ENRICHED_BODY
-#: Reference SQL: demand-response rows of both locations.
+#: DuckDB check SQL: demand-response rows of both locations.
 DEMAND_RESPONSE_EXTRACT_SQL = (
     f"SELECT * FROM ({_ENRICHED_BODY}) WHERE Location IN ('North', 'South') "
     "AND Property_Name IN ('dred_output', 'DRED mode')"
 )
-#: Reference SQL: digital-input rows of both locations.
+#: DuckDB check SQL: digital-input rows of both locations.
 DIGITAL_INPUT_EXTRACT_SQL = (
     f"SELECT * FROM ({_ENRICHED_BODY}) WHERE Location IN ('North', 'South') "
     "AND Property_Name IN ('digital_register', 'Inputs')"
 )
-#: Reference SQL: delta readings.
+#: DuckDB check SQL: delta readings.
 DELTA_READINGS_SQL = (
     f"SELECT ICP, Delta, Date, Property, PropertyName, Value, Unit, UnitType, Type, "
     f"{sql.local_text('Date')} AS DateTransformed, coalesce(Property, PropertyName) AS Property_Name "
     f"FROM ({_DISTINCT}) WHERE Delta = 'True'"
 )
-#: Reference SQL: delta readings per property name.
+#: DuckDB check SQL: delta readings per property name.
 DELTA_PROPERTY_SUMMARY_SQL = (
     "SELECT coalesce(Property, PropertyName) AS Property_Name, count(*) AS readings, count(DISTINCT ICP) AS sites "
     f"FROM ({_DISTINCT}) WHERE Delta = 'True' GROUP BY 1"
 )
-#: Reference SQL: rows of registered sites with a location.
+#: DuckDB check SQL: rows of registered sites with a location.
 KEEP_REGISTERED_METER_SQL = (
     "SELECT * FROM meter_readings WHERE ICP IN (SELECT ICP FROM site_registry WHERE Location IS NOT NULL AND ICP IS NOT NULL)"
 )
-#: Reference SQL: unregistered meter sites.
+#: DuckDB check SQL: unregistered meter sites.
 UNMATCHED_METER_SITES_SQL = (
     "SELECT ICP, count(*) AS rows, min(Date) AS first_date, max(Date) AS last_date FROM meter_readings "
     "WHERE ICP IS NOT NULL AND ICP NOT IN (SELECT ICP FROM site_registry WHERE ICP IS NOT NULL) GROUP BY ICP"
 )
-#: Reference SQL: units of the enriched readings.
+#: DuckDB check SQL: units of the enriched readings.
 METER_DISTINCT_UNITS_SQL = f"SELECT Unit, count(*) AS readings FROM ({_ENRICHED_BODY}) GROUP BY Unit"
-#: Reference SQL: units per property name.
+#: DuckDB check SQL: units per property name.
 PROPERTY_UNITS_SQL = f"""
 SELECT Property_Name, coalesce(list_sort(list(DISTINCT Unit) FILTER (WHERE Unit IS NOT NULL)), []) AS units,
        count(DISTINCT Unit)::INTEGER AS unit_count, count(*) FILTER (WHERE Unit IS NULL) AS null_unit_rows,
        count(*) AS readings
 FROM ({_ENRICHED_BODY}) GROUP BY Property_Name
 """
-#: Reference SQL: missing property counts.
+#: DuckDB check SQL: missing property counts.
 MISSING_PROPERTY_COUNTS_SQL = (
     "SELECT count(*) AS rows, count(*) FILTER (WHERE Property IS NULL) AS property_null, "
     "count(*) FILTER (WHERE PropertyName IS NULL) AS property_name_null, "
     "count(*) FILTER (WHERE Property IS NULL AND PropertyName IS NULL) AS both_null "
     f"FROM meter_readings WHERE {_VALID}"
 )
-#: Reference SQL: distinct instants per meter site.
+#: DuckDB check SQL: distinct instants per meter site.
 SITE_DISTINCT_INSTANTS_SQL = (
     f"SELECT ICP, count(DISTINCT {sql.instant('Date')}) AS Count FROM meter_readings WHERE {_VALID} GROUP BY ICP"
 )
-#: Reference SQL: misfiled rows.
+#: DuckDB check SQL: misfiled rows.
 MISFILED_INDEX_ROWS_SQL = f"""
 SELECT ID, "Index", ICP, Date, InsertedDate, right("Index", 7) AS index_month,
        strftime({sql.instant('Date')}, '%Y-%m') AS date_month,
@@ -367,7 +367,7 @@ FROM meter_readings
 WHERE {sql.instant('Date')} IS NOT NULL AND "Index" IS NOT NULL
   AND right("Index", 7) <> strftime({sql.instant('Date')}, '%Y-%m')
 """
-#: Reference SQL: quality counts per site.
+#: DuckDB check SQL: quality counts per site.
 METER_QUALITY_BY_SITE_SQL = f"""
 WITH g AS (
   SELECT ICP, count(*) AS n, max(CASE WHEN {sql.instant('Date')} IS NULL THEN 1 ELSE 0 END) AS bad,
@@ -385,19 +385,19 @@ FROM g GROUP BY ICP
     "PropertyName, SiteName, StreamName, Synthetic, Unit, UnitType, Value, Type, Latest_id, t, tsr_actual, "
     "tsr_end, tsrEnd",
 )
-#: Reference SQL: readings per location and property name.
+#: DuckDB check SQL: readings per location and property name.
 LOCATION_SIGNAL_COUNTS_SQL = (
     "SELECT Location, Property_Name, count(*) AS readings, count(DISTINCT ICP) AS sites, "
     f"{sql.millis_text('max(' + sql.instant('Date') + ')')} AS newest_date "
     f"FROM ({_ENRICHED_BODY}) GROUP BY Location, Property_Name"
 )
-#: Reference SQL: newest readings preview.
+#: DuckDB check SQL: newest readings preview.
 NEWEST_READINGS_PREVIEW_SQL = (
     f"SELECT * FROM ({_ENRICHED_BODY}) ORDER BY {sql.instant('Date')} DESC, Date ASC NULLS FIRST, ICP ASC NULLS FIRST, "
     "Property_Name ASC NULLS FIRST, Value ASC NULLS FIRST, Delta ASC NULLS FIRST, Unit ASC NULLS FIRST, "
     "UnitType ASC NULLS FIRST, Type ASC NULLS FIRST, Location ASC NULLS FIRST LIMIT 25"
 )
-#: Reference SQL: quarantined rows.
+#: DuckDB check SQL: quarantined rows.
 BAD_TIMESTAMP_ROWS_SQL = f"SELECT * FROM meter_readings WHERE {sql.instant('Date')} IS NULL"
-#: Reference SQL: distinct cleaned rows (what a continuous ingest keeps).
+#: DuckDB check SQL: distinct cleaned rows (what a continuous ingest keeps).
 METER_CLEAN_DISTINCT_SQL = f"SELECT DISTINCT * FROM ({METER_CLEAN_SQL})"

@@ -77,14 +77,14 @@ def _filled(c: str, kind: str) -> str:
     return f"(CASE WHEN {c} IS NULL OR isnan({c}) THEN NULL ELSE {c} END)" if kind == "double" else c
 
 
-#: Reference SQL: filled and empty counts per inverter column.
+#: DuckDB check SQL: filled and empty counts per inverter column.
 NULL_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{n}' AS column_name, count({_filled(chr(34) + n + chr(34), k)}) AS non_empty, "
     f"count(*) - count({_filled(chr(34) + n + chr(34), k)}) AS empty FROM inverter_readings"
     for n, k in _INVERTER_COLS
 )
 
-#: Reference SQL: distinct values per hot-water column.
+#: DuckDB check SQL: distinct values per hot-water column.
 UNIQUE_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{n}' AS column_name, count(DISTINCT {_filled(chr(34) + n + chr(34), k)}) AS unique_count "
     "FROM hot_water_readings"
@@ -102,10 +102,10 @@ def _num(n: str, k: str) -> str:
     return f"SELECT '{n}', NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE"
 
 
-#: Reference SQL: numeric statistics per inverter column.
+#: DuckDB check SQL: numeric statistics per inverter column.
 NUMERIC_STATS_SQL = " UNION ALL ".join(_num(n, k) for n, k in _INVERTER_COLS)
 
-#: Reference SQL: text lengths per meter text column.
+#: DuckDB check SQL: text lengths per meter text column.
 LENGTH_STATS_SQL = " UNION ALL ".join(
     f"SELECT '{n}' AS column_name, min(length(\"{n}\"))::INTEGER AS min_length, "
     f"max(length(\"{n}\"))::INTEGER AS max_length FROM meter_readings"

@@ -206,14 +206,14 @@ def distinct_sites_per_index_approx(spark: SparkSession, root: str) -> DataFrame
     )
 
 
-#: Reference SQL: repeats per feed.
+#: DuckDB check SQL: repeats per feed.
 DUPLICATE_SUMMARY_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows, "
     f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows, "
     f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS duplicate_rows"
     for t in ["inverter_readings", "meter_readings", "hot_water_readings"]
 )
-#: Reference SQL: distinct ids per feed, null counting once.
+#: DuckDB check SQL: distinct ids per feed, null counting once.
 DISTINCT_SITE_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
     f"(count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END))::BIGINT AS distinct_values FROM {t}"
@@ -229,7 +229,7 @@ _INV_REGISTERED = (
     f"id IS NOT NULL AND {sql.instant('date')} IS NOT NULL AND inverterSN IN "
     "(SELECT Inverter_SN FROM site_registry WHERE Inverter_SN IS NOT NULL)"
 )
-#: Reference SQL: coverage per feed and site.
+#: DuckDB check SQL: coverage per feed and site.
 SITE_COVERAGE_ALL_FEEDS_SQL = f"""
 WITH rows AS (
   SELECT 'inverter' AS feed, r.ICP AS ICP, {sql.instant('i.date')} AS ts
@@ -245,7 +245,7 @@ SELECT feed, ICP, {sql.millis_text('min(ts)')} AS Start_date, {sql.millis_text('
        count(DISTINCT ts) AS Count
 FROM rows GROUP BY feed, ICP
 """
-#: Reference SQL: activity of registered sites.
+#: DuckDB check SQL: activity of registered sites.
 REGISTERED_SITE_ACTIVITY_SQL = f"""
 WITH m AS (SELECT ICP AS m_icp, count(*) AS meter_rows, min({sql.instant('Date')}) AS f, max({sql.instant('Date')}) AS l
            FROM meter_readings WHERE {_METER_VALID} GROUP BY ICP),
@@ -257,7 +257,7 @@ SELECT ICP, Inverter_SN, Location, coalesce(meter_rows, 0)::BIGINT AS meter_rows
 FROM site_registry LEFT JOIN m ON ICP = m_icp LEFT JOIN i ON Inverter_SN = sn
 WHERE ICP IS NOT NULL
 """
-#: Reference SQL: rows after each cleaning step.
+#: DuckDB check SQL: rows after each cleaning step.
 CLEANING_FUNNEL_SQL = f"""
 WITH inv_d AS (SELECT DISTINCT * FROM inverter_readings),
 hw_d AS (SELECT DISTINCT * FROM hot_water_readings),

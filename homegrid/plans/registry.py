@@ -62,12 +62,12 @@ def registry_key_check(spark: SparkSession, root: str) -> DataFrame:
     return key_check(read_table(spark, root, "site_registry"))
 
 
-#: Reference SQL: non-empty registry rows.
+#: DuckDB check SQL: non-empty registry rows.
 SITE_REGISTRY_CLEAN_SQL = (
     "SELECT * FROM site_registry WHERE NOT (ICP IS NULL AND Inverter_SN IS NULL AND Location IS NULL AND GXP IS NULL)"
 )
 
-#: Reference SQL: registry key check.
+#: DuckDB check SQL: registry key check.
 REGISTRY_KEY_CHECK_SQL = """
 WITH k AS (
   SELECT 'ICP' AS key_column, ICP AS v FROM site_registry

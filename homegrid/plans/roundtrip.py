@@ -49,9 +49,9 @@ def read_index_table(spark: SparkSession, path: str, index: str, schema) -> Data
     return feeds.scan_csv_header(spark, path, schema, multi_line=True).where(F.col("Index") == index)
 
 
-#: Reference SQL: the cleaned hot-water rows.
+#: DuckDB check SQL: the cleaned hot-water rows.
 WRITE_PARTITIONED_CSV_SQL = hot_water.HOT_WATER_CLEAN_SQL
-#: Reference SQL: the coverage report in site order.
+#: DuckDB check SQL: the coverage report in site order.
 WRITE_SINGLE_CSV_SQL = hot_water.GENERATION_COVERAGE_SQL + " ORDER BY ICP NULLS FIRST"
-#: Reference SQL: the cleaned meter rows.
+#: DuckDB check SQL: the cleaned meter rows.
 WRITE_CSV_PER_INDEX_SQL = meter.METER_CLEAN_SQL

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB over the same tables.
+"""Every job that has DuckDB check SQL returns the same rows as DuckDB over the same tables.
 
 The jobs run on the shared tables and on the odd copy, whose nulls,
 repeated rows and repeated keys exercise every cleaning rule.
@@ -47,7 +47,7 @@ def test_every_sql_has_a_job():
 
 
 @pytest.mark.parametrize("job, query, ordered", CASES)
-def test_job_matches_reference_sql(spark, folder, duck, job, query, ordered):
+def test_job_matches_check_sql(spark, folder, duck, job, query, ordered):
     actual = job(spark, folder).collect()
     expected = duck.sql(query).fetchall()
     if ordered:
