@@ -1,4 +1,4 @@
-"""Shared fragments of the DuckDB DuckDB check SQL used to test the jobs.
+"""Shared fragments of the DuckDB check SQL used to test the jobs.
 
 The fragments restate the library's rules in plain SQL: strict UTC text,
 local time in the trial zone, instant text with three fraction digits.
