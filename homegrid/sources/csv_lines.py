@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,10 +33,12 @@ CSV_PARSE_OPTIONS: dict[str, str] = {
 
 
 def read_csv_files_as_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read text files into ``(file_path, line_no, line)``; ``line_no`` is 1-based per file.
+    """Read text files into ``(file_path, line_no, line)``.
 
-    Line numbers follow the read order inside each file split; a window per
-    file orders the splits, so the work is bounded by one file's size.
+    ``line_no`` is 1 for each file's first line (its header) and larger and
+    unique for the other lines of the file, which may leave gaps. No task
+    ever holds a whole file: the first line is the earliest row read from the
+    file's first split, found with per-file aggregates that combine map-side.
     """
     raw = spark.read.text(paths if isinstance(paths, str) else list(paths)).select(
         F.col("_metadata.file_path").alias("file_path"),
@@ -44,8 +46,19 @@ def read_csv_files_as_lines(spark: SparkSession, paths: str | Sequence[str]) ->
         F.monotonically_increasing_id().alias("seq"),
         F.col("value").alias("line"),
     )
-    order = Window.partitionBy("file_path").orderBy("block_start", "seq")
-    return raw.select("file_path", F.row_number().over(order).cast("bigint").alias("line_no"), "line")
+    per_file = raw.groupBy("file_path").agg(
+        F.min("seq").alias("_first_seq"),
+        F.min(F.when(F.col("block_start") == 0, F.col("seq"))).alias("_head_seq"),
+    )
+    numbered = raw.join(per_file, "file_path").select(
+        "file_path",
+        F.when(F.col("seq") == F.col("_head_seq"), F.lit(1))
+        .otherwise(F.col("seq") - F.col("_first_seq") + 2)
+        .cast("bigint")
+        .alias("line_no"),
+        "line",
+    )
+    return numbered
 
 
 def parse_fields(line: Column, width: int) -> Column:

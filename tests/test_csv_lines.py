@@ -84,3 +84,21 @@ def test_files_read_as_lines(spark, tmp_path):
         [("1", "2", None), ("3", "4", None), (None, "5", "6")], key=repr
     )
     assert lines.where(F.col("line_no") == 1).count() == 2
+
+
+def test_large_file_split_keeps_one_header(spark, tmp_path):
+    body = "".join(f"{i},{i * 2}\n" for i in range(200_000))
+    (tmp_path / "big.csv").write_text("a,b\n" + body)
+    (tmp_path / "small.csv").write_text("b,a\n7,8\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    try:
+        lines = csv_lines.read_csv_files_as_lines(spark, str(tmp_path))
+        headers = lines.where(F.col("line_no") == 1).collect()
+        assert sorted(r["line"] for r in headers) == ["a,b", "b,a"]
+        assert lines.select("file_path", "line_no").distinct().count() == 200_003
+        combined, _ = csv_lines.combine_csv_lines(lines)
+        assert combined.count() == 200_001
+        assert combined.where((F.col("a") == "8") & (F.col("b") == "7")).count() == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
