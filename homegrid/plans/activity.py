@@ -104,9 +104,9 @@ WITH m AS (SELECT DISTINCT {', '.join(inverter.MEASUREMENT_COLUMNS)} FROM invert
            WHERE id IS NOT NULL AND {sql.instant('date')} IS NOT NULL
              AND inverterSN IN (SELECT Inverter_SN FROM site_registry WHERE Inverter_SN IS NOT NULL)),
 j AS (SELECT r.ICP AS ICP, strftime(timezone('Pacific/Auckland', timezone('UTC', {sql.instant('m.date')})), '%Y-%m-%d') AS local_day,
-             CASE WHEN isnan(pvPower) THEN NULL ELSE pvPower END AS pv,
-             CASE WHEN isnan(batterySoC) THEN NULL ELSE batterySoC END AS soc,
-             CASE WHEN isnan(gridPower) THEN NULL ELSE gridPower END AS grid
+             CASE WHEN lower(pvPower::VARCHAR) IN ('nan', '-nan') THEN NULL ELSE pvPower END AS pv,
+             CASE WHEN lower(batterySoC::VARCHAR) IN ('nan', '-nan') THEN NULL ELSE batterySoC END AS soc,
+             CASE WHEN lower(gridPower::VARCHAR) IN ('nan', '-nan') THEN NULL ELSE gridPower END AS grid
       FROM m JOIN site_registry r ON m.inverterSN = r.Inverter_SN WHERE r.ICP IS NOT NULL)
 SELECT ICP, local_day, count(*) AS readings, round_even(avg(pv), 3) AS mean_pv_power, max(pv) AS max_pv_power,
        round_even(avg(soc), 3) AS mean_battery_soc, min(soc) AS min_battery_soc, max(soc) AS max_battery_soc,

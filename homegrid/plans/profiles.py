@@ -74,7 +74,8 @@ _METER_TEXT_COLS = [
 
 
 def _filled(c: str, kind: str) -> str:
-    return f"(CASE WHEN {c} IS NULL OR isnan({c}) THEN NULL ELSE {c} END)" if kind == "double" else c
+    # NaN is tested on the text form: DuckDB can fold isnan() away using Parquet statistics.
+    return f"(CASE WHEN lower({c}::VARCHAR) IN ('nan', '-nan') THEN NULL ELSE {c} END)" if kind == "double" else c
 
 
 #: DuckDB check SQL: filled and empty counts per inverter column.
@@ -111,3 +112,43 @@ LENGTH_STATS_SQL = " UNION ALL ".join(
     f"max(length(\"{n}\"))::INTEGER AS max_length FROM meter_readings"
     for n in _METER_TEXT_COLS
 )
+
+_METER_COLS = [
+    ("ID", "string"), ("Index", "string"), ("Score", "double"), ("Channel", "string"), ("Connector", "string"),
+    ("Date", "string"), ("Delta", "string"), ("Device", "string"), ("ICP", "string"), ("InsertedDate", "timestamp"),
+    ("KinesisSeq", "string"), ("Property", "string"), ("PropertyName", "string"), ("SiteName", "string"),
+    ("StreamName", "string"), ("Synthetic", "string"), ("Unit", "string"), ("UnitType", "string"),
+    ("Value", "double"), ("Type", "string"), ("Latest_id", "string"), ("t", "double"),
+    ("tsr_actual", "timestamp"), ("tsr_end", "timestamp"), ("tsrEnd", "timestamp"),
+]
+
+
+def _profile_sql(name: str, kind: str) -> str:
+    c = _filled(f'"{name}"', kind)
+    numeric = kind == "double"
+    stats = (
+        f"min({c}) AS min_value, max({c}) AS max_value, round_even(avg({c}), 3) AS mean, "
+        f"round_even(stddev_samp({c}), 3) AS std_dev"
+        if numeric
+        else "NULL::DOUBLE AS min_value, NULL::DOUBLE AS max_value, NULL::DOUBLE AS mean, NULL::DOUBLE AS std_dev"
+    )
+    lengths = (
+        f"min(length({c}))::INTEGER AS min_length, max(length({c}))::INTEGER AS max_length"
+        if kind == "string"
+        else "NULL::INTEGER AS min_length, NULL::INTEGER AS max_length"
+    )
+    return (
+        f"SELECT '{name}' AS column_name, '{kind}' AS data_type, count(*) AS row_count, "
+        f"count(DISTINCT {c}) AS unique_count, count({c}) AS non_empty, count(*) - count({c}) AS empty, "
+        f"{stats}, {lengths} FROM meter_readings"
+    )
+
+
+#: DuckDB check SQL: full profile of the meter feed.
+PROFILE_TABLE_SQL = " UNION ALL ".join(_profile_sql(n, k) for n, k in _METER_COLS)
+
+#: DuckDB check SQL: positions, names and types of the inverter feed.
+COLUMN_TYPES_SQL = " UNION ALL ".join(
+    f"SELECT {i + 1}::INTEGER AS position, '{n}' AS column_name, '{k}' AS data_type"
+    for i, (n, k) in enumerate(_INVERTER_COLS)
+)
