@@ -33,6 +33,18 @@ def _path(out_dir: str, name: str) -> str:
     return f"{out_dir.rstrip('/')}/{name}"
 
 
+def _write(df: DataFrame, path: str, single_file: bool, order_by=None) -> None:
+    """One headed CSV file, or a partitioned headed CSV table when ``single_file`` is off.
+
+    A single file is written by one task; for feeds of many terabytes turn it
+    off so every task writes its own part.
+    """
+    if single_file:
+        sinks.sink_csv_single(df, path, order_by=order_by)
+    else:
+        sinks.sink_csv(df, path)
+
+
 def _count(name: str):
     return F.count(F.lit(1)).alias(name)
 
@@ -56,21 +68,25 @@ def read_registry_files(spark: SparkSession, paths: str | Sequence[str]) -> Data
     return registry_plan.clean(feeds.scan_csv(spark, paths, schemas.REGISTRY))
 
 
-def hot_water_clean_job(spark: SparkSession, feed_paths: str | Sequence[str], out_dir: str) -> DataFrame:
+def hot_water_clean_job(
+    spark: SparkSession, feed_paths: str | Sequence[str], out_dir: str, single_file: bool = True
+) -> DataFrame:
     """Read the headerless hot-water feed by position, clean it, write one headed CSV file."""
     session.prepare(spark)
     feed = feeds.scan_csv(spark, feed_paths, schemas.HOT_WATER)
     clean = session.materialize(spark, hot_water.clean(feed), "hot_water_clean")
-    sinks.sink_csv_single(clean, _path(out_dir, "hot_water_clean"))
+    _write(clean, _path(out_dir, "hot_water_clean"), single_file)
     return clean
 
 
-def hot_water_coverage_job(spark: SparkSession, feed_paths: str | Sequence[str], out_dir: str) -> DataFrame:
+def hot_water_coverage_job(
+    spark: SparkSession, feed_paths: str | Sequence[str], out_dir: str, single_file: bool = True
+) -> DataFrame:
     """Clean the headerless hot-water feed, then write the cleaned rows, the generation
     series and the per-site coverage report, one headed CSV file each."""
-    clean = hot_water_clean_job(spark, feed_paths, out_dir)
+    clean = hot_water_clean_job(spark, feed_paths, out_dir, single_file)
     series = session.materialize(spark, hot_water.series(clean), "generation_series")
-    sinks.sink_csv_single(series, _path(out_dir, "generation_series"))
+    _write(series, _path(out_dir, "generation_series"), single_file)
     report = session.materialize(
         spark, coverage.coverage(series, "ICP", "Date").select(*COVERAGE_COLUMNS), "generation_coverage"
     )
@@ -94,7 +110,11 @@ def _observed_inverter_clean(
 
 
 def inverter_clean_job(
-    spark: SparkSession, registry_paths: str | Sequence[str], feed_paths: str | Sequence[str], out_dir: str
+    spark: SparkSession,
+    registry_paths: str | Sequence[str],
+    feed_paths: str | Sequence[str],
+    out_dir: str,
+    single_file: bool = True,
 ) -> tuple[DataFrame, DataFrame, list[tuple[str, int]]]:
     """Read registry and headerless inverter feed; write the cleaned 24-column feed as one CSV file.
 
@@ -105,18 +125,22 @@ def inverter_clean_job(
     feed = feeds.scan_csv(spark, feed_paths, schemas.INVERTER)
     clean, observed = _observed_inverter_clean(feed, registry)
     written = session.materialize(spark, clean, "inverter_clean")
-    sinks.sink_csv_single(written, _path(out_dir, "inverter_clean"))
+    _write(written, _path(out_dir, "inverter_clean"), single_file)
     stages = [(label, o.get["n"]) for label, o in observed]
     return registry, written, stages
 
 
 def inverter_site_job(
-    spark: SparkSession, registry_paths: str | Sequence[str], feed_paths: str | Sequence[str], out_dir: str
+    spark: SparkSession,
+    registry_paths: str | Sequence[str],
+    feed_paths: str | Sequence[str],
+    out_dir: str,
+    single_file: bool = True,
 ) -> DataFrame:
     """Whole inverter run: clean the feed, attach registry sites, write both files and a step report."""
-    registry, clean, stages = inverter_clean_job(spark, registry_paths, feed_paths, out_dir)
+    registry, clean, stages = inverter_clean_job(spark, registry_paths, feed_paths, out_dir, single_file)
     with_site = session.materialize(spark, joins.backfill_site(inverter.measurements(clean), registry), "inverter_with_site")
-    sinks.sink_csv_single(with_site, _path(out_dir, "inverter_with_site"))
+    _write(with_site, _path(out_dir, "inverter_with_site"), single_file)
     stages.append(("distinct_measurements", with_site.count()))
     _write_report(spark, stages, _path(out_dir, "inverter_report"))
     return with_site

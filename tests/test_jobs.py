@@ -77,3 +77,13 @@ def test_meter_extracts_job(spark, odd_dir, tmp_path):
             dates = [line.split(",")[2] for line in lines[1:]]
             assert len(dates) > 0 and dates == sorted(dates, reverse=True)
     assert len(list((out / "meter_clean").glob("*.csv"))) >= 1
+
+
+def test_partitioned_output_for_large_feeds(spark, odd_dir, tmp_path):
+    feed = _land(spark, odd_dir, "hot_water_readings", tmp_path / "in", header=False)
+    out = tmp_path / "out"
+    report = jobs.hot_water_coverage_job(spark, feed, str(out), single_file=False)
+    expected = hot_water.generation_coverage_of(read_table(spark, odd_dir, "hot_water_readings"))
+    assert as_multiset(report.collect()) == as_multiset(expected.collect())
+    assert len(list((out / "hot_water_clean").glob("*.csv"))) >= 1
+    _single_csv(out / "generation_coverage")
