@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from homegrid import session
 from homegrid.functions.text import index_folder
 from homegrid.sources import schemas
 
@@ -29,9 +30,9 @@ def scan_pages(spark: SparkSession, root: str, schema: StructType | None = None)
         .option("recursiveFileLookup", "true")
         .json(base)
     )
+    prefix = session.qualified_path(spark, base).rstrip("/") + "/"
     path = F.col("_metadata.file_path")
-    # Paths come back as URIs; keep the part after the landing root.
-    relative = F.regexp_extract(path, r"^.*?" + _root_tail(base) + r"/(.*)$", 1)
+    relative = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 20)).otherwise(path)
     return df.select(relative.alias("page_file"), *[F.col(f"`{c}`") for c in df.columns])
 
 
@@ -52,13 +53,6 @@ def scan_indices(spark: SparkSession, root: str, indices: list[str], schema: Str
     return explode_hits(pages).where(F.col("_index").isin(list(indices)))
 
 
-def _root_tail(root: str) -> str:
-    """Regex-escaped last folder of the landing root, used to cut the relative path."""
-    import re
-
-    return re.escape(root.rstrip("/").rsplit("/", 1)[-1])
-
-
 def explode_hits(pages: DataFrame) -> DataFrame:
     """One row per document of ``hits.hits``; error pages and empty pages give none."""
     return pages.select(F.inline(F.col("hits.hits")))

@@ -71,3 +71,9 @@ def test_flatten_any_depth(spark):
 def test_missing_root_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException):
         pages.scan_pages(spark, str(tmp_path / "nothing")).count()
+
+
+def test_page_file_is_relative_to_the_root(spark, landed):
+    files = sorted(r["page_file"] for r in pages.scan_pages(spark, str(landed)).collect())
+    assert files[0] == "m-2018-04-01/m-2018-04-01_scroll_00001.json"
+    assert all(not f.startswith(("/", "file:")) for f in files)
