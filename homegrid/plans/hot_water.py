@@ -59,7 +59,8 @@ def generation_coverage_of(feed: DataFrame, approx: bool = False) -> DataFrame:
     )
 
 
-def _feed(spark: SparkSession, root: str) -> DataFrame:
+def load_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The landed feed table under ``root`` with its fixed schema, in a prepared session."""
     session.prepare(spark)
     return read_table(spark, root, "hot_water_readings")
 
@@ -67,19 +68,19 @@ def _feed(spark: SparkSession, root: str) -> DataFrame:
 def hot_water_clean(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Cleaned hot-water rows, also written as one headed CSV file."""
     out = output_path(spark, out_dir, "hot_water_clean")
-    return publish(spark, clean(_feed(spark, root)), "hot_water_clean", [lambda d: sinks.sink_csv_single(d, out)])
+    return publish(spark, clean(load_feed(spark, root)), "hot_water_clean", [lambda d: sinks.sink_csv_single(d, out)])
 
 
 def generation_series(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Distinct generation readings, also written as one headed CSV file."""
     out = output_path(spark, out_dir, "generation_series")
-    return publish(spark, series(_feed(spark, root)), "generation_series", [lambda d: sinks.sink_csv_single(d, out)])
+    return publish(spark, series(load_feed(spark, root)), "generation_series", [lambda d: sinks.sink_csv_single(d, out)])
 
 
 def generation_coverage(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The per-site generation coverage report, also written as one headed CSV file."""
     out = output_path(spark, out_dir, "generation_coverage")
-    report = generation_coverage_of(_feed(spark, root))
+    report = generation_coverage_of(load_feed(spark, root))
     return publish(
         spark,
         report,
@@ -90,17 +91,17 @@ def generation_coverage(spark: SparkSession, root: str, out_dir: str | None = No
 
 def generation_coverage_approx(spark: SparkSession, root: str) -> DataFrame:
     """Coverage with a HyperLogLog++ estimate (1% relative error) of distinct instants."""
-    return generation_coverage_of(_feed(spark, root), approx=True)
+    return generation_coverage_of(load_feed(spark, root), approx=True)
 
 
 def site_time_span(spark: SparkSession, root: str) -> DataFrame:
     """First and last instant of each site over all reading types of the cleaned feed."""
-    return coverage.time_span(valid_rows(_feed(spark, root)), "ICP", "Date")
+    return coverage.time_span(valid_rows(load_feed(spark, root)), "ICP", "Date")
 
 
 def monthly_generation_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Distinct generation instants per site and UTC month."""
-    rows = generation_rows(_feed(spark, root)).select("ICP", parse_utc("Date").alias("_instant"))
+    rows = generation_rows(load_feed(spark, root)).select("ICP", parse_utc("Date").alias("_instant"))
     return (
         rows.groupBy("ICP", utc_month("_instant").alias("month"))
         .agg(F.count_distinct("_instant").alias("Count"))
@@ -109,7 +110,7 @@ def monthly_generation_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def generation_instant_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Site instants where the generation series holds more than one distinct value text."""
-    rows = generation_rows(_feed(spark, root)).select("ICP", parse_utc("Date").alias("_instant"), "Value")
+    rows = generation_rows(load_feed(spark, root)).select("ICP", parse_utc("Date").alias("_instant"), "Value")
     distinct = rows.distinct()
     grouped = distinct.groupBy("ICP", "_instant").agg(
         F.count("*").alias("value_count"),
@@ -122,13 +123,13 @@ def generation_instant_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def hot_water_unparsable_values(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned readings whose value text is not a number, counted per site, type and text."""
-    rows = clean(_feed(spark, root)).where(F.col("Value").isNotNull() & ~is_number("Value"))
+    rows = clean(load_feed(spark, root)).where(F.col("Value").isNotNull() & ~is_number("Value"))
     return rows.groupBy("ICP", "ReadType", "Value").agg(F.count("*").alias("rows"))
 
 
 def hot_water_read_types(spark: SparkSession, root: str) -> DataFrame:
     """Reading types of the cleaned feed with row and site counts and their time span."""
-    rows = clean(_feed(spark, root)).select("ReadType", "ICP", parse_utc("Date").alias("_instant"))
+    rows = clean(load_feed(spark, root)).select("ReadType", "ICP", parse_utc("Date").alias("_instant"))
     return rows.groupBy("ReadType").agg(
         F.count("*").alias("rows"),
         F.count_distinct("ICP").alias("sites"),
@@ -139,7 +140,7 @@ def hot_water_read_types(spark: SparkSession, root: str) -> DataFrame:
 
 def localize_readings(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Every hot-water row, invalid ones included, plus ``new_date`` local time text."""
-    return cleaning.add_local_time(_feed(spark, root), "Date", out="new_date", zone=zone)
+    return cleaning.add_local_time(load_feed(spark, root), "Date", out="new_date", zone=zone)
 
 
 _CLEAN_SQL_BODY = (

@@ -91,19 +91,20 @@ def delta(feed: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     )
 
 
-def _feed(spark: SparkSession, root: str) -> DataFrame:
+def load_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The landed feed table under ``root`` with its fixed schema, in a prepared session."""
     session.prepare(spark)
     return read_table(spark, root, "meter_readings")
 
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    return _feed(spark, root), read_table(spark, root, "site_registry")
+    return load_feed(spark, root), read_table(spark, root, "site_registry")
 
 
 def meter_clean(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Cleaned meter rows, also written as a partitioned headed CSV table."""
     out = output_path(spark, out_dir, "meter_clean")
-    return publish(spark, clean(_feed(spark, root)), "meter_clean", [lambda d: sinks.sink_csv(d, out)], materialize=False)
+    return publish(spark, clean(load_feed(spark, root)), "meter_clean", [lambda d: sinks.sink_csv(d, out)], materialize=False)
 
 
 def meter_enriched(spark: SparkSession, root: str) -> DataFrame:
@@ -143,12 +144,12 @@ def digital_input_extract(spark: SparkSession, root: str, out_dir: str | None =
 
 def delta_readings(spark: SparkSession, root: str) -> DataFrame:
     """Distinct readings flagged as deltas."""
-    return delta(_feed(spark, root))
+    return delta(load_feed(spark, root))
 
 
 def delta_property_summary(spark: SparkSession, root: str) -> DataFrame:
     """Delta readings per property name with their distinct sites."""
-    return delta(_feed(spark, root)).groupBy("Property_Name").agg(
+    return delta(load_feed(spark, root)).groupBy("Property_Name").agg(
         F.count("*").alias("readings"), F.count_distinct("ICP").alias("sites")
     )
 
@@ -192,7 +193,7 @@ def property_units(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_property_counts(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned rows lacking the signal code, the display name, or both."""
-    rows = valid_rows(_feed(spark, root))
+    rows = valid_rows(load_feed(spark, root))
     return rows.agg(
         F.count("*").alias("rows"),
         F.count(F.when(F.col("Property").isNull(), 1)).alias("property_null"),
@@ -203,13 +204,13 @@ def missing_property_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def site_distinct_instants(spark: SparkSession, root: str) -> DataFrame:
     """Distinct reading instants per meter site of the cleaned feed."""
-    rows = valid_rows(_feed(spark, root)).select("ICP", parse_utc("Date").alias("_instant"))
+    rows = valid_rows(load_feed(spark, root)).select("ICP", parse_utc("Date").alias("_instant"))
     return rows.groupBy("ICP").agg(F.count_distinct("_instant").alias("Count"))
 
 
 def misfiled_index_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows filed under an index whose month differs from the reading's UTC month."""
-    feed = _feed(spark, root)
+    feed = load_feed(spark, root)
     instant = parse_utc("Date")
     rows = feed.where(instant.isNotNull() & F.col("Index").isNotNull()).select(
         "ID",
@@ -252,7 +253,7 @@ def quality_by_site(feed: DataFrame) -> DataFrame:
 
 def meter_quality_by_site(spark: SparkSession, root: str) -> DataFrame:
     """Per meter site quality counts over the raw feed."""
-    return quality_by_site(_feed(spark, root))
+    return quality_by_site(load_feed(spark, root))
 
 
 def location_signal_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -283,7 +284,7 @@ def bad_timestamp_rows(spark: SparkSession, root: str, out_dir: str | None = Non
     Both parts are written as Parquet tables (``quarantine`` and ``valid``);
     together they partition the input exactly.
     """
-    feed = _feed(spark, root)
+    feed = load_feed(spark, root)
     quarantine = cleaning.bad_timestamp_rows(feed, "Date")
     quarantine.write.parquet(output_path(spark, out_dir, "meter_quarantine"))
     cleaning.reject_bad_timestamps(feed, "Date").write.parquet(output_path(spark, out_dir, "meter_valid_dates"))

@@ -18,7 +18,7 @@ from homegrid.sources import feeds, sinks
 
 def write_partitioned_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the cleaned hot-water rows as a headed, partitioned CSV table and read it back."""
-    clean = hot_water.clean(hot_water._feed(spark, root))
+    clean = hot_water.clean(hot_water.load_feed(spark, root))
     out = output_path(spark, out_dir, "hot_water_clean_table")
     sinks.sink_csv(clean, out)
     return feeds.scan_csv_header(spark, out, clean.schema, multi_line=True)
@@ -26,7 +26,7 @@ def write_partitioned_csv(spark: SparkSession, root: str, out_dir: str | None =
 
 def write_single_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the coverage report as exactly one headed CSV file ordered by site, and read it back."""
-    report = hot_water.generation_coverage_of(hot_water._feed(spark, root))
+    report = hot_water.generation_coverage_of(hot_water.load_feed(spark, root))
     order = [F.col("ICP").asc_nulls_first()]
     out = output_path(spark, out_dir, "generation_coverage_file")
     sinks.sink_csv_single(report, out, order_by=order)
@@ -36,7 +36,7 @@ def write_single_csv(spark: SparkSession, root: str, out_dir: str | None = None)
 
 def write_csv_per_index(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write cleaned meter rows as one headed CSV table per ``Index`` and read all back."""
-    clean = meter.clean(meter._feed(spark, root))
+    clean = meter.clean(meter.load_feed(spark, root))
     out = output_path(spark, out_dir, "meter_by_index")
     data_cols = [c for c in clean.columns if c != "Index"]
     sinks.sink_csv_per_index(clean.select(*data_cols, "Index"), out, index_col="Index")

@@ -118,7 +118,7 @@ def _within(estimates: dict, exact: dict, share: float = 0.95, tolerance: float
 
 
 def test_approximate_coverage(spark, big_dir):
-    exact = {r["ICP"]: r for r in hot_water.generation_coverage_of(hot_water._feed(spark, big_dir)).collect()}
+    exact = {r["ICP"]: r for r in hot_water.generation_coverage_of(hot_water.load_feed(spark, big_dir)).collect()}
     approx = {r["ICP"]: r for r in hot_water.generation_coverage_approx(spark, big_dir).collect()}
     assert approx.keys() == exact.keys()
     assert all(approx[k]["Count"] > 0 for k in approx)
