@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from homegrid import session
 from homegrid.catalog import read_table
-from homegrid.functions.stats import nan_to_null, round_stat
+from homegrid.functions.stats import nan_to_null
 from homegrid.functions.timestamps import format_millis, parse_utc, utc_to_local
-from homegrid.plans import inverter, meter, sql
+from homegrid.functions.text import is_number
+from homegrid.plans import hot_water, inverter, meter, sql
 
 #: Gaps shorter than this many minutes are normal reporting.
 GAP_MINUTES = 60
@@ -47,7 +48,7 @@ def reporting_gaps(rows: DataFrame, key: str = "ICP", date_col: str = "Date", mi
             F.col("_key").alias(key),
             format_millis("_start").alias("gap_start"),
             format_millis("_end").alias("gap_end"),
-            round_stat(micros / F.lit(60_000_000.0)).alias("gap_minutes"),
+            (micros / F.lit(60_000_000.0)).alias("gap_minutes"),
         )
     )
 
@@ -69,12 +70,12 @@ def daily_summary(with_site: DataFrame) -> DataFrame:
         .groupBy(F.col("ICP1").alias("ICP"), local_day.alias("local_day"))
         .agg(
             F.count("*").alias("readings"),
-            round_stat(F.avg(pv)).alias("mean_pv_power"),
+            F.avg(pv).alias("mean_pv_power"),
             F.max(pv).alias("max_pv_power"),
-            round_stat(F.avg(soc)).alias("mean_battery_soc"),
+            F.avg(soc).alias("mean_battery_soc"),
             F.min(soc).alias("min_battery_soc"),
             F.max(soc).alias("max_battery_soc"),
-            round_stat(F.avg(grid)).alias("mean_grid_power"),
+            F.avg(grid).alias("mean_grid_power"),
         )
     )
 
@@ -87,6 +88,26 @@ def inverter_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     return daily_summary(inverter.with_site(feed, registry))
 
 
+def hourly_profile(clean: DataFrame) -> DataFrame:
+    """Per site, reading type and local hour of day: readings and the mean of numeric values.
+
+    Works on cleaned rows; value texts that are not numbers count as
+    readings but not in the mean.
+    """
+    hour = F.hour(utc_to_local(parse_utc("Date"))).alias("local_hour")
+    value = F.when(is_number("Value"), F.col("Value").cast("double"))
+    return clean.groupBy("ICP", "ReadType", hour).agg(
+        F.count("*").alias("readings"),
+        F.count(value).alias("numeric_readings"),
+        F.avg(value).alias("mean_value"),
+    )
+
+
+def hot_water_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Hot-water readings by local hour of day per site and type, for load-shifting analysis."""
+    return hourly_profile(hot_water.clean(hot_water.load_feed(spark, root)))
+
+
 _METER_VALID = f"ICP IS NOT NULL AND ICP NOT IN ('000000000000000', 'UNKNOWN-ICP') AND {sql.instant('Date')} IS NOT NULL"
 
 #: DuckDB check SQL: reporting gaps of meter sites.
@@ -94,7 +115,7 @@ SITE_REPORTING_GAPS_SQL = f"""
 WITH i AS (SELECT DISTINCT ICP, {sql.instant('Date')} AS ts FROM meter_readings WHERE {_METER_VALID}),
 g AS (SELECT ICP, lag(ts) OVER (PARTITION BY ICP ORDER BY ts) AS s, ts AS e FROM i)
 SELECT ICP, {sql.millis_text('s')} AS gap_start, {sql.millis_text('e')} AS gap_end,
-       round_even((epoch_us(e) - epoch_us(s)) / 60000000.0, 3) AS gap_minutes
+       (epoch_us(e) - epoch_us(s)) / 60000000.0 AS gap_minutes
 FROM g WHERE s IS NOT NULL AND epoch_us(e) - epoch_us(s) > {GAP_MINUTES * 60_000_000}
 """
 
@@ -108,8 +129,19 @@ j AS (SELECT r.ICP AS ICP, strftime(timezone('Pacific/Auckland', timezone('UTC',
              CASE WHEN lower(batterySoC::VARCHAR) IN ('nan', '-nan') THEN NULL ELSE batterySoC END AS soc,
              CASE WHEN lower(gridPower::VARCHAR) IN ('nan', '-nan') THEN NULL ELSE gridPower END AS grid
       FROM m JOIN site_registry r ON m.inverterSN = r.Inverter_SN WHERE r.ICP IS NOT NULL)
-SELECT ICP, local_day, count(*) AS readings, round_even(avg(pv), 3) AS mean_pv_power, max(pv) AS max_pv_power,
-       round_even(avg(soc), 3) AS mean_battery_soc, min(soc) AS min_battery_soc, max(soc) AS max_battery_soc,
-       round_even(avg(grid), 3) AS mean_grid_power
+SELECT ICP, local_day, count(*) AS readings, avg(pv) AS mean_pv_power, max(pv) AS max_pv_power,
+       avg(soc) AS mean_battery_soc, min(soc) AS min_battery_soc, max(soc) AS max_battery_soc,
+       avg(grid) AS mean_grid_power
 FROM j GROUP BY ICP, local_day
 """
+
+#: DuckDB check SQL: hourly hot-water profile.
+HOT_WATER_HOURLY_PROFILE_SQL = f"""
+WITH c AS (SELECT DISTINCT * FROM hot_water_readings WHERE ID IS NOT NULL AND {sql.instant('Date')} IS NOT NULL),
+v AS (SELECT ICP, ReadType, hour(timezone('Pacific/Auckland', timezone('UTC', {sql.instant('Date')}))) AS local_hour,
+             CASE WHEN regexp_full_match(Value, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN Value::DOUBLE END AS x
+      FROM c)
+SELECT ICP, ReadType, local_hour::INTEGER AS local_hour, count(*) AS readings, count(x) AS numeric_readings,
+       avg(x) AS mean_value
+FROM v GROUP BY ICP, ReadType, local_hour
+"""
