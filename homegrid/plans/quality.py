@@ -113,14 +113,27 @@ def meter_funnel(feed: DataFrame, registry: DataFrame) -> DataFrame:
         F.count(F.when(known, 1)).alias("s2"),
         F.count(F.when(known & parse_utc("Date").isNotNull(), 1)).alias("s3"),
     )
-    distinct = meter.distinct_readings(feed)
+    # Enrichment repeats a reading once per registry row of its site (at least once), so the
+    # enriched count comes from the same distinct readings and per-site registry row counts.
+    matches = (
+        registry_plan.clean(registry)
+        .where(F.col("ICP").isNotNull())
+        .groupBy(F.col("ICP").alias("_reg_icp"))
+        .agg(F.count("*").alias("_matches"))
+    )
+    distinct = joins.join_small(
+        meter.distinct_readings(feed), matches, F.col("ICP") == F.col("_reg_icp"), "left", joins.BROADCAST_MAX_ROWS
+    )
+    named = F.col("Property_Name").isNotNull()
     second = distinct.agg(
         F.count("*").alias("s4"),
-        F.count(F.when(F.col("Property_Name").isNotNull(), 1)).alias("s5"),
+        F.count(F.when(named, 1)).alias("s5"),
+        F.coalesce(
+            F.sum(F.when(named & (F.col("Type") == "readings"), F.coalesce(F.col("_matches"), F.lit(1)))), F.lit(0)
+        ).alias("s6"),
     )
-    last = _count_rows(meter.enriched(feed, registry), "s6")
     labels = ["raw", "known_site", "valid_date", "distinct_readings", "named", "readings_type"]
-    return _stages("meter", [first, second, last], labels)
+    return _stages("meter", [first, second], labels)
 
 
 def hot_water_funnel(feed: DataFrame) -> DataFrame:
