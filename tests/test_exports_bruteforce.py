@@ -109,7 +109,10 @@ def test_profile_directory_matches_python(spark, sf_dir):
 
 @pytest.fixture(scope="module")
 def big_dir(data_root: Path) -> str:
-    return str(data_root / "sf0.1")
+    path = data_root / "sf0.1"
+    if not path.exists():
+        pytest.skip(f"{path} is absent")
+    return str(path)
 
 
 def _within(estimates: dict, exact: dict, share: float = 0.95, tolerance: float = 0.05) -> bool:
