@@ -49,20 +49,28 @@ def _count(name: str):
     return F.count(F.lit(1)).alias(name)
 
 
-def _write_report(spark: SparkSession, stages: list[tuple[str, int]], path: str) -> DataFrame:
-    """Write the per-step row counts (a handful of numbers) as one CSV file."""
+def _write_report(spark: SparkSession, tables: dict[str, list[tuple[str, int]]], path: str) -> DataFrame:
+    """Write the row counts after each step of each input (a handful of numbers) as one CSV file."""
     rows = []
-    previous = None
-    for step, (stage, n) in enumerate(stages, start=1):
-        rows.append((step, stage, int(n), None if previous is None else int(previous - n)))
-        previous = n
-    report = spark.createDataFrame(rows, "step int, stage string, rows bigint, dropped bigint")
-    sinks.sink_csv_single(report, path, order_by=["step"])
-    for step, stage, n, dropped in rows:
-        log.info("step %d %s: %d rows (%s dropped)", step, stage, n, dropped)
+    for table, stages in tables.items():
+        previous = None
+        for step, (stage, n) in enumerate(stages, start=1):
+            rows.append((table, step, stage, int(n), None if previous is None else int(previous - n)))
+            previous = n
+    report = spark.createDataFrame(rows, "table string, step int, stage string, rows bigint, dropped bigint")
+    sinks.sink_csv_single(report, path, order_by=["table", "step"])
+    for table, step, stage, n, dropped in rows:
+        log.info("%s step %d %s: %d rows (%s dropped)", table, step, stage, n, dropped)
     return report
 
 
+def registry_counts(registry_raw: DataFrame) -> list[tuple[str, int]]:
+    """Rows of the registry as read and after dropping all-empty rows (one small aggregate)."""
+    filled = F.greatest(*[F.col(c).isNotNull() for c in registry_raw.columns])
+    row = registry_raw.agg(F.count("*").alias("raw"), F.count(F.when(filled, 1)).alias("kept")).first()
+    return [("raw", row["raw"]), ("non_empty", row["kept"])]
+
+
 def read_registry_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Headerless registry files with the fixed four-column schema, empty rows dropped."""
     return registry_plan.clean(feeds.scan_csv(spark, paths, schemas.REGISTRY))
@@ -96,7 +104,7 @@ def hot_water_coverage_job(
 
 def _observed_inverter_clean(
     feed: DataFrame, registry: DataFrame
-) -> tuple[DataFrame, list[tuple[str, Observation, str]]]:
+) -> tuple[DataFrame, list[tuple[str, Observation]]]:
     """The inverter cleaning steps with a row count observed after each."""
     obs = [Observation(f"inverter_{i}") for i in range(5)]
     raw = feed.observe(obs[0], _count("n"))
@@ -115,18 +123,23 @@ def inverter_clean_job(
     feed_paths: str | Sequence[str],
     out_dir: str,
     single_file: bool = True,
-) -> tuple[DataFrame, DataFrame, list[tuple[str, int]]]:
+) -> tuple[DataFrame, DataFrame, dict[str, list[tuple[str, int]]]]:
     """Read registry and headerless inverter feed; write the cleaned 24-column feed as one CSV file.
 
-    Returns the registry, the cleaned rows and the observed step counts.
+    Returns the cleaned registry, the cleaned rows and the row counts after
+    each step, per input.
     """
     session.prepare(spark)
-    registry = read_registry_files(spark, registry_paths)
+    registry_raw = feeds.scan_csv(spark, registry_paths, schemas.REGISTRY)
+    registry = registry_plan.clean(registry_raw)
     feed = feeds.scan_csv(spark, feed_paths, schemas.INVERTER)
     clean, observed = _observed_inverter_clean(feed, registry)
     written = session.materialize(spark, clean, "inverter_clean")
     _write(written, _path(out_dir, "inverter_clean"), single_file)
-    stages = [(label, o.get["n"]) for label, o in observed]
+    stages = {
+        "site_registry": registry_counts(registry_raw),
+        "inverter_readings": [(label, o.get["n"]) for label, o in observed],
+    }
     return registry, written, stages
 
 
@@ -141,7 +154,7 @@ def inverter_site_job(
     registry, clean, stages = inverter_clean_job(spark, registry_paths, feed_paths, out_dir, single_file)
     with_site = session.materialize(spark, joins.backfill_site(inverter.measurements(clean), registry), "inverter_with_site")
     _write(with_site, _path(out_dir, "inverter_with_site"), single_file)
-    stages.append(("distinct_measurements", with_site.count()))
+    stages["inverter_readings"].append(("distinct_measurements", with_site.count()))
     _write_report(spark, stages, _path(out_dir, "inverter_report"))
     return with_site
 

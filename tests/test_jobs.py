@@ -57,9 +57,12 @@ def test_inverter_site_job_reports_steps(spark, odd_dir, tmp_path):
     expected = inverter.with_site(read_table(spark, odd_dir, "inverter_readings"), registry)
     assert as_multiset(rows.collect()) == as_multiset(expected.collect())
     report = _single_csv(out / "inverter_report").read_text().splitlines()
-    assert report[0] == "step,stage,rows,dropped" and len(report) == 7
+    assert report[0] == "table,step,stage,rows,dropped" and len(report) == 9
     raw = read_table(spark, odd_dir, "inverter_readings").count()
-    assert report[1].startswith(f"1,raw,{raw},")
+    assert f"inverter_readings,1,raw,{raw}," in report
+    registry_rows = read_table(spark, odd_dir, "site_registry")
+    kept = registry_rows.dropna(how="all").count()
+    assert f"site_registry,2,non_empty,{kept},{registry_rows.count() - kept}" in report
     assert len(_single_csv(out / "inverter_clean").read_text().splitlines()[0].split(",")) == 24
 
 
