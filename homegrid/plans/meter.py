@@ -81,7 +81,8 @@ def enriched(feed: DataFrame, registry: DataFrame, zone: str = DEFAULT_ZONE) ->
 
 def extract(rows: DataFrame, location: str, names: Sequence[str]) -> DataFrame:
     """Rows of one location and signal, newest first (ties in no set order)."""
-    return ordering.newest_first(rows.where((F.col("Location") == location) & F.col("Property_Name").isin(list(names))), "Date")
+    chosen = rows.where((F.col("Location") == location) & F.col("Property_Name").isin(list(names)))
+    return ordering.newest_first(chosen, "Date")
 
 
 def delta(feed: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -116,6 +117,7 @@ def meter_enriched(spark: SparkSession, root: str) -> DataFrame:
 def _signal_extract(
     spark: SparkSession, root: str, names: Sequence[str], name: str, out_dir: str | None
 ) -> DataFrame:
+    """One signal's enriched rows for every location: one file per location, both runs returned."""
     feed, registry = _inputs(spark, root)
     rows = enriched(feed, registry).where(F.col("Property_Name").isin(list(names)) & F.col("Location").isNotNull())
     written = session.materialize(spark, rows, name)
