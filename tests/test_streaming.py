@@ -8,6 +8,7 @@ from pathlib import Path
 from conftest import as_multiset
 
 from homegrid.catalog import read_table
+from homegrid.functions.timestamps import parse_utc
 from homegrid.plans import hot_water, inverter, meter
 from homegrid.streaming import feeds as streams
 
@@ -71,3 +72,20 @@ def test_meter_and_inverter_streams_match_batch(spark, sf_dir, tmp_path):
     )
     quarantine = spark.read.parquet(str(tmp_path / "m" / "meter_stream" / "quarantine"))
     assert quarantine.count() == meter.bad_timestamp_rows(spark, sf_dir, str(tmp_path / "q")).count()
+
+
+def test_meter_ingest_restart_neither_loses_nor_repeats(spark, sf_dir, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    staged = _land_in_parts(spark, sf_dir, "meter_readings", tmp_path, 3)
+    out = str(tmp_path / "out")
+    _publish(staged[0], landing, "meter_readings", 0)
+    streams.meter_stream_ingest(spark, str(landing), out)
+    _publish(staged[1], landing, "meter_readings", 1)
+    streams.meter_stream_ingest(spark, str(landing), out)
+    _publish(staged[2], landing, "meter_readings", 2)
+    final = streams.meter_stream_ingest(spark, str(landing), out)
+    feed = read_table(spark, sf_dir, "meter_readings")
+    assert as_multiset(final.collect()) == as_multiset(meter.clean(feed).distinct().collect())
+    quarantine = spark.read.parquet(f"{out}/meter_stream/quarantine")
+    assert quarantine.count() == feed.where(parse_utc("Date").isNull()).count()
