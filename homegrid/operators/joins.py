@@ -14,17 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from homegrid.session import estimated_bytes
+
 #: Largest row count a dimension side may have to be broadcast.
 BROADCAST_MAX_ROWS = 200_000
 #: Largest optimizer size estimate accepted without counting rows.
 BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (file sizes for scans; unknown is very large)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """True when ``df`` is small enough to broadcast.
 

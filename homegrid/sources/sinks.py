@@ -13,6 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from homegrid.session import estimated_bytes
+
+#: Inputs up to this estimated size are sorted in the single writing task.
+SMALL_SORT_BYTES = 64 * 1024 * 1024
+
 #: Writer options matching the readers in :mod:`homegrid.sources.feeds`.
 CSV_WRITE_OPTIONS: dict[str, str] = {
     "header": "true",
@@ -56,11 +61,18 @@ def sink_csv_single(
     """Write exactly one headed CSV data file, rows in ``order_by`` order.
 
     The sort runs distributed (range partitioning) and only the final write is
-    a single task, which a one-file output needs anyway. Without an order the
-    rows are shuffled into one partition, so upstream stages keep their
-    parallelism.
+    a single task, which a one-file output needs anyway. An input known to be
+    small from its files (at most :data:`SMALL_SORT_BYTES`) is sorted in that
+    one task instead, which saves the sampling pass of a range sort. Without
+    an order the rows are shuffled into one partition, so upstream stages
+    keep their parallelism.
     """
-    out = df.orderBy(*order_by).coalesce(1) if order_by else df.repartition(1)
+    if not order_by:
+        out = df.repartition(1)
+    elif estimated_bytes(df) <= SMALL_SORT_BYTES:
+        out = df.repartition(1).sortWithinPartitions(*order_by)
+    else:
+        out = df.orderBy(*order_by).coalesce(1)
     out = with_header_names(out, header_names)
     out.write.options(**CSV_WRITE_OPTIONS).mode(mode).csv(path)
     return path
