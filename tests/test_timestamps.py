@@ -54,3 +54,20 @@ def test_texts_naming_one_instant_parse_equal(spark):
     df = spark.createDataFrame([("2018-03-31T13:30:00.1Z",), ("2018-03-31T13:30:00.100000Z",)], "d string")
     assert df.select(parse_utc("d").alias("t")).distinct().count() == 1
     assert df.select(F.col("d")).distinct().count() == 2
+
+
+def test_local_time_follows_zone_rules_in_any_year(spark):
+    import random
+    from datetime import datetime, timedelta, timezone
+    from zoneinfo import ZoneInfo
+
+    rng = random.Random(11)
+    zone = ZoneInfo("Pacific/Auckland")
+    start = datetime(1990, 1, 1, tzinfo=timezone.utc)
+    instants = [start + timedelta(seconds=rng.randrange(0, 50 * 365 * 86400), microseconds=rng.randrange(0, 10**6))
+                for _ in range(3000)]
+    texts = [t.strftime("%Y-%m-%dT%H:%M:%S.%fZ") for t in instants]
+    expected = [t.astimezone(zone).strftime("%Y-%m-%dT%H:%M:%S.%fZ") for t in instants]
+    df = spark.createDataFrame([(x,) for x in texts], "d string")
+    got = [r[0] for r in df.select(localize("d")).collect()]
+    assert got == expected
