@@ -63,6 +63,20 @@ def pages_to_table_files(spark: SparkSession, pages_root: str, out: str) -> Data
     return pages_to_table_from(spark, pages.scan_pages(spark, pages_root), out)
 
 
+def index_catalog_files(spark: SparkSession, pages_root: str) -> DataFrame:
+    """Index catalog of landed page files, with the bytes the index's files take on storage."""
+    session.prepare(spark)
+    page_rows = pages.scan_pages(spark, pages_root).withColumn("_file_size", F.col("_metadata.file_size"))
+    catalog = documents.index_catalog(page_rows)
+    sizes = (
+        page_rows.groupBy(F.col("page_file"))
+        .agg(F.max("_file_size").alias("_size"))
+        .groupBy(F.substring_index("page_file", "/", 1).alias("index_name"))
+        .agg(F.sum("_size").cast("bigint").alias("stored_bytes"))
+    )
+    return catalog.join(sizes, "index_name", "left").orderBy("index_name")
+
+
 def pages_to_partitions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Flatten pages into one headed CSV table per index sharing one schema, and read them back."""
     flat = flat_documents(_pages(spark, root))

@@ -105,6 +105,18 @@ def profile_directory(spark: SparkSession, root: str, out_dir: str | None = None
     return written
 
 
+def combine_csv_folder(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Union every CSV file under ``folder`` by header name and write one CSV file at ``out``."""
+    session.prepare(spark)
+    return combine_lines(spark, csv_lines.read_csv_files_as_lines(spark, folder), out, folder)
+
+
+def profile_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile every CSV file under ``folder``: one row per file and column."""
+    session.prepare(spark)
+    return profile_lines(csv_lines.read_csv_files_as_lines(spark, folder))
+
+
 def read_headerless_csv(spark: SparkSession, root: str) -> DataFrame:
     """Every export line, header lines included, bound by position to the fixed export schema."""
     return csv_lines.parse_with_schema(_lines(spark, root), schemas.EXPORT_FIXED, skip_header=False)

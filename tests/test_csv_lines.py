@@ -102,3 +102,23 @@ def test_large_file_split_keeps_one_header(spark, tmp_path):
         assert combined.where((F.col("a") == "8") & (F.col("b") == "7")).count() == 1
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
+def test_folder_of_files_combined_and_profiled(spark, tmp_path):
+    src = tmp_path / "exports"
+    src.mkdir()
+    (src / "m-2018-01_000.csv").write_text('_id,_source.value\na,1.5\nb,"2,5"\n')
+    (src / "m-2018-02_001.csv").write_text("_source.value,_source.note\n3,ok\n")
+    out = str(tmp_path / "combined")
+    combined = exports.combine_csv_folder(spark, str(src), out)
+    assert combined.columns == ["_id", "_source_value", "_source_note"]
+    assert combined.count() == 3
+    with pytest.raises(ValueError):
+        exports.combine_csv_folder(spark, str(src), str(src / "again"))
+    profile = {(r["dataset"], r["column_name"]): r["data_type"] for r in exports.profile_csv_folder(spark, str(src)).collect()}
+    assert profile == {
+        ("m-2018-01_000", "_id"): "string",
+        ("m-2018-01_000", "_source.value"): "string",
+        ("m-2018-02_001", "_source.value"): "double",
+        ("m-2018-02_001", "_source.note"): "string",
+    }

@@ -77,3 +77,12 @@ def test_page_file_is_relative_to_the_root(spark, landed):
     files = sorted(r["page_file"] for r in pages.scan_pages(spark, str(landed)).collect())
     assert files[0] == "m-2018-04-01/m-2018-04-01_scroll_00001.json"
     assert all(not f.startswith(("/", "file:")) for f in files)
+
+
+def test_index_catalog_of_files_counts_stored_bytes(spark, landed):
+    rows = {r["index_name"]: r for r in document_plans.index_catalog_files(spark, str(landed)).collect()}
+    monthly = rows["m-2018-04"]
+    assert (monthly["pages"], monthly["error_pages"], monthly["documents"]) == (3, 0, 3)
+    sizes = sum(p.stat().st_size for p in (landed / "m-2018-04").glob("*.json"))
+    assert monthly["stored_bytes"] == sizes
+    assert rows["m-2018-04-01"]["error_pages"] == 1
