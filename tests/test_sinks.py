@@ -99,3 +99,17 @@ def test_one_file_per_group_in_order(spark, tmp_path):
         assert len(files) == 1
         values = [int(line) for line in files[0].read_text().splitlines()[1:]]
         assert values == sorted(values, reverse=True)
+
+
+def test_random_text_round_trips_exactly(spark, tmp_path):
+    import random
+
+    rng = random.Random(5)
+    alphabet = ['a', 'Z', '0', ',', '"', "'", ' ', '\t', '\n', '\r\n', ';', '\\', 'é', 'ß', '中', '🙂', '=', '#']
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randrange(0, 12))) for _ in range(400)]
+    rows = [(t, float(i) / 7, t[::-1] if i % 3 else None) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "a string, b double, c string")
+    out = str(tmp_path / "random")
+    sinks.sink_csv(df.repartition(4), out)
+    back = feeds.scan_csv_header(spark, out, df.schema, multi_line=True)
+    assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
