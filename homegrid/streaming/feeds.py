@@ -59,59 +59,76 @@ def new_generation_instants(stream: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["ICP", "instant"])
 
 
-def merge_coverage(spark: SparkSession, table: str):
-    """``foreachBatch`` function folding new instants into the per-site coverage table.
+#: Number of site-hash buckets (partitions) of a streaming coverage table.
+COVERAGE_BUCKETS = 64
 
-    Version ``b`` of the table is version ``b - 1`` merged with batch ``b``
-    (earlier start, later end, added counts), written with dynamic partition
-    overwrite, so replaying a batch after a failure rewrites the same version.
+
+def _bucket(col: str = "ICP", buckets: int = COVERAGE_BUCKETS):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def merge_coverage(spark: SparkSession, table: str, buckets: int = COVERAGE_BUCKETS):
+    """``foreachBatch`` function updating the per-site coverage table in place.
+
+    The table is partitioned into ``buckets`` site-hash buckets. A batch
+    reads only the buckets its sites fall in, merges its instants (earlier
+    start, later end, added counts) and rewrites just those buckets with
+    dynamic partition overwrite. Every row records the last batch applied to
+    its bucket, so a batch replayed after a failure skips buckets it already
+    wrote and never counts twice.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy("ICP").agg(
-            F.min("instant").alias("b_start"), F.max("instant").alias("b_end"), F.count("*").alias("b_count")
+        partial = (
+            batch.groupBy("ICP")
+            .agg(F.min("instant").alias("b_start"), F.max("instant").alias("b_end"), F.count("*").alias("b_count"))
+            .withColumn("bucket", _bucket("ICP", buckets))
         )
-        current = _latest_version(spark, table, before=batch_id)
-        if current is None:
-            merged = partial.select(
-                "ICP", F.col("b_start").alias("start"), F.col("b_end").alias("end"), F.col("b_count").alias("count")
-            )
+        # At most ``buckets`` small integers.
+        touched = [r["bucket"] for r in partial.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        if session.path_exists(spark, table):
+            current = spark.read.parquet(table).where(F.col("bucket").isin(touched))
+            done = [r["bucket"] for r in current.where(F.col("last_batch") >= batch_id).select("bucket").distinct().collect()]
         else:
-            joined = current.join(partial.withColumnRenamed("ICP", "b_icp"), current["ICP"].eqNullSafe(F.col("b_icp")), "full")
-            merged = joined.select(
-                F.when(F.col("ICP").isNull() & F.col("start").isNull(), F.col("b_icp")).otherwise(F.col("ICP")).alias("ICP"),
-                F.least("start", "b_start").alias("start"),
-                F.greatest("end", "b_end").alias("end"),
-                (F.coalesce(F.col("count"), F.lit(0)) + F.coalesce(F.col("b_count"), F.lit(0))).alias("count"),
+            current = spark.createDataFrame(
+                [], "ICP string, start timestamp, end timestamp, count bigint, last_batch bigint, bucket int"
             )
+            done = []
+        pending = [b for b in touched if b not in done]
+        if not pending:
+            return
+        current = current.where(F.col("bucket").isin(pending))
+        partial = partial.where(F.col("bucket").isin(pending)).withColumnRenamed("ICP", "b_icp").withColumnRenamed(
+            "bucket", "b_bucket"
+        )
+        joined = current.join(partial, current["ICP"].eqNullSafe(partial["b_icp"]), "full")
+        merged = joined.select(
+            F.when(F.col("bucket").isNull(), F.col("b_icp")).otherwise(F.col("ICP")).alias("ICP"),
+            F.least("start", "b_start").alias("start"),
+            F.greatest("end", "b_end").alias("end"),
+            (F.coalesce(F.col("count"), F.lit(0)) + F.coalesce(F.col("b_count"), F.lit(0))).alias("count"),
+            F.lit(batch_id).cast("bigint").alias("last_batch"),
+            F.coalesce(F.col("bucket"), F.col("b_bucket")).alias("bucket"),
+        )
+        # The merge reads the table it replaces, so cut the lineage before writing.
+        staged = merged.checkpoint(eager=True)
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            merged.withColumn("version", F.lit(batch_id)).write.mode("overwrite").partitionBy("version").parquet(table)
+            staged.write.mode("overwrite").partitionBy("bucket").parquet(table)
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
     return merge
 
 
-def _latest_version(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    if not session.path_exists(spark, table):
-        return None
-    versions = spark.read.parquet(table)
-    if before is not None:
-        versions = versions.where(F.col("version") < before)
-    latest = versions.agg(F.max("version")).first()[0]
-    if latest is None:
-        return None
-    return versions.where(F.col("version") == latest).drop("version")
-
-
 def coverage_table(spark: SparkSession, table: str) -> DataFrame:
-    """The current per-site coverage report from the latest committed version."""
-    current = _latest_version(spark, table)
-    if current is None:
+    """The current per-site coverage report."""
+    if not session.path_exists(spark, table):
         return spark.createDataFrame([], "ICP string, Start_date string, End_date string, Count bigint")
-    return current.select(
+    return spark.read.parquet(table).select(
         "ICP",
         format_millis("start").alias("Start_date"),
         format_millis("end").alias("End_date"),

@@ -6,6 +6,7 @@ import shutil
 from pathlib import Path
 
 from conftest import as_multiset
+from pyspark.sql import functions as F
 
 from homegrid.catalog import read_table
 from homegrid.functions.timestamps import parse_utc
@@ -89,3 +90,22 @@ def test_meter_ingest_restart_neither_loses_nor_repeats(spark, sf_dir, tmp_path)
     assert as_multiset(final.collect()) == as_multiset(meter.clean(feed).distinct().collect())
     quarantine = spark.read.parquet(f"{out}/meter_stream/quarantine")
     assert quarantine.count() == feed.where(parse_utc("Date").isNull()).count()
+
+
+def test_coverage_merge_replay_counts_once(spark, tmp_path):
+    table = str(tmp_path / "coverage")
+    merge = streams.merge_coverage(spark, table, buckets=4)
+    batch = spark.createDataFrame(
+        [("S1", "2018-01-01 00:00:00"), ("S1", "2018-01-01 00:05:00"), (None, "2018-01-02 00:00:00")],
+        "ICP string, instant string",
+    ).select("ICP", F.to_timestamp("instant").alias("instant"))
+    merge(batch, 0)
+    merge(batch, 0)
+    late = spark.createDataFrame([("S1", "2017-12-31 23:55:00")], "ICP string, instant string").select(
+        "ICP", F.to_timestamp("instant").alias("instant")
+    )
+    merge(late, 1)
+    merge(late, 1)
+    rows = {r["ICP"]: r for r in streams.coverage_table(spark, table).collect()}
+    assert (rows["S1"]["Count"], rows["S1"]["Start_date"]) == (3, "2017-12-31T23:55:00.000Z")
+    assert rows[None]["Count"] == 1
