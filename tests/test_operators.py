@@ -43,3 +43,17 @@ def test_scan_indices_reads_only_named_folders(spark, tmp_path):
         (tmp_path / name / f"{name}_scroll_00001.json").write_text(json.dumps(page) + "\n")
     docs = pages.scan_indices(spark, str(tmp_path), ["m-2018-04"])
     assert [r["_id"] for r in docs.collect()] == ["m-2018-04"]
+
+
+def test_top_buckets_break_ties_by_key_and_skip_nulls(spark):
+    from homegrid.operators import documents
+
+    rows = (
+        [("b", "s1")] * 3 + [("a", "s2")] * 3 + [("c", "s3")] * 2 + [(None, "s1")] * 9
+        + [("b", "s2")] * 2 + [("b", None)] * 5 + [("b", "s0")] * 2
+    )
+    docs = spark.createDataFrame(rows, "_index string, icp string").selectExpr(
+        "_index", "named_struct('icp', icp) AS _source"
+    )
+    got = [tuple(r) for r in documents.top_buckets(docs, size=2).orderBy("_index", "rank").collect()]
+    assert got == [("a", 3, "s2", 3, 1), ("b", 12, "s1", 3, 1), ("b", 12, "s0", 2, 2)]
