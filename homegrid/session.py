@@ -78,3 +78,11 @@ def qualified_path(spark: SparkSession, path: str) -> str:
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of ``df``: file sizes for scans, very large when unknown."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and is a folder."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())

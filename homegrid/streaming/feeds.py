@@ -24,13 +24,17 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, max_files: int = 64) -> DataFrame:
-    """Stream the Parquet files of ``table`` appended under ``folder`` (named ``<table>*.parquet``)."""
-    return (
-        spark.readStream.schema(FEED_SCHEMAS[table])
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
-    )
+    """Stream the Parquet files of ``table`` as they are appended.
+
+    When ``<folder>/<table>.parquet`` is a folder, every file appended to it
+    is read; otherwise the files directly under ``folder`` named
+    ``<table>*.parquet`` are.
+    """
+    reader = spark.readStream.schema(FEED_SCHEMAS[table]).option("maxFilesPerTrigger", max_files)
+    table_dir = f"{folder.rstrip('/')}/{table}.parquet"
+    if session.is_directory(spark, table_dir):
+        return reader.parquet(table_dir)
+    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(folder)
 
 
 def start_file_sink(df: DataFrame, target: str, checkpoint: str, partition_by: list[str] | None = None) -> StreamingQuery:

@@ -109,3 +109,11 @@ def test_coverage_merge_replay_counts_once(spark, tmp_path):
     rows = {r["ICP"]: r for r in streams.coverage_table(spark, table).collect()}
     assert (rows["S1"]["Count"], rows["S1"]["Start_date"]) == (3, "2017-12-31T23:55:00.000Z")
     assert rows[None]["Count"] == 1
+
+
+def test_stream_reads_a_table_folder(spark, sf_dir, tmp_path):
+    root = tmp_path / "landed"
+    read_table(spark, sf_dir, "hot_water_readings").repartition(3).write.parquet(str(root / "hot_water_readings.parquet"))
+    final = streams.hot_water_stream_clean(spark, str(root), str(tmp_path / "out"))
+    batch = hot_water.clean(read_table(spark, sf_dir, "hot_water_readings"))
+    assert as_multiset(final.collect()) == as_multiset(batch.collect())
