@@ -19,8 +19,14 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB; only effective for queries started afterwards."""
+    """Keep streaming state in RocksDB with changelog commits.
+
+    Only effective for queries started afterwards; a restarted query keeps the
+    provider recorded in its checkpoint. Changelog checkpointing writes the
+    keys a batch changed rather than a state snapshot at every commit.
+    """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, max_files: int = 64) -> DataFrame:
