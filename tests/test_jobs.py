@@ -90,3 +90,13 @@ def test_partitioned_output_for_large_feeds(spark, odd_dir, tmp_path):
     assert as_multiset(report.collect()) == as_multiset(expected.collect())
     assert len(list((out / "hot_water_clean").glob("*.csv"))) >= 1
     _single_csv(out / "generation_coverage")
+
+
+def test_command_line_runs(spark, odd_dir, tmp_path, capsys):
+    from homegrid import cli
+
+    feed = _land(spark, odd_dir, "hot_water_readings", tmp_path / "in", header=False)
+    out = tmp_path / "cli"
+    assert cli.main(["hot-water", "--feed", feed, "--out", str(out)], spark=spark) == 0
+    assert "hot-water:" in capsys.readouterr().out
+    _single_csv(out / "generation_coverage")
