@@ -1,6 +1,6 @@
 """Command-line entry for the scheduled whole runs.
 
-    spark-submit --py-files homegrid.zip -m homegrid.cli hot-water --feed 's3://.../hwd/*.csv' --out s3://.../out
+    spark-submit --py-files homegrid.zip homegrid/cli.py hot-water --feed 's3://.../hwd/*.csv' --out s3://.../out
     python -m homegrid.cli inverter --registry registry.csv --feed 'inverter/*.csv' --out out/inverter
     python -m homegrid.cli meter --registry registry.csv --feed 'meter/*.csv' --out out/meter
 
