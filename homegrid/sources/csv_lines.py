@@ -39,6 +39,9 @@ def read_csv_files_as_lines(spark: SparkSession, paths: str | Sequence[str]) ->
     unique for the other lines of the file, which may leave gaps. No task
     ever holds a whole file: the first line is the earliest row read from the
     file's first split, found with per-file aggregates that combine map-side.
+    Values must not contain line breaks (a quoted break would split a record
+    in two); exports with such values are read with
+    :func:`homegrid.sources.feeds.scan_csv_header` and ``multi_line=True``.
     """
     raw = spark.read.text(paths if isinstance(paths, str) else list(paths)).select(
         F.col("_metadata.file_path").alias("file_path"),
