@@ -3,6 +3,7 @@
     spark-submit --py-files homegrid.zip homegrid/cli.py hot-water --feed 's3://.../hwd/*.csv' --out s3://.../out
     python -m homegrid.cli inverter --registry registry.csv --feed 'inverter/*.csv' --out out/inverter
     python -m homegrid.cli meter --registry registry.csv --feed 'meter/*.csv' --out out/meter
+    python -m homegrid.cli localize --csv 'exports/*.csv' --date-column _source.date --out out/local
 
 Each run prints the number of rows of its main result.
 """
@@ -23,6 +24,10 @@ def build_parser() -> argparse.ArgumentParser:
     hot = runs.add_parser("hot-water", help="clean the hot-water feed and write the generation coverage report")
     inv = runs.add_parser("inverter", help="clean the inverter feed and attach registry sites")
     met = runs.add_parser("meter", help="clean and enrich the meter feed and write the signal extracts")
+    loc = runs.add_parser("localize", help="add a local-time column to headed CSV files")
+    loc.add_argument("--csv", nargs="+", required=True, help="headed CSV files or globs")
+    loc.add_argument("--date-column", required=True, help="column holding UTC date text")
+    loc.add_argument("--out", required=True, help="output folder (must not exist yet)")
     for sub in (hot, inv, met):
         sub.add_argument("--feed", nargs="+", required=True, help="feed CSV files or globs")
         sub.add_argument("--out", required=True, help="output folder (must not exist yet)")
@@ -40,8 +45,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result = jobs.hot_water_coverage_job(session, args.feed, args.out, single_file=not args.partitioned)
     elif args.run == "inverter":
         result = jobs.inverter_site_job(session, args.registry, args.feed, args.out, single_file=not args.partitioned)
-    else:
+    elif args.run == "meter":
         result = jobs.meter_extracts_job(session, args.feed, args.registry, args.out)
+    else:
+        result = jobs.localize_csv_job(session, args.csv, args.out, args.date_column)
     print(f"{args.run}: {result.count()} rows")
     return 0
 

@@ -83,8 +83,8 @@ def bad_timestamp_rows(df: DataFrame, col: str) -> DataFrame:
 
 
 def add_local_time(df: DataFrame, col: str, out: str = "DateTransformed", zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Append the local-time text of UTC date column ``col``."""
-    return df.withColumn(out, localize(col, zone))
+    """Append the local-time text of UTC date column ``col`` (dotted names are taken literally)."""
+    return df.withColumn(out, localize(F.col(f"`{col}`"), zone))
 
 
 def localize_table(df: DataFrame, col: str, out: str = "new_date", zone: str = DEFAULT_ZONE) -> DataFrame:

@@ -190,3 +190,27 @@ def meter_extracts_job(
     names = summary.collect()
     log.info("delta readings: %d over %d property names", sum(r["readings"] for r in names), len(names))
     return enriched
+
+
+def localize_csv_job(
+    spark: SparkSession, paths: str | Sequence[str], out: str, date_col: str, new_col: str = "new_date"
+) -> DataFrame:
+    """Add local time to headed CSV files: every column kept as text, ``new_col`` appended.
+
+    Invalid or missing date text gives an empty ``new_col``; rows keep their
+    values and the written header keeps the original column names.
+    """
+    session.prepare(spark)
+    table = (
+        spark.read.options(**feeds.CSV_OPTIONS)
+        .option("header", "true")
+        .option("inferSchema", "false")
+        .csv(list(paths) if not isinstance(paths, str) else paths)
+    )
+    if date_col not in table.columns:
+        raise ValueError(f"{date_col} is not a column of {paths}")
+    localized = cleaning.add_local_time(table, date_col, out=new_col).select(
+        *[F.col(f"`{c}`") for c in table.columns], F.col(new_col)
+    )
+    sinks.sink_csv(localized, out)
+    return localized

@@ -100,3 +100,17 @@ def test_command_line_runs(spark, odd_dir, tmp_path, capsys):
     assert cli.main(["hot-water", "--feed", feed, "--out", str(out)], spark=spark) == 0
     assert "hot-water:" in capsys.readouterr().out
     _single_csv(out / "generation_coverage")
+
+
+def test_localize_csv_files(spark, tmp_path):
+    from homegrid import cli
+
+    src = tmp_path / "in"
+    src.mkdir()
+    (src / "a.csv").write_text("_id,_source.date\nx,2018-09-29T14:00:00.000Z\ny,2018-02-30T00:00:00.000Z\nz,\n")
+    out = tmp_path / "out"
+    assert cli.main(["localize", "--csv", str(src), "--date-column", "_source.date", "--out", str(out)], spark=spark) == 0
+    lines = sorted(line for f in out.glob("*.csv") for line in f.read_text().splitlines()[1:])
+    assert lines == ["x,2018-09-29T14:00:00.000Z,2018-09-30T03:00:00.000000Z", "y,2018-02-30T00:00:00.000Z,", "z,,"]
+    header = next(out.glob("*.csv")).read_text().splitlines()[0]
+    assert header == "_id,_source.date,new_date"
