@@ -4,6 +4,9 @@
     python -m homegrid.cli inverter --registry registry.csv --feed 'inverter/*.csv' --out out/inverter
     python -m homegrid.cli meter --registry registry.csv --feed 'meter/*.csv' --out out/meter
     python -m homegrid.cli localize --csv 'exports/*.csv' --date-column _source.date --out out/local
+    python -m homegrid.cli combine --input exports/ --out out/combined
+    python -m homegrid.cli profile --input exports/ --out out/profile
+    python -m homegrid.cli flatten-pages --input pages/meter/ --out out/meter_documents
 
 Each run prints the number of rows of its main result.
 """
@@ -15,7 +18,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from homegrid.plans import jobs
+from homegrid.plans import documents, exports, jobs
+from homegrid.sources import sinks
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -28,6 +32,12 @@ def build_parser() -> argparse.ArgumentParser:
     loc.add_argument("--csv", nargs="+", required=True, help="headed CSV files or globs")
     loc.add_argument("--date-column", required=True, help="column holding UTC date text")
     loc.add_argument("--out", required=True, help="output folder (must not exist yet)")
+    comb = runs.add_parser("combine", help="union the CSV files of a folder by header name into one file")
+    prof = runs.add_parser("profile", help="profile every column of every CSV file of a folder")
+    flat = runs.add_parser("flatten-pages", help="flatten landed search page files into one CSV file")
+    for sub, what in ((comb, "folder of CSV files"), (prof, "folder of CSV files"), (flat, "folder of page files")):
+        sub.add_argument("--input", required=True, help=what)
+        sub.add_argument("--out", required=True, help="output folder (must not exist yet)")
     for sub in (hot, inv, met):
         sub.add_argument("--feed", nargs="+", required=True, help="feed CSV files or globs")
         sub.add_argument("--out", required=True, help="output folder (must not exist yet)")
@@ -47,8 +57,15 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result = jobs.inverter_site_job(session, args.registry, args.feed, args.out, single_file=not args.partitioned)
     elif args.run == "meter":
         result = jobs.meter_extracts_job(session, args.feed, args.registry, args.out)
-    else:
+    elif args.run == "localize":
         result = jobs.localize_csv_job(session, args.csv, args.out, args.date_column)
+    elif args.run == "combine":
+        result = exports.combine_csv_folder(session, args.input, args.out)
+    elif args.run == "profile":
+        result = exports.profile_csv_folder(session, args.input)
+        sinks.sink_csv(result, args.out)
+    else:
+        result = documents.pages_to_table_files(session, args.input, args.out)
     print(f"{args.run}: {result.count()} rows")
     return 0
 

@@ -114,3 +114,24 @@ def test_localize_csv_files(spark, tmp_path):
     assert lines == ["x,2018-09-29T14:00:00.000Z,2018-09-30T03:00:00.000000Z", "y,2018-02-30T00:00:00.000Z,", "z,,"]
     header = next(out.glob("*.csv")).read_text().splitlines()[0]
     assert header == "_id,_source.date,new_date"
+
+
+def test_command_line_file_tools(spark, tmp_path):
+    import json
+
+    from homegrid import cli
+
+    src = tmp_path / "exports"
+    src.mkdir()
+    (src / "a_000.csv").write_text("x,y\n1,u\n")
+    (src / "b_001.csv").write_text("y,z\nv,2\n")
+    assert cli.main(["combine", "--input", str(src), "--out", str(tmp_path / "c")], spark=spark) == 0
+    assert _single_csv(tmp_path / "c").read_text().splitlines() == ["x,y,z", "1,u,", ",v,2"]
+    assert cli.main(["profile", "--input", str(src), "--out", str(tmp_path / "p")], spark=spark) == 0
+    assert sum(len(f.read_text().splitlines()) - 1 for f in (tmp_path / "p").glob("*.csv")) == 4
+    pages = tmp_path / "pages" / "m-2018-04"
+    pages.mkdir(parents=True)
+    doc = {"_index": "m-2018-04", "_type": "readings", "_id": "d1", "_score": 1.0, "_source": {"icp": "S1"}}
+    (pages / "m-2018-04_scroll_00001.json").write_text(json.dumps({"hits": {"total": 1, "hits": [doc]}}) + "\n")
+    assert cli.main(["flatten-pages", "--input", str(tmp_path / "pages"), "--out", str(tmp_path / "f")], spark=spark) == 0
+    assert "_source.icp" in _single_csv(tmp_path / "f").read_text().splitlines()[0]
