@@ -91,11 +91,17 @@ def pages_to_partitions(spark: SparkSession, root: str, out_dir: str | None = No
     return back.select(*flat.columns)
 
 
-def read_indices(spark: SparkSession, root: str) -> DataFrame:
-    """Documents of every other index name (1st, 3rd, ... in ascending order)."""
+def read_indices(spark: SparkSession, root: str, indices: list[str] | None = None) -> DataFrame:
+    """Documents of the named indices (exact names).
+
+    Without ``indices`` it samples the catalogue: every other index name
+    (1st, 3rd, ... in ascending order; the list of names is small).
+    """
     docs = _docs(spark, root)
-    names = sorted(r["_index"] for r in docs.select("_index").where(F.col("_index").isNotNull()).distinct().collect())
-    return documents.select_indices(docs, names[::2])
+    if indices is None:
+        names = sorted(r["_index"] for r in docs.select("_index").where(F.col("_index").isNotNull()).distinct().collect())
+        indices = names[::2]
+    return documents.select_indices(docs, indices)
 
 
 def export_index_batches(
