@@ -77,3 +77,14 @@ def test_meter_enrichment_rules(spark):
     assert meter.delta(feed).count() == 1
     assert meter.clean(feed).count() == 7
     assert feed.where(F.col("ICP") == "SITE9").count() == 3
+
+
+def test_broadcast_only_within_the_size_bound(spark):
+    small = spark.createDataFrame([(i,) for i in range(10)], "k long")
+    assert joins.fits_broadcast(small, max_rows=100)
+    large = spark.range(0, 5_000_000).selectExpr("id AS k", "repeat('x', 20) AS pad").groupBy("k").count()
+    assert joins.estimated_bytes(large) > joins.BROADCAST_MAX_BYTES
+    assert not joins.fits_broadcast(large, max_rows=1000)
+    big = spark.range(0, 100).select(F.col("id").alias("k"))
+    plan = big.join(joins.checked_broadcast(large, max_rows=1000), "k")._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" not in plan.lower()
