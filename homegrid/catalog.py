@@ -19,6 +19,7 @@ FEED_SCHEMAS: dict[str, StructType] = {
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -23,6 +23,7 @@ from homegrid.sources import sinks
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The argument parser: one subcommand per run or file tool."""
     parser = argparse.ArgumentParser(prog="homegrid", description="Clean and report household energy feeds.")
     runs = parser.add_subparsers(dest="run", required=True)
     hot = runs.add_parser("hot-water", help="clean the hot-water feed and write the generation coverage report")
@@ -49,6 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one subcommand; ``spark`` defaults to the active or a new session."""
     args = build_parser().parse_args(argv)
     session = spark or SparkSession.builder.appName(f"homegrid-{args.run}").getOrCreate()
     if args.run == "hot-water":

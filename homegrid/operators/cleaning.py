@@ -28,18 +28,22 @@ def derive_column(df: DataFrame, name: str, expr: Column) -> DataFrame:
 
 
 def rename_column(df: DataFrame, old: str, new: str) -> DataFrame:
+    """Rename one column (for example the registry's ``ICP`` before a join)."""
     return df.withColumnRenamed(old, new)
 
 
 def drop_column(df: DataFrame, col: str) -> DataFrame:
+    """Remove one column."""
     return df.drop(col)
 
 
 def filter_not_null(df: DataFrame, col: str) -> DataFrame:
+    """Keep rows that have a value in ``col``."""
     return df.where(F.col(col).isNotNull())
 
 
 def filter_null(df: DataFrame, col: str) -> DataFrame:
+    """Keep rows that lack a value in ``col``."""
     return df.where(F.col(col).isNull())
 
 
@@ -59,6 +63,7 @@ def filter_equals(df: DataFrame, col: str, value: object) -> DataFrame:
 
 
 def filter_any_of(df: DataFrame, col: str, values: Iterable[object]) -> DataFrame:
+    """Keep rows whose value is one of ``values`` (exact match)."""
     return df.where(F.col(col).isin(list(values)))
 
 

@@ -33,6 +33,7 @@ NUMERIC_TYPES = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleTy
 
 
 def is_numeric(data_type: DataType) -> bool:
+    """True for integer, decimal and floating types."""
     return isinstance(data_type, NUMERIC_TYPES)
 
 

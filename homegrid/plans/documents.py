@@ -115,34 +115,42 @@ def export_index_batches(
 
 
 def page_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Status (ok, empty, error), document count and failed shards of every landed page."""
     return documents.page_validation(_pages(spark, root))
 
 
 def page_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Documents per landed page and the total of its index folder."""
     return documents.page_counts(_pages(spark, root))
 
 
 def index_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Pages, error pages, documents and reported total per index folder, sorted by name."""
     return documents.index_catalog(_pages(spark, root))
 
 
 def field_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Fields of the documents' source present per index and type, with type and count."""
     return documents.field_catalog(_docs(spark, root))
 
 
 def top_buckets(spark: SparkSession, root: str, size: int = BUCKET_SIZE) -> DataFrame:
+    """The largest indices and, in each, the sites with most documents."""
     return documents.top_buckets(_docs(spark, root), "_index", "_source.icp", size)
 
 
 def docs_per_index(spark: SparkSession, root: str) -> DataFrame:
+    """Documents per index."""
     return documents.count_by(_docs(spark, root), ["_index"])
 
 
 def docs_per_type(spark: SparkSession, root: str) -> DataFrame:
+    """Documents per document type."""
     return documents.count_by(_docs(spark, root), ["_type"])
 
 
 def docs_per_index_and_type(spark: SparkSession, root: str) -> DataFrame:
+    """Documents per index and type, with the index total on every row."""
     return documents.count_by_index_and_type(_docs(spark, root))
 
 

@@ -86,6 +86,7 @@ def _count_rows(df: DataFrame, name: str) -> DataFrame:
 
 
 def inverter_funnel(feed: DataFrame, registry: DataFrame) -> DataFrame:
+    """Inverter rows after each cleaning step, from one full-row aggregate and one measurement aggregate."""
     reg = registry.where(F.col("Inverter_SN").isNotNull()).select(F.col("Inverter_SN").alias("_sn")).distinct()
     flagged = joins.join_small(
         feed, reg.withColumn("_registered", F.lit(1)), F.col("inverterSN") == F.col("_sn"), "left",
@@ -107,6 +108,7 @@ def inverter_funnel(feed: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def meter_funnel(feed: DataFrame, registry: DataFrame) -> DataFrame:
+    """Meter rows after each cleaning step, from one scan aggregate and one distinct-readings aggregate."""
     known = F.col("ICP").isNotNull() & ~F.col("ICP").isin(meter.PLACEHOLDERS)
     first = feed.agg(
         F.count("*").alias("s1"),
@@ -137,6 +139,7 @@ def meter_funnel(feed: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def hot_water_funnel(feed: DataFrame) -> DataFrame:
+    """Hot-water rows after each cleaning step, from one full-row aggregate and the series."""
     per_row = feed.groupBy(*_all(feed)).agg(F.count("*").alias("_n"))
     with_id = F.col("ID").isNotNull()
     dated = with_id & parse_utc("Date").isNotNull()

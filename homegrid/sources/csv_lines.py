@@ -120,6 +120,7 @@ def union_columns(headers: DataFrame, rename: Callable[[str], str]) -> list[tupl
 
 
 def dotted_to_underscore(name: str) -> str:
+    """Column name for a dotted header name: dots become underscores."""
     return name.replace(".", "_")
 
 
