@@ -93,7 +93,7 @@ def plan_mix(ledger: DataFrame, weights: DataFrame, share: float = 1.5, max_epoc
         )
         .select("source", F.coalesce("_draw", "_earlier").alias("last_draw"))
     )
-    return _join_source(targets, last, "left").drop("rest")
+    return materialize(spark, _join_source(targets, last, "left").drop("rest"), "mix-plan")
 
 
 def take(sized: DataFrame, plan: DataFrame) -> DataFrame:
