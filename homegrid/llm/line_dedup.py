@@ -53,20 +53,22 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     Adds ``n_lines``, ``n_removed`` and ``removed`` (spans of first and last line, from 0).
     Texts of fewer than three lines and windows of blank lines are left alone, and null stays
     null. Rows that repeat both doc_id and text count as one document and are treated alike.
+    Other columns stay as they are, except that added columns replace any of the same name.
     """
     covered = repeated_lines(docs)
     same = [F.col(f"_owner.{part}").eqNullSafe(_owner()[part]) for part in ("doc_id", "print")]
     joined = docs.join(covered.withColumnsRenamed({"owner": "_owner", "covered": "_covered"}), same[0] & same[1], "left")
+    joined = joined.withColumn("_lines", _lines())
     gone = F.coalesce(F.col("_covered"), F.array().cast("array<int>"))
-    numbers = F.sequence(F.lit(0), F.size(_lines()) - 1)
-    left = F.transform(F.array_except(numbers, gone), lambda i: F.get(_lines(), i))
+    numbers = F.sequence(F.lit(0), F.size("_lines") - 1)
+    left = F.transform(F.array_except(numbers, gone), lambda i: F.get("_lines", i))
     starts = F.filter(gone, lambda x, i: (i == 0) | (F.get(gone, i - 1) != x - 1))
     ends = F.filter(gone, lambda x, i: (i == F.size(gone) - 1) | (F.get(gone, i + 1) != x + 1))
     return joined.withColumns(
         {
             "text": F.when(F.col("_covered").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")),
-            "n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(_lines())),
+            "n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size("_lines")),
             "n_removed": F.size(gone),
             "removed": F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("first"), b.alias("last"))),
         }
-    ).drop("_owner", "_covered")
+    ).drop("_owner", "_covered", "_lines")
