@@ -139,9 +139,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep_text: bool = True)
         found = annotate(docs, search, FOUND, keep_text=keep_text or k + 1 < passes, size=SHARD_BYTES)
         if k:
             found = found.withColumns({"_items": F.array_union("_items", "_more"), "_spans": _merge("_spans", "_others")})
+            found = found.drop("_more", "_others")
         if k + 1 < passes:
             docs = found.withColumnsRenamed({"_items": "_more", "_spans": "_others"}).drop("_n_words")
-    return found.drop("_more", "_others")
+    return found
 
 
 def _merge(one: str, other: str) -> Column:

@@ -39,10 +39,9 @@ def fill_targets(sources: DataFrame, share: float, max_epochs: float) -> DataFra
         .withColumn("_ratio", F.when(live, cap / F.col("weight")).otherwise(F.lit(float("inf"))))
         .withColumn("_total", F.sum("source_size").over(everything) * F.lit(float(share)))
         .withColumn("_level", F.when(live, level))
-        .withColumn("_free", F.when(F.col("_ratio") >= F.col("_level"), F.struct("_ratio", "_level")))
-        .withColumn("_fill", F.min("_free").over(everything)["_level"])
+        .withColumn("_fill", F.max(F.when(F.col("_ratio") >= F.col("_level"), F.col("_level"))).over(everything))
         .withColumn("target", F.when(live, F.least("_cap", F.coalesce(F.col("_fill") * F.col("_weight"), "_cap"))).otherwise(0.0))
-        .drop("_weight", "_cap", "_ratio", "_total", "_level", "_free", "_fill")
+        .drop("_weight", "_cap", "_ratio", "_total", "_level", "_fill")
     )
 
 
@@ -123,11 +122,14 @@ def mix_report(docs: DataFrame) -> DataFrame:
 
 
 def sample_mix(docs: DataFrame) -> DataFrame:
-    """The documents that the same mix takes, with ``repeats``, the number of times it takes each."""
-    sized = with_draws(docs, word_count(F.col("text")))
+    """The documents that the same mix takes, with ``repeats``, the number of times it takes each.
+
+    ``repeats`` replaces a column of that name; all others are kept.
+    """
+    sized = with_draws(docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("doc")), word_count(F.col("text")))
     ledger = materialize(docs.sparkSession, sized.select("source", "size", "draw"), "sizes")
     mixed = take(sized, plan_mix(ledger, weigh_in_turn(ledger))).where("repeats > 0")
-    return mixed.select(*docs.columns, "repeats")
+    return mixed.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c != "repeats"], "repeats")
 
 
 def _join_source(left: DataFrame, right: DataFrame, how: str) -> DataFrame:

@@ -60,7 +60,7 @@ def shingle_sets(words: Words, length: int) -> list[np.ndarray]:
 
 def super_minhash(sets: list[np.ndarray], places: int = PLACES) -> np.ndarray:
     """One signature row per set; level j of a signature holds what elements put in their j-th place."""
-    size = np.array([len(s) for s in sets])
+    size = np.array([len(s) for s in sets], np.int64)
     signature = np.full(len(sets) * places, _EMPTY, np.uint64)
     element = np.concatenate(sets) if len(sets) else np.empty(0, np.uint64)
     owner = np.repeat(np.arange(len(sets)), size)
