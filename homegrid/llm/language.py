@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homegrid.llm.textblocks import Block, annotate, blocks
+from homegrid.session import materialize
 
 ORDER = 3
 #: About this many documents of each language are learned from.
@@ -153,11 +154,13 @@ def held_out() -> Column:
 def learn(labelled: DataFrame, sample: int = SAMPLE) -> Languages:
     """Learn the languages of ``labelled`` (doc_id, text, lang) from about ``sample`` documents of each.
 
-    Documents are chosen by a hash of their id. Grams are counted by Spark; what reaches
+    Documents are chosen by a hash of their id. The number of documents per language is written
+    first, so that the texts needn't be shuffled to join it. Grams are counted by Spark; what reaches
     the driver is bounded by the sample.
     """
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL")
     counts = labelled.groupBy("lang").count().withColumnRenamed("lang", "_lang")
+    counts = materialize(labelled.sparkSession, counts, "language-sizes")
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / F.lit(float(1 << 63))
     chosen = labelled.join(counts, F.col("lang") == F.col("_lang")).where(draw < sample / F.col("count"))
     counted = chosen.select("lang", "text").mapInArrow(_count_grams, "lang string, gram long, n long")
