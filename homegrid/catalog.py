@@ -13,6 +13,7 @@ FEED_SCHEMAS: dict[str, StructType] = {
     "inverter_readings": schemas.INVERTER,
     "meter_readings": schemas.METER,
     "hot_water_readings": schemas.HOT_WATER,
+    "energy_readings": schemas.METER,
     "search_pages": schemas.SEARCH_PAGE_TABLE,
     "export_lines": schemas.EXPORT_LINES,
 }
@@ -24,9 +25,11 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, fixed_schema: bool = True) -> DataFrame:
-    """Read table ``name`` under ``root``; feeds are bound to their fixed schema by name."""
-    reader = spark.read
-    schema = FEED_SCHEMAS.get(name) if fixed_schema else None
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    """Read table ``name`` under ``root``.
+
+    Feeds are bound to their fixed schema by name. With ``fixed_schema`` off the table has
+    every column that any of its files holds, which profiles and catalogs need.
+    """
+    if fixed_schema and name in FEED_SCHEMAS:
+        return spark.read.schema(FEED_SCHEMAS[name]).parquet(table_path(root, name))
+    return spark.read.option("mergeSchema", "true").parquet(table_path(root, name))

@@ -16,57 +16,11 @@ from pyspark.sql import functions as F
 from homegrid.functions.timestamps import DEFAULT_ZONE, localize, parse_utc
 
 
-def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keep ``cols`` in the given order; names match case-insensitively."""
-    by_lower = {c.lower(): c for c in df.columns}
-    return df.select(*[F.col(f"`{by_lower.get(c.lower(), c)}`") for c in cols])
-
-
-def derive_column(df: DataFrame, name: str, expr: Column) -> DataFrame:
-    """Append a computed column."""
-    return df.withColumn(name, expr)
-
-
-def rename_column(df: DataFrame, old: str, new: str) -> DataFrame:
-    """Rename one column (for example the registry's ``ICP`` before a join)."""
-    return df.withColumnRenamed(old, new)
-
-
-def drop_column(df: DataFrame, col: str) -> DataFrame:
-    """Remove one column."""
-    return df.drop(col)
-
-
-def filter_not_null(df: DataFrame, col: str) -> DataFrame:
-    """Keep rows that have a value in ``col``."""
-    return df.where(F.col(col).isNotNull())
-
-
-def filter_null(df: DataFrame, col: str) -> DataFrame:
-    """Keep rows that lack a value in ``col``."""
-    return df.where(F.col(col).isNull())
-
-
 def drop_empty_rows(df: DataFrame) -> DataFrame:
     """Drop rows that are null in every column."""
     return df.dropna(how="all")
 
 
-def drop_incomplete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows null in any of ``cols``."""
-    return df.dropna(how="any", subset=list(cols))
-
-
-def filter_equals(df: DataFrame, col: str, value: object) -> DataFrame:
-    """Exact, case-sensitive match."""
-    return df.where(F.col(col) == F.lit(value))
-
-
-def filter_any_of(df: DataFrame, col: str, values: Iterable[object]) -> DataFrame:
-    """Keep rows whose value is one of ``values`` (exact match)."""
-    return df.where(F.col(col).isin(list(values)))
-
-
 def exclude_values(df: DataFrame, col: str, values: Iterable[object]) -> DataFrame:
     """Remove rows whose value is listed; rows with a null value are removed too."""
     return df.where(F.col(col).isNotNull() & ~F.col(col).isin(list(values)))
@@ -92,16 +46,6 @@ def add_local_time(df: DataFrame, col: str, out: str = "DateTransformed", zone:
     return df.withColumn(out, localize(F.col(f"`{col}`"), zone))
 
 
-def localize_table(df: DataFrame, col: str, out: str = "new_date", zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Add the local time of UTC date column ``col`` to any table; invalid dates give null."""
-    return add_local_time(df, col, out=out, zone=zone)
-
-
-def dedup_rows(df: DataFrame) -> DataFrame:
-    """Remove exact repeated rows; nulls equal nulls and NaN equals NaN."""
-    return df.dropDuplicates()
-
-
 def dedup_projected(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Project to ``cols``, then drop repeats, so readings that differ only in ids collapse."""
     return df.select(*[F.col(f"`{c}`") for c in cols]).distinct()

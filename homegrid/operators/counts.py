@@ -21,7 +21,8 @@ def distinct_values(df: DataFrame, col: str) -> DataFrame:
 def distinct_count(df: DataFrame, col: str) -> DataFrame:
     """Number of distinct values of ``col``; a null counts as one value when present."""
     c = F.col(col)
-    return df.agg((F.count_distinct(c) + F.max(c.isNull().cast("int"))).cast("bigint").alias("distinct_values"))
+    has_null = F.coalesce(F.max(c.isNull().cast("int")), F.lit(0))
+    return df.agg((F.count_distinct(c) + has_null).cast("bigint").alias("distinct_values"))
 
 
 def duplicate_count(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

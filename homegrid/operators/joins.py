@@ -1,60 +1,18 @@
-"""Joins against dimension tables, with broadcast only behind a size check.
+"""Joins against dimension tables.
 
-The site registry is hand-kept and small, but nothing enforces that. Before
-broadcasting a side we count it (bounded: ``limit(max_rows + 1)``), and fall
-back to a shuffle join beyond the limit; adaptive execution can still turn
-that into a broadcast at runtime from real shuffle sizes, and splits skewed
-partitions (one site may hold a third of the rows).
+The site registry is hand-kept and small, but nothing enforces that, so no join forces a
+broadcast: the optimizer broadcasts a side whose size it knows to be small, and adaptive
+execution does so from measured shuffle sizes and splits skewed partitions (one site may
+hold a third of the rows).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homegrid.session import estimated_bytes
-
-#: Largest row count a dimension side may have to be broadcast.
-BROADCAST_MAX_ROWS = 200_000
-#: Largest optimizer size estimate accepted without counting rows.
-BROADCAST_MAX_BYTES = 32 * 1024 * 1024
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` is small enough to broadcast.
-
-    A side whose estimated size is within :data:`BROADCAST_MAX_BYTES` passes
-    without running anything; otherwise its rows are counted, reading at
-    most ``max_rows + 1``.
-    """
-    if estimated_bytes(df) <= BROADCAST_MAX_BYTES:
-        return True
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its size is within the limit, else ``df`` unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | Sequence[str] | Column,
-    how: str = "left",
-    max_rows: int | None = None,
-) -> DataFrame:
-    """Join ``big`` with a side expected to be small.
-
-    With ``max_rows`` the side is counted first and broadcast only within the
-    bound; without it, planning is left to the optimizer and adaptive
-    execution, which broadcast only from measured sizes.
-    """
-    side = checked_broadcast(small, max_rows) if max_rows is not None else small
-    return big.join(side, on, how)
-
 
 def backfill_site(df: DataFrame, registry: DataFrame, serial_col: str = "inverterSN", icp_col: str = "icp") -> DataFrame:
     """Replace the feed's site with the registry's, looked up by serial.
@@ -67,7 +25,7 @@ def backfill_site(df: DataFrame, registry: DataFrame, serial_col: str = "inverte
         F.col("ICP").alias("ICP1"), F.col("Inverter_SN")
     )
     base = df.drop(icp_col)
-    joined = join_small(base, reg, F.col(serial_col) == F.col("Inverter_SN"), "left", BROADCAST_MAX_ROWS)
+    joined = base.join(reg, F.col(serial_col) == F.col("Inverter_SN"), "left")
     return joined.select(*[F.col(f"`{c}`") for c in base.columns], "ICP1", "Inverter_SN")
 
 
@@ -76,7 +34,7 @@ def attach_location(df: DataFrame, registry: DataFrame, key: str = "ICP") -> Dat
     reg = registry.dropna(how="all").where(F.col("ICP").isNotNull()).select(
         F.col("ICP").alias("_reg_icp"), "Location"
     )
-    joined = join_small(df, reg, F.col(key) == F.col("_reg_icp"), "left", BROADCAST_MAX_ROWS)
+    joined = df.join(reg, F.col(key) == F.col("_reg_icp"), "left")
     return joined.drop("_reg_icp")
 
 
@@ -96,18 +54,10 @@ def keep_registered(df: DataFrame, registry: DataFrame, key: str = "ICP", regist
     reg = registry.where(F.col("Location").isNotNull() & F.col(registry_key).isNotNull()).select(
         F.col(registry_key).alias("_reg_key")
     )
-    return join_small(df, reg, F.col(key) == F.col("_reg_key"), "left_semi", BROADCAST_MAX_ROWS)
+    return df.join(reg, F.col(key) == F.col("_reg_key"), "left_semi")
 
 
 def keep_known_serials(df: DataFrame, registry: DataFrame, serial_col: str = "inverterSN") -> DataFrame:
     """Keep rows whose serial is listed in the registry (drops unknown and null serials)."""
     reg = registry.where(F.col("Inverter_SN").isNotNull()).select(F.col("Inverter_SN").alias("_reg_sn"))
-    return join_small(df, reg, F.col(serial_col) == F.col("_reg_sn"), "left_semi", BROADCAST_MAX_ROWS)
-
-
-def unmatched_keys(df: DataFrame, other: DataFrame, key: str, other_key: str | None = None) -> DataFrame:
-    """Distinct non-null keys of ``df`` that ``other`` lacks (exact comparison)."""
-    ok = other_key or key
-    right = other.where(F.col(ok).isNotNull()).select(F.col(ok).alias("_other_key")).distinct()
-    left = df.where(F.col(key).isNotNull()).select(key).distinct()
-    return left.join(right, F.col(key) == F.col("_other_key"), "left_anti")
+    return df.join(reg, F.col(serial_col) == F.col("_reg_sn"), "left_semi")

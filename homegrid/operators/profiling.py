@@ -1,11 +1,10 @@
-"""Column profiles computed in one pass over a table.
-
-Every statistic of every column is one expression of a single ``agg``, so a
-table is scanned once; the one-row result is turned into one row per column
-with ``inline`` (no driver loop over columns). Exact distinct counts over
-many columns make Spark expand each row once per column before the partial
-aggregation; ``approx=True`` swaps them for HyperLogLog++ sketches, which
-merge in fixed memory however large the table.
+"""Column profiles of a table.
+
+Every statistic of every column is one expression of a single ``agg``; the
+one-row result is turned into one row per column with ``inline`` (no driver
+loop over columns). Exact distinct counts take a second scan that expands each
+row once per column; ``approx=True`` swaps them for HyperLogLog++ sketches in
+the same single ``agg``, which merge in fixed memory however large the table.
 """
 
 from __future__ import annotations
@@ -48,9 +47,16 @@ def _to_rows(summary: DataFrame, structs: list[Column]) -> DataFrame:
 
 
 def column_types(df: DataFrame) -> DataFrame:
-    """``position, column_name, data_type`` for every column, from the schema."""
-    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
-    return df.sparkSession.createDataFrame(rows, "position int, column_name string, data_type string")
+    """``position, column_name, data_type`` for every column, as stored."""
+    structs = [
+        F.struct(
+            F.lit(i + 1).alias("position"),
+            F.lit(f.name).alias("column_name"),
+            F.lit(f.dataType.simpleString()).alias("data_type"),
+        )
+        for i, f in enumerate(df.schema.fields)
+    ]
+    return _to_rows(df.agg(F.count("*").alias("_rows")), structs)
 
 
 def null_counts(df: DataFrame) -> DataFrame:
@@ -79,27 +85,18 @@ def _as_key(df: DataFrame, name: str) -> Column:
     return value.cast("string")
 
 
-def distinct_counts(df: DataFrame, approx: bool = False) -> DataFrame:
+def distinct_counts(df: DataFrame) -> DataFrame:
     """``position, unique_count`` per column: distinct non-null values (NaN counts as null).
 
-    The table is unpivoted to ``(position, value)`` so each column is one
-    group: exact counts shuffle the distinct ``(position, value)`` pairs,
-    approximate ones merge one HyperLogLog++ sketch per column.
+    The table is unpivoted to ``(position, value)``, and the distinct pairs are shuffled.
     """
     pairs = df.select(
         F.explode(
             F.array(*[F.struct(F.lit(i).alias("position"), _as_key(df, n).alias("value")) for i, n in enumerate(df.columns)])
         ).alias("kv")
     ).select("kv.position", "kv.value")
-    if approx:
-        counts = pairs.groupBy("position").agg(F.approx_count_distinct("value", APPROX_RSD).alias("unique_count"))
-    else:
-        counts = (
-            pairs.where(F.col("value").isNotNull())
-            .distinct()
-            .groupBy("position")
-            .agg(F.count("*").alias("unique_count"))
-        )
+    distinct = pairs.where(F.col("value").isNotNull()).distinct()
+    counts = distinct.groupBy("position").agg(F.count("*").alias("unique_count"))
     positions = df.sparkSession.range(len(df.columns)).select(F.col("id").cast("int").alias("position"))
     return positions.join(counts, "position", "left").select(
         "position", F.coalesce(F.col("unique_count"), F.lit(0)).cast("bigint").alias("unique_count")
@@ -189,6 +186,8 @@ def profile_table(df: DataFrame, approx: bool = False, with_lengths: bool = True
     for i, name in enumerate(df.columns):
         value, data_type = _value(df, name)
         aggs.append(F.count(value).alias(f"n{i}"))
+        if approx:
+            aggs.append(F.approx_count_distinct(value, APPROX_RSD).alias(f"u{i}"))
         if is_numeric(data_type):
             aggs.extend(_numeric_aggs(value, i))
         if with_lengths and isinstance(data_type, StringType):
@@ -205,6 +204,8 @@ def profile_table(df: DataFrame, approx: bool = False, with_lengths: bool = True
             (F.col("_rows") - F.col(f"n{i}")).alias("empty"),
             *_numeric_fields(i, is_numeric(field.dataType)),
         ]
+        if approx:
+            parts.append(F.col(f"u{i}").alias("unique_count"))
         if with_lengths:
             if isinstance(field.dataType, StringType):
                 parts += [F.col(f"lmin{i}").cast("int").alias("min_length"), F.col(f"lmax{i}").cast("int").alias("max_length")]
@@ -212,8 +213,10 @@ def profile_table(df: DataFrame, approx: bool = False, with_lengths: bool = True
                 parts += [F.lit(None).cast("int").alias("min_length"), F.lit(None).cast("int").alias("max_length")]
         structs.append(F.struct(*parts))
     stats = _to_rows(summary, structs)
-    # Both sides have one row per column.
-    joined = stats.join(distinct_counts(df, approx), "position").orderBy("position")
+    if not approx:
+        # Both sides have one row per column.
+        stats = stats.join(distinct_counts(df), "position")
+    joined = stats.orderBy("position")
     ordered = ["column_name", "data_type", "row_count", "unique_count", "non_empty", "empty",
                "min_value", "max_value", "mean", "std_dev"]
     if with_lengths:

@@ -10,6 +10,7 @@ from homegrid.catalog import read_table
 from homegrid.functions.stats import nan_to_null
 from homegrid.functions.timestamps import format_millis, parse_utc, utc_to_local
 from homegrid.functions.text import is_number
+from homegrid.operators import cleaning
 from homegrid.plans import hot_water, inverter, meter, sql
 
 #: Gaps shorter than this many minutes are normal reporting.
@@ -59,6 +60,18 @@ def site_reporting_gaps(spark: SparkSession, root: str) -> DataFrame:
     return reporting_gaps(meter.valid_rows(read_table(spark, root, "meter_readings")))
 
 
+def site_measurements(feed: DataFrame, registry: DataFrame) -> DataFrame:
+    """Distinct inverter measurements with each registered site of their serial (``ICP1``).
+
+    The feed's own site id is left out before repeats are dropped, so a measurement sent under
+    two ids counts once, and so does a repeated registry row.
+    """
+    columns = [c for c in inverter.MEASUREMENT_COLUMNS if c != "icp"]
+    distinct = cleaning.dedup_projected(inverter.registered_rows(feed, registry), columns)
+    sites = registry.where("ICP IS NOT NULL").select(F.col("ICP").alias("ICP1"), "Inverter_SN").distinct()
+    return distinct.join(sites, F.col("inverterSN") == F.col("Inverter_SN"))
+
+
 def daily_summary(with_site: DataFrame) -> DataFrame:
     """Per site and local calendar day: readings and PV, battery and grid figures."""
     local_day = F.date_format(utc_to_local(parse_utc("date")), "yyyy-MM-dd")
@@ -66,8 +79,7 @@ def daily_summary(with_site: DataFrame) -> DataFrame:
     soc = nan_to_null(F.col("batterySoC"), with_site.schema["batterySoC"].dataType)
     grid = nan_to_null(F.col("gridPower"), with_site.schema["gridPower"].dataType)
     return (
-        with_site.where(F.col("ICP1").isNotNull())
-        .groupBy(F.col("ICP1").alias("ICP"), local_day.alias("local_day"))
+        with_site.groupBy(F.col("ICP1").alias("ICP"), local_day.alias("local_day"))
         .agg(
             F.count("*").alias("readings"),
             F.avg(pv).alias("mean_pv_power"),
@@ -85,7 +97,7 @@ def inverter_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     session.prepare(spark)
     feed = read_table(spark, root, "inverter_readings")
     registry = read_table(spark, root, "site_registry")
-    return daily_summary(inverter.with_site(feed, registry))
+    return daily_summary(site_measurements(feed, registry))
 
 
 def hourly_profile(clean: DataFrame) -> DataFrame:
@@ -121,14 +133,15 @@ FROM g WHERE s IS NOT NULL AND epoch_us(e) - epoch_us(s) > {GAP_MINUTES * 60_000
 
 #: DuckDB check SQL: daily inverter summary per registered site.
 INVERTER_DAILY_SUMMARY_SQL = f"""
-WITH m AS (SELECT DISTINCT {', '.join(inverter.MEASUREMENT_COLUMNS)} FROM inverter_readings
+WITH m AS (SELECT DISTINCT {', '.join(c for c in inverter.MEASUREMENT_COLUMNS if c != 'icp')} FROM inverter_readings
            WHERE id IS NOT NULL AND {sql.instant('date')} IS NOT NULL
              AND inverterSN IN (SELECT Inverter_SN FROM site_registry WHERE Inverter_SN IS NOT NULL)),
 j AS (SELECT r.ICP AS ICP, strftime(timezone('Pacific/Auckland', timezone('UTC', {sql.instant('m.date')})), '%Y-%m-%d') AS local_day,
              CASE WHEN lower(pvPower::VARCHAR) IN ('nan', '-nan') THEN NULL ELSE pvPower END AS pv,
              CASE WHEN lower(batterySoC::VARCHAR) IN ('nan', '-nan') THEN NULL ELSE batterySoC END AS soc,
              CASE WHEN lower(gridPower::VARCHAR) IN ('nan', '-nan') THEN NULL ELSE gridPower END AS grid
-      FROM m JOIN site_registry r ON m.inverterSN = r.Inverter_SN WHERE r.ICP IS NOT NULL)
+      FROM m JOIN (SELECT DISTINCT ICP, Inverter_SN FROM site_registry) r ON m.inverterSN = r.Inverter_SN
+      WHERE r.ICP IS NOT NULL)
 SELECT ICP, local_day, count(*) AS readings, avg(pv) AS mean_pv_power, max(pv) AS max_pv_power,
        avg(soc) AS mean_battery_soc, min(soc) AS min_battery_soc, max(soc) AS max_battery_soc,
        avg(grid) AS mean_grid_power

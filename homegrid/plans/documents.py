@@ -15,7 +15,7 @@ from homegrid import session
 from homegrid.catalog import read_table
 from homegrid.operators import documents
 from homegrid.plans.outputs import output_path
-from homegrid.sources import feeds, pages, schemas, sinks
+from homegrid.sources import feeds, pages, sinks
 
 #: Default number of documents per exported file.
 BATCH_SIZE = 10000
@@ -25,7 +25,7 @@ BUCKET_SIZE = 5
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
     session.prepare(spark)
-    return read_table(spark, root, "search_pages")
+    return read_table(spark, root, "search_pages", fixed_schema=False)
 
 
 def _docs(spark: SparkSession, root: str) -> DataFrame:
@@ -77,46 +77,79 @@ def index_catalog_files(spark: SparkSession, pages_root: str) -> DataFrame:
     return catalog.join(sizes, "index_name", "left").orderBy("index_name")
 
 
-def pages_to_partitions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Flatten pages into one headed CSV table per index sharing one schema, and read them back."""
-    flat = flat_documents(_pages(spark, root))
-    out = output_path(spark, out_dir, "pages_by_index")
+def pages_to_partitions_from(page_rows: DataFrame, out: str) -> DataFrame:
+    """Flatten pages into one headed CSV table per index under ``out`` and read them back."""
+    flat = flat_documents(page_rows)
     data_cols = [c for c in flat.columns if c != "_index"]
     ordered = flat.select(*data_cols, "_index")
     sinks.sink_csv_per_index(
         sinks.with_header_names(ordered, [dotted(c) for c in data_cols] + ["_index"]), out, index_col="_index"
     )
     read_schema = StructType([*[flat.schema[c] for c in data_cols], StructField("_index", StringType(), True)])
-    back = feeds.scan_csv_header(spark, out, read_schema, multi_line=True)
+    back = feeds.scan_csv_header(flat.sparkSession, out, read_schema, multi_line=True)
     return back.select(*flat.columns)
 
 
-def read_indices(spark: SparkSession, root: str, indices: list[str] | None = None) -> DataFrame:
-    """Documents of the named indices (exact names).
+def pages_to_partitions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """All documents of the landed pages as one CSV table per index, sharing one schema."""
+    return pages_to_partitions_from(_pages(spark, root), output_path(spark, out_dir, "pages_by_index"))
 
-    Without ``indices`` it samples the catalogue: every other index name
-    (1st, 3rd, ... in ascending order; the list of names is small).
-    """
-    docs = _docs(spark, root)
-    if indices is None:
-        names = sorted(r["_index"] for r in docs.select("_index").where(F.col("_index").isNotNull()).distinct().collect())
-        indices = names[::2]
-    return documents.select_indices(docs, indices)
+
+def pages_to_partitions_files(spark: SparkSession, pages_root: str, out: str) -> DataFrame:
+    """The same from page files landed under ``pages_root``."""
+    session.prepare(spark)
+    return pages_to_partitions_from(pages.scan_pages(spark, pages_root), out)
+
+
+def read_indices(spark: SparkSession, root: str, indices: list[str]) -> DataFrame:
+    """Documents of the named indices (exact names)."""
+    return documents.select_indices(_docs(spark, root), indices)
+
+
+def every_other_index(spark: SparkSession, root: str) -> DataFrame:
+    """Documents of the 1st, 3rd, ... index by name: a sample over the whole time span."""
+    return read_indices(spark, root, _index_names(_docs(spark, root))[::2])
+
+
+def _index_names(docs: DataFrame) -> list[str]:
+    """The names of all indices, a short list, in order."""
+    return sorted(r["_index"] for r in docs.select("_index").where("_index IS NOT NULL").distinct().collect())
 
 
 def export_index_batches(
-    spark: SparkSession, root: str, out_dir: str | None = None, batch_size: int = BATCH_SIZE
+    spark: SparkSession,
+    root: str,
+    out_dir: str | None = None,
+    batch_size: int = BATCH_SIZE,
+    indices: list[str] | None = None,
 ) -> DataFrame:
-    """Export all indices as JSON lines in files of at most ``batch_size`` documents; count what was written."""
+    """Export ``indices`` (by default all) as JSON lines in files of at most ``batch_size`` documents.
+
+    Returns the documents written per index. Other indices already under ``out_dir`` stay as they
+    are and are not reported.
+    """
     out = output_path(spark, out_dir, "index_exports")
-    sinks.sink_json_batches(_docs(spark, root), out, batch_size=batch_size)
-    back = spark.read.schema(StructType([*schemas.DOCUMENT.fields, StructField("index", StringType(), True)])).json(out)
-    return back.groupBy("_index").agg(F.count("*").alias("documents"))
+    docs = _docs(spark, root)
+    if indices is not None:
+        docs = documents.select_indices(docs, indices)
+    sinks.sink_json_batches(docs, out, batch_size=batch_size)
+    if docs.isEmpty():
+        return docs.groupBy("_index").agg(F.count("*").alias("documents"))
+    written = F.col("index").isin(_index_names(docs))
+    if indices is None:
+        written = written | F.col("index").isNull()
+    back = spark.read.schema("_index string, index string").json(out)
+    return back.where(written).groupBy("_index").agg(F.count("*").alias("documents"))
 
 
-def page_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Status (ok, empty, error), document count and failed shards of every landed page."""
-    return documents.page_validation(_pages(spark, root))
+def page_validation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Status (ok, empty, error), document count and failed shards of every landed page.
+
+    Error pages are also written apart, as a headed CSV table.
+    """
+    report = documents.page_validation(_pages(spark, root))
+    sinks.sink_csv(report.where("status = 'error'"), output_path(spark, out_dir, "error_pages"))
+    return report
 
 
 def page_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -219,7 +252,7 @@ PAGES_TO_PARTITIONS_SQL = PAGES_TO_TABLE_SQL
 #: DuckDB check SQL: documents written per index.
 EXPORT_INDEX_BATCHES_SQL = f"SELECT d._index AS _index, count(*) AS documents FROM {_DOCS} GROUP BY 1"
 #: DuckDB check SQL: documents of every other index name.
-READ_INDICES_SQL = f"""
+EVERY_OTHER_INDEX_SQL = f"""
 WITH names AS (SELECT idx, row_number() OVER (ORDER BY idx) AS rn
                FROM (SELECT DISTINCT d._index AS idx FROM {_DOCS} WHERE d._index IS NOT NULL))
 SELECT {_DOC_COLS} FROM {_DOCS} WHERE d._index IN (SELECT idx FROM names WHERE rn % 2 = 1)

@@ -18,8 +18,10 @@ from homegrid.functions.text import NUMBER_REGEX, dataset_name
 from homegrid.plans.outputs import output_path
 from homegrid.sources import csv_lines, schemas, sinks
 
-#: An integer as written.
-INTEGER_REGEX = r"^[+-]?[0-9]+$"
+#: A whole number that a bigint and a double both hold exactly, written without leading zeros.
+INTEGER_REGEX = r"^(0|-?[1-9][0-9]{0,14})\z"
+#: A decimal number without leading zeros.
+DECIMAL_REGEX = r"^[+-]?(0|[1-9][0-9]*)(\.[0-9]+([eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)\z"
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -130,22 +132,17 @@ def read_csv_with_header(spark: SparkSession, root: str) -> DataFrame:
 def infer_types(df: DataFrame) -> DataFrame:
     """Cast text columns to ``bigint`` or ``double`` when every non-empty value allows it.
 
-    One aggregate decides all columns; only one row of flags reaches the driver.
+    Codes stay text: a column with leading zeros or whole numbers of more than 15 digits is not
+    a number. One aggregate decides all columns; only one row of flags reaches the driver.
     """
-    flags = df.agg(
-        *[F.bool_and(F.col(f"`{c}`").isNull() | F.col(f"`{c}`").rlike(INTEGER_REGEX)).alias(f"i{i}") for i, c in enumerate(df.columns)],
-        *[F.bool_and(F.col(f"`{c}`").isNull() | F.col(f"`{c}`").rlike(NUMBER_REGEX)).alias(f"d{i}") for i, c in enumerate(df.columns)],
-    ).first()
-    cols = []
-    for i, c in enumerate(df.columns):
-        col = F.col(f"`{c}`")
-        if flags[f"i{i}"]:
-            cols.append(col.cast("bigint").alias(c))
-        elif flags[f"d{i}"]:
-            cols.append(col.cast("double").alias(c))
-        else:
-            cols.append(col)
-    return df.select(*cols)
+    flags = []
+    for i, name in enumerate(df.columns):
+        value = F.col(f"`{name}`")
+        whole = value.isNull() | value.rlike(INTEGER_REGEX)
+        flags += [F.bool_and(whole).alias(f"i{i}"), F.bool_and(whole | value.rlike(DECIMAL_REGEX)).alias(f"d{i}")]
+    found = df.agg(*flags).first()
+    kinds = ["bigint" if found[f"i{i}"] else "double" if found[f"d{i}"] else "string" for i in range(len(df.columns))]
+    return df.select(*[F.col(f"`{name}`").cast(kind).alias(name) for name, kind in zip(df.columns, kinds)])
 
 
 def read_csv_inferred(spark: SparkSession, root: str) -> DataFrame:

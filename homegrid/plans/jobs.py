@@ -3,7 +3,8 @@
 These are the batch jobs a data team schedules. Each reads the feed files
 once, materialises the cleaned rows once as Parquet in the shared folder
 (cutting lineage, so a lost executor costs a re-read rather than a re-parse
-of CSV), and derives every written file from that table. Rows dropped at
+of CSV), and derives every written file from that table. ``multi_line`` reads
+values with quoted line breaks, at the price of one task per file. Rows dropped at
 each cleaning step are counted with ``observe`` during writes that run
 anyway, so the report costs no extra pass.
 """
@@ -77,22 +78,30 @@ def read_registry_files(spark: SparkSession, paths: str | Sequence[str]) -> Data
 
 
 def hot_water_clean_job(
-    spark: SparkSession, feed_paths: str | Sequence[str], out_dir: str, single_file: bool = True
+    spark: SparkSession,
+    feed_paths: str | Sequence[str],
+    out_dir: str,
+    single_file: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read the headerless hot-water feed by position, clean it, write one headed CSV file."""
     session.prepare(spark)
-    feed = feeds.scan_csv(spark, feed_paths, schemas.HOT_WATER)
+    feed = feeds.scan_csv(spark, feed_paths, schemas.HOT_WATER, multi_line)
     clean = session.materialize(spark, hot_water.clean(feed), "hot_water_clean")
     _write(clean, _path(out_dir, "hot_water_clean"), single_file)
     return clean
 
 
 def hot_water_coverage_job(
-    spark: SparkSession, feed_paths: str | Sequence[str], out_dir: str, single_file: bool = True
+    spark: SparkSession,
+    feed_paths: str | Sequence[str],
+    out_dir: str,
+    single_file: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Clean the headerless hot-water feed, then write the cleaned rows, the generation
     series and the per-site coverage report, one headed CSV file each."""
-    clean = hot_water_clean_job(spark, feed_paths, out_dir, single_file)
+    clean = hot_water_clean_job(spark, feed_paths, out_dir, single_file, multi_line)
     series = session.materialize(spark, hot_water.series(clean), "generation_series")
     _write(series, _path(out_dir, "generation_series"), single_file)
     report = session.materialize(
@@ -122,9 +131,10 @@ def inverter_clean_job(
     registry_paths: str | Sequence[str],
     feed_paths: str | Sequence[str],
     out_dir: str,
-    single_file: bool = True,
+    single_file: bool = False,
+    multi_line: bool = False,
 ) -> tuple[DataFrame, DataFrame, dict[str, list[tuple[str, int]]]]:
-    """Read registry and headerless inverter feed; write the cleaned 24-column feed as one CSV file.
+    """Read registry and headerless inverter feed; write the cleaned 24-column feed as CSV.
 
     Returns the cleaned registry, the cleaned rows and the row counts after
     each step, per input.
@@ -132,7 +142,7 @@ def inverter_clean_job(
     session.prepare(spark)
     registry_raw = feeds.scan_csv(spark, registry_paths, schemas.REGISTRY)
     registry = registry_plan.clean(registry_raw)
-    feed = feeds.scan_csv(spark, feed_paths, schemas.INVERTER)
+    feed = feeds.scan_csv(spark, feed_paths, schemas.INVERTER, multi_line)
     clean, observed = _observed_inverter_clean(feed, registry)
     written = session.materialize(spark, clean, "inverter_clean")
     _write(written, _path(out_dir, "inverter_clean"), single_file)
@@ -149,9 +159,10 @@ def inverter_site_job(
     feed_paths: str | Sequence[str],
     out_dir: str,
     single_file: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Whole inverter run: clean the feed, attach registry sites, write both files and a step report."""
-    registry, clean, stages = inverter_clean_job(spark, registry_paths, feed_paths, out_dir, single_file)
+    registry, clean, stages = inverter_clean_job(spark, registry_paths, feed_paths, out_dir, single_file, multi_line)
     with_site = session.materialize(spark, joins.backfill_site(inverter.measurements(clean), registry), "inverter_with_site")
     _write(with_site, _path(out_dir, "inverter_with_site"), single_file)
     stages["inverter_readings"].append(("distinct_measurements", with_site.count()))
@@ -159,20 +170,27 @@ def inverter_site_job(
     return with_site
 
 
-def meter_clean_job(spark: SparkSession, feed_paths: str | Sequence[str], out_dir: str) -> DataFrame:
+def meter_clean_job(
+    spark: SparkSession, feed_paths: str | Sequence[str], out_dir: str, multi_line: bool = False
+) -> DataFrame:
     """Read the headed meter feed with its fixed schema, clean it, write a partitioned headed CSV table."""
     session.prepare(spark)
-    feed = feeds.scan_csv_header(spark, feed_paths, schemas.METER)
+    feed = feeds.scan_csv_header(spark, feed_paths, schemas.METER, multi_line)
     clean = session.materialize(spark, meter.clean(feed), "meter_clean")
     sinks.sink_csv(clean, _path(out_dir, "meter_clean"))
     return clean
 
 
 def meter_extracts_job(
-    spark: SparkSession, feed_paths: str | Sequence[str], registry_paths: str | Sequence[str], out_dir: str
+    spark: SparkSession,
+    feed_paths: str | Sequence[str],
+    registry_paths: str | Sequence[str],
+    out_dir: str,
+    locations: Sequence[str] = meter.LOCATIONS,
+    multi_line: bool = False,
 ) -> DataFrame:
-    """Whole meter run: clean, enrich, write the four signal extracts, report delta readings."""
-    clean = meter_clean_job(spark, feed_paths, out_dir)
+    """Whole meter run: clean, enrich, write an extract per signal and location, report delta readings."""
+    clean = meter_clean_job(spark, feed_paths, out_dir, multi_line)
     registry = read_registry_files(spark, registry_paths)
     enriched = session.materialize(spark, meter.enriched(clean, registry), "meter_enriched")
     signal = (
@@ -180,9 +198,9 @@ def meter_extracts_job(
         .when(F.col("Property_Name").isin(meter.DIGITAL_INPUT), "digital_input")
     )
     extracts = enriched.withColumn("signal", signal).where(
-        F.col("signal").isNotNull() & F.col("Location").isin(meter.LOCATIONS)
+        F.col("signal").isNotNull() & F.col("Location").isin(list(locations))
     )
-    sinks.sink_csv_per_group(extracts, _path(out_dir, "extracts"), ["signal", "Location"], [parse_utc("Date").desc()])
+    sinks.sink_csv_per_group(extracts, _path(out_dir, "extracts"), ["signal", "Location"], [parse_utc("Date").desc()], kept=["Location"])
     deltas = meter.delta(clean).groupBy("Property_Name").agg(F.count("*").alias("readings"))
     summary = session.materialize(spark, deltas, "delta_summary")
     sinks.sink_csv_single(summary, _path(out_dir, "delta_summary"), order_by=[F.col("Property_Name").asc_nulls_first()])

@@ -49,7 +49,7 @@ ENRICHED_COLUMNS = [
 DEMAND_RESPONSE = ["dred_output", "DRED mode"]
 #: Both names of the digital-input register signal.
 DIGITAL_INPUT = ["digital_register", "Inputs"]
-#: Locations the extracts run for.
+#: Locations the extracts run for unless others are named.
 LOCATIONS = ["North", "South"]
 
 
@@ -115,33 +115,38 @@ def meter_enriched(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _signal_extract(
-    spark: SparkSession, root: str, names: Sequence[str], name: str, out_dir: str | None
+    spark: SparkSession, root: str, names: Sequence[str], name: str, out_dir: str | None, locations: Sequence[str]
 ) -> DataFrame:
     """One signal's enriched rows for every location: one file per location, both runs returned."""
     feed, registry = _inputs(spark, root)
     rows = enriched(feed, registry).where(F.col("Property_Name").isin(list(names)) & F.col("Location").isNotNull())
     written = session.materialize(spark, rows, name)
     sinks.sink_csv_per_group(
-        written.where(F.col("Location").isin(LOCATIONS)),
+        written.where(F.col("Location").isin(list(locations))),
         output_path(spark, out_dir, name),
         ["Location"],
         [parse_utc("Date").desc()],
+        kept=["Location"],
     )
-    runs = [extract(written, location, names) for location in LOCATIONS]
+    runs = [extract(written, location, names) for location in locations]
     result = runs[0]
     for run in runs[1:]:
         result = result.union(run)
     return result
 
 
-def demand_response_extract(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def demand_response_extract(
+    spark: SparkSession, root: str, out_dir: str | None = None, locations: Sequence[str] = LOCATIONS
+) -> DataFrame:
     """Demand-response mode readings per location, newest first; one CSV file per location."""
-    return _signal_extract(spark, root, DEMAND_RESPONSE, "demand_response", out_dir)
+    return _signal_extract(spark, root, DEMAND_RESPONSE, "demand_response", out_dir, locations)
 
 
-def digital_input_extract(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def digital_input_extract(
+    spark: SparkSession, root: str, out_dir: str | None = None, locations: Sequence[str] = LOCATIONS
+) -> DataFrame:
     """Digital-input register readings per location, newest first; one CSV file per location."""
-    return _signal_extract(spark, root, DIGITAL_INPUT, "digital_input", out_dir)
+    return _signal_extract(spark, root, DIGITAL_INPUT, "digital_input", out_dir, locations)
 
 
 def delta_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -172,7 +177,7 @@ def unmatched_meter_sites(spark: SparkSession, root: str) -> DataFrame:
         F.sum("_n").alias("rows"), F.min("Date").alias("first_date"), F.max("Date").alias("last_date")
     )
     reg = registry.where(F.col("ICP").isNotNull()).select(F.col("ICP").alias("_reg_icp"))
-    return joins.join_small(per_site, reg, F.col("ICP") == F.col("_reg_icp"), "left_anti", joins.BROADCAST_MAX_ROWS)
+    return per_site.join(reg, F.col("ICP") == F.col("_reg_icp"), "left_anti")
 
 
 def meter_distinct_units(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from homegrid.operators import profiling
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     session.prepare(spark)
-    return read_table(spark, root, name)
+    return read_table(spark, root, name, fixed_schema=False)
 
 
 def column_types(spark: SparkSession, root: str) -> DataFrame:

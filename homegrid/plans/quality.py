@@ -88,15 +88,13 @@ def _count_rows(df: DataFrame, name: str) -> DataFrame:
 def inverter_funnel(feed: DataFrame, registry: DataFrame) -> DataFrame:
     """Inverter rows after each cleaning step, from one full-row aggregate and one measurement aggregate."""
     reg = registry.where(F.col("Inverter_SN").isNotNull()).select(F.col("Inverter_SN").alias("_sn")).distinct()
-    flagged = joins.join_small(
-        feed, reg.withColumn("_registered", F.lit(1)), F.col("inverterSN") == F.col("_sn"), "left",
-        joins.BROADCAST_MAX_ROWS,
-    ).drop("_sn")
+    reg = reg.withColumn("_registered", F.lit(1))
+    flagged = feed.join(reg, F.col("inverterSN") == F.col("_sn"), "left").drop("_sn")
     per_row = flagged.groupBy(*_all(flagged)).agg(F.count("*").alias("_n"))
     with_id = F.col("id").isNotNull()
     dated = with_id & parse_utc("date").isNotNull()
     first = per_row.agg(
-        F.sum("_n").alias("s1"),
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("s1"),
         F.count("*").alias("s2"),
         F.count(F.when(with_id, 1)).alias("s3"),
         F.count(F.when(dated, 1)).alias("s4"),
@@ -123,9 +121,7 @@ def meter_funnel(feed: DataFrame, registry: DataFrame) -> DataFrame:
         .groupBy(F.col("ICP").alias("_reg_icp"))
         .agg(F.count("*").alias("_matches"))
     )
-    distinct = joins.join_small(
-        meter.distinct_readings(feed), matches, F.col("ICP") == F.col("_reg_icp"), "left", joins.BROADCAST_MAX_ROWS
-    )
+    distinct = meter.distinct_readings(feed).join(matches, F.col("ICP") == F.col("_reg_icp"), "left")
     named = F.col("Property_Name").isNotNull()
     second = distinct.agg(
         F.count("*").alias("s4"),
@@ -144,7 +140,7 @@ def hot_water_funnel(feed: DataFrame) -> DataFrame:
     with_id = F.col("ID").isNotNull()
     dated = with_id & parse_utc("Date").isNotNull()
     first = per_row.agg(
-        F.sum("_n").alias("s1"),
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("s1"),
         F.count("*").alias("s2"),
         F.count(F.when(with_id, 1)).alias("s3"),
         F.count(F.when(dated, 1)).alias("s4"),

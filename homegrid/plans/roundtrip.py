@@ -44,11 +44,6 @@ def write_csv_per_index(spark: SparkSession, root: str, out_dir: str | None = No
     return feeds.scan_csv_header(spark, out, schema, multi_line=True).select(*clean.columns)
 
 
-def read_index_table(spark: SparkSession, path: str, index: str, schema) -> DataFrame:
-    """Read one index of a per-index table; partition pruning reads only its folder."""
-    return feeds.scan_csv_header(spark, path, schema, multi_line=True).where(F.col("Index") == index)
-
-
 #: DuckDB check SQL: the cleaned hot-water rows.
 WRITE_PARTITIONED_CSV_SQL = hot_water.HOT_WATER_CLEAN_SQL
 #: DuckDB check SQL: the coverage report in site order.

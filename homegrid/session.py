@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +25,9 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session.
 
-    The cluster names it in ``spark.checkpoint.dir``. Only when nothing is
-    configured (a local run or a test) does the library create its own folder.
+    The cluster names it in ``spark.checkpoint.dir``. When nothing is configured the library
+    uses a folder of its own under ``/tmp`` of the default file system. On a cluster whose default
+    file system is each machine's own disk there is no such folder, so that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -37,7 +37,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        configured = tempfile.mkdtemp(prefix="homegrid-checkpoint-")
+        configured = qualified_path(spark, f"/tmp/homegrid-{uuid.uuid4().hex}")
+        if configured.startswith("file:") and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
@@ -67,6 +69,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what lies directly under ``path``; none when it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+
+
 def qualified_path(spark: SparkSession, path: str) -> str:
     """``path`` as the fully qualified URI Spark reports in ``_metadata.file_path``."""
     jvm = spark.sparkContext._jvm
@@ -75,11 +86,6 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(hadoop_path).toString())
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df``: file sizes for scans, very large when unknown."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def is_directory(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists and is a folder."""
     jvm = spark.sparkContext._jvm

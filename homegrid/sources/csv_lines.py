@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from homegrid.operators.joins import join_small
+from homegrid.session import materialize
 
 #: CSV dialect of the exports: comma, double quote, doubled quote as escape,
 #: outer spaces kept, empty fields missing.
@@ -53,7 +53,7 @@ def read_csv_files_as_lines(spark: SparkSession, paths: str | Sequence[str]) ->
         F.min("seq").alias("_first_seq"),
         F.min(F.when(F.col("block_start") == 0, F.col("seq"))).alias("_head_seq"),
     )
-    numbered = raw.join(per_file, "file_path").select(
+    numbered = raw.join(materialize(spark, per_file, "csv_files"), "file_path").select(
         "file_path",
         F.when(F.col("seq") == F.col("_head_seq"), F.lit(1))
         .otherwise(F.col("seq") - F.col("_first_seq") + 2)
@@ -95,28 +95,32 @@ def header_width(lines: DataFrame) -> int:
 
 
 def file_headers(lines: DataFrame, width: int) -> DataFrame:
-    """One row per file: its header names as an array (positions kept, blanks null)."""
-    return lines.where(F.col("line_no") == 1).select(
-        "file_path", parse_fields(F.col("line"), width).alias("names")
-    )
+    """One row per file: its header names as an array (positions kept, blanks null).
+
+    The headers are written once, so that their size is known and a join with them
+    needs no shuffle of the lines unless there are very many files.
+    """
+    headers = lines.where(F.col("line_no") == 1).select("file_path", parse_fields(F.col("line"), width).alias("names"))
+    return materialize(lines.sparkSession, headers, "csv_headers")
 
 
-def union_columns(headers: DataFrame, rename: Callable[[str], str]) -> list[tuple[str, str]]:
-    """Output columns ``(name, header name)`` in first-seen order over files sorted by path.
+def union_columns(headers: DataFrame, rename: Callable[[str], str]) -> dict[str, list[str]]:
+    """Output columns and the header names of each, in first-seen order over files sorted by path.
 
     Collects only the distinct header layouts with their first file.
     """
     layouts = headers.groupBy("names").agg(F.min("file_path").alias("first_file")).collect()
     layouts.sort(key=lambda r: r["first_file"])
-    seen: dict[str, str] = {}
+    seen: dict[str, list[str]] = {}
     for layout in layouts:
-        for original in layout["names"]:
-            if original is None:
-                continue
-            name = rename(original)
-            if name not in seen:
-                seen[name] = original
-    return list(seen.items())
+        names = [name for name in layout["names"] if name is not None]
+        if len({rename(name) for name in names}) < len(names):
+            raise ValueError(f"{layout['first_file']}: several of the headers {names} name the same column")
+        for original in names:
+            originals = seen.setdefault(rename(original), [])
+            if original not in originals:
+                originals.append(original)
+    return seen
 
 
 def dotted_to_underscore(name: str) -> str:
@@ -129,20 +133,21 @@ def combine_csv_lines(
 ) -> tuple[DataFrame, list[tuple[str, str]]]:
     """Union all files by header name; returns the table and its ``(column, header)`` pairs.
 
-    Every value is text; a column a file lacks is null.
+    Every value is text; a column a file lacks is null. Header names that give the same column
+    name share that column, under the first of them; a file that holds two of them is an error.
     """
     width = header_width(lines)
     headers = file_headers(lines, width)
     columns = union_columns(headers, rename)
     data = lines.where(F.col("line_no") > 1).select("file_path", "line")
-    bound = join_small(data, headers, "file_path", how="inner").select(
+    bound = data.join(headers, "file_path").select(
         "names", parse_fields(F.col("line"), width).alias("fields")
     )
     out = []
-    for name, original in columns:
-        pos = F.array_position(F.col("names"), F.lit(original)).cast("int")
-        out.append(F.when(pos > 0, F.element_at(F.col("fields"), pos)).alias(name))
-    return bound.select(*out), columns
+    for name, originals in columns.items():
+        place = [F.nullif(F.array_position("names", F.lit(original)), F.lit(0)) for original in originals]
+        out.append(F.element_at("fields", F.coalesce(*place).cast("int")).alias(name))
+    return bound.select(*out), [(name, originals[0]) for name, originals in columns.items()]
 
 
 def long_fields(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -157,15 +162,10 @@ def long_fields(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("column_name").isNotNull()
     )
     data = lines.where(F.col("line_no") > 1).select("file_path", "line")
-    bound = join_small(data, headers, "file_path", how="inner").select(
-        "file_path", "names", parse_fields(F.col("line"), width).alias("fields")
+    bound = data.join(headers, "file_path").select(
+        "file_path", F.arrays_zip("names", parse_fields(F.col("line"), width).alias("fields")).alias("fields")
     )
-    long = bound.select(
-        "file_path", F.posexplode("names").alias("position", "column_name"), "fields"
-    ).select(
-        "file_path",
-        "position",
-        "column_name",
-        F.element_at(F.col("fields"), (F.col("position") + 1).cast("int")).alias("value"),
+    long = bound.select("file_path", F.posexplode("fields").alias("position", "field")).select(
+        "file_path", "position", F.col("field.names").alias("column_name"), F.col("field.fields").alias("value")
     )
     return long.where(F.col("column_name").isNotNull()), header_cols

@@ -2,21 +2,56 @@
 
 A feed is landed as one folder per index holding page files; every line of a
 page file is one search response whose ``hits.hits`` array holds documents.
-Reading is one multi-file JSON scan with a fixed schema (no inference pass),
-and a corrupt line fails the job instead of silently ending a feed.
+Feeds differ in the fields their documents hold, so unless a schema is given
+one is inferred over all pages first (a second pass over the files). A corrupt
+line fails the job instead of silently ending a feed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StructField, StructType
 
 from homegrid import session
-from homegrid.functions.text import index_folder
 from homegrid.sources import schemas
 
 
+def page_schema(found: StructType) -> StructType:
+    """An inferred page schema made complete: every part of a search response, and all document fields found.
+
+    Parts that no page fills have no inferred type and take the usual one.
+    """
+    return _completed(found, schemas.SEARCH_PAGE)
+
+
+def _completed(found: DataType, usual: DataType) -> DataType:
+    if isinstance(found, ArrayType) and isinstance(usual, ArrayType):
+        return ArrayType(_completed(found.elementType, usual.elementType))
+    if not isinstance(found, StructType) or not isinstance(usual, StructType):
+        return usual
+    types = {f.name: f.dataType for f in found.fields}
+    fields = []
+    for f in usual.fields:
+        if f.name == "_source" and isinstance(types.get(f.name), StructType):
+            fields.append(StructField(f.name, _document_fields(types[f.name])))
+        else:
+            fields.append(StructField(f.name, _completed(types[f.name], f.dataType) if f.name in types else f.dataType))
+    return StructType(fields + [f for f in found.fields if f.name not in usual.fieldNames()])
+
+
+def _document_fields(found: StructType) -> StructType:
+    """The document fields found; a measure stays a double where all pages happen to hold whole numbers."""
+    measures = {f.name for f in schemas.DOCUMENT_SOURCE.fields if isinstance(f.dataType, DoubleType)}
+    whole = lambda f: f.name in measures and isinstance(f.dataType, LongType)
+    return StructType([StructField(f.name, DoubleType()) if whole(f) else f for f in found.fields])
+
+
+def _read(spark: SparkSession, paths: list[str], schema: StructType | None) -> DataFrame:
+    reader = spark.read.option("mode", "FAILFAST").option("recursiveFileLookup", "true")
+    return reader.schema(schema or page_schema(reader.json(paths).schema)).json(paths)
+
+
 def scan_pages(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
     """Read every line of every page file under ``root`` (recursively).
 
@@ -24,12 +59,7 @@ def scan_pages(spark: SparkSession, root: str, schema: StructType | None = None)
     folder and page can be told apart. Fails on a corrupt line.
     """
     base = root.rstrip("/")
-    df = (
-        spark.read.schema(schema or schemas.SEARCH_PAGE)
-        .option("mode", "FAILFAST")
-        .option("recursiveFileLookup", "true")
-        .json(base)
-    )
+    df = _read(spark, [base], schema)
     prefix = session.qualified_path(spark, base).rstrip("/") + "/"
     path = F.col("_metadata.file_path")
     relative = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 20)).otherwise(path)
@@ -44,13 +74,7 @@ def scan_indices(spark: SparkSession, root: str, indices: list[str], schema: Str
     """
     base = root.rstrip("/")
     folders = [f"{base}/{name}" for name in indices]
-    pages = (
-        spark.read.schema(schema or schemas.SEARCH_PAGE)
-        .option("mode", "FAILFAST")
-        .option("recursiveFileLookup", "true")
-        .json(folders)
-    )
-    return explode_hits(pages).where(F.col("_index").isin(list(indices)))
+    return explode_hits(_read(spark, folders, schema)).where(F.col("_index").isin(list(indices)))
 
 
 def explode_hits(pages: DataFrame) -> DataFrame:
@@ -58,13 +82,6 @@ def explode_hits(pages: DataFrame) -> DataFrame:
     return pages.select(F.inline(F.col("hits.hits")))
 
 
-def documents_with_page(pages: DataFrame) -> DataFrame:
-    """Documents plus the page they came from and its index folder."""
-    return pages.select(
-        "page_file", index_folder("page_file").alias("index_name"), F.inline(F.col("hits.hits"))
-    )
-
-
 def leaf_fields(schema: StructType, prefix: tuple[str, ...] = ()) -> list[tuple[tuple[str, ...], object]]:
     """All leaf paths of a schema; arrays and maps count as leaves."""
     out: list[tuple[tuple[str, ...], object]] = []

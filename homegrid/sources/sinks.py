@@ -13,11 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homegrid.session import estimated_bytes
-
-#: Inputs up to this estimated size are sorted in the single writing task.
-SMALL_SORT_BYTES = 64 * 1024 * 1024
-
 #: Writer options matching the readers in :mod:`homegrid.sources.feeds`.
 CSV_WRITE_OPTIONS: dict[str, str] = {
     "header": "true",
@@ -60,19 +55,13 @@ def sink_csv_single(
 ) -> str:
     """Write exactly one headed CSV data file, rows in ``order_by`` order.
 
-    The sort runs distributed (range partitioning) and only the final write is
-    a single task, which a one-file output needs anyway. An input known to be
-    small from its files (at most :data:`SMALL_SORT_BYTES`) is sorted in that
-    one task instead, which saves the sampling pass of a range sort. Without
-    an order the rows are shuffled into one partition, so upstream stages
-    keep their parallelism.
+    One file is written by one task, which also sorts the rows and spills to
+    disk beyond its memory. The rows are shuffled to it, so upstream stages
+    keep their parallelism. Use :func:`sink_csv` for tables of any size.
     """
-    if not order_by:
-        out = df.repartition(1)
-    elif estimated_bytes(df) <= SMALL_SORT_BYTES:
-        out = df.repartition(1).sortWithinPartitions(*order_by)
-    else:
-        out = df.orderBy(*order_by).coalesce(1)
+    out = df.repartition(1)
+    if order_by:
+        out = out.sortWithinPartitions(*order_by)
     out = with_header_names(out, header_names)
     out.write.options(**CSV_WRITE_OPTIONS).mode(mode).csv(path)
     return path
@@ -84,28 +73,36 @@ def sink_csv_per_group(
     group_cols: Sequence[str],
     order_by: Sequence[Column | str] = (),
     mode: str = "errorifexists",
+    kept: Sequence[str] = (),
 ) -> str:
     """Write exactly one headed CSV file per group (folder ``<col>=<value>/...``), rows in order.
 
     One job writes every group: rows are hash-partitioned on the group
     columns, so each group is written by one task into one file, sorted
-    within the task.
+    within the task. The files hold only the group columns that are ``kept``, whose folders
+    are named ``by_<col>=<value>``.
     """
     keys = [F.col(c) for c in group_cols]
+    copies = {f"by_{c}": F.col(c) for c in kept}
     (
         df.repartition(*keys)
         .sortWithinPartitions(*keys, *order_by)
+        .withColumns(copies)
         .write.options(**CSV_WRITE_OPTIONS)
         .mode(mode)
-        .partitionBy(*group_cols)
+        .partitionBy(*[f"by_{c}" if c in kept else c for c in group_cols])
         .csv(path)
     )
     return path
 
 
 def sink_csv_per_index(df: DataFrame, path: str, index_col: str = "_index", mode: str = "errorifexists") -> str:
-    """Write one headed CSV table (folder) per index value; a null index gets its own folder."""
-    df.write.options(**CSV_WRITE_OPTIONS).mode(mode).partitionBy(index_col).csv(path)
+    """Write one headed CSV table (folder) per index value; a null index gets its own folder.
+
+    Rows are brought together by index first, so an index is written by as many tasks as its
+    size needs rather than by every task that held a few of its rows.
+    """
+    df.hint("rebalance", index_col).write.options(**CSV_WRITE_OPTIONS).mode(mode).partitionBy(index_col).csv(path)
     return path
 
 
@@ -135,8 +132,3 @@ def sink_json_batches(
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return path
-
-
-def null_safe_sort(cols: Sequence[str]) -> list[Column]:
-    """Ascending, nulls-first sort keys for ``cols``."""
-    return [F.col(c).asc_nulls_first() for c in cols]

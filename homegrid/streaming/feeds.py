@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -69,76 +71,41 @@ def new_generation_instants(stream: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["ICP", "instant"])
 
 
-#: Number of site-hash buckets (partitions) of a streaming coverage table.
-COVERAGE_BUCKETS = 64
-
+def coverage_versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    """The complete versions of a coverage table, oldest first: the batch each ends with and its folder."""
+    folders = [f"{table}/{name}" for name in session.folder_names(spark, table)]
+    complete = [folder for folder in folders if session.path_exists(spark, f"{folder}/_SUCCESS")]
+    return sorted((int(folder.rsplit("/", 1)[1].split("-")[0]), folder) for folder in complete)
 
-def _bucket(col: str = "ICP", buckets: int = COVERAGE_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
+def merge_coverage(spark: SparkSession, table: str):
+    """``foreachBatch`` function that keeps the per-site coverage table under ``table`` current.
 
-def merge_coverage(spark: SparkSession, table: str, buckets: int = COVERAGE_BUCKETS):
-    """``foreachBatch`` function updating the per-site coverage table in place.
-
-    The table is partitioned into ``buckets`` site-hash buckets. A batch
-    reads only the buckets its sites fall in, merges its instants (earlier
-    start, later end, added counts) and rewrites just those buckets with
-    dynamic partition overwrite. Every row records the last batch applied to
-    its bucket, so a batch replayed after a failure skips buckets it already
-    wrote and never counts twice.
+    Each batch writes a new version of the table (one row per site) from the newest complete one:
+    earlier start, later end, added counts. A version counts only once it is complete, so a
+    crash at any point leaves the earlier one in force, and a batch replayed after its version
+    was completed changes nothing. Versions before the newest can be deleted at any time.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        partial = (
-            batch.groupBy("ICP")
-            .agg(F.min("instant").alias("b_start"), F.max("instant").alias("b_end"), F.count("*").alias("b_count"))
-            .withColumn("bucket", _bucket("ICP", buckets))
-        )
-        # At most ``buckets`` small integers.
-        touched = [r["bucket"] for r in partial.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        if session.path_exists(spark, table):
-            current = spark.read.parquet(table).where(F.col("bucket").isin(touched))
-            done = [r["bucket"] for r in current.where(F.col("last_batch") >= batch_id).select("bucket").distinct().collect()]
-        else:
-            current = spark.createDataFrame(
-                [], "ICP string, start timestamp, end timestamp, count bigint, last_batch bigint, bucket int"
-            )
-            done = []
-        pending = [b for b in touched if b not in done]
-        if not pending:
+        versions = coverage_versions(spark, table)
+        if versions and versions[-1][0] >= batch_id:
             return
-        current = current.where(F.col("bucket").isin(pending))
-        partial = partial.where(F.col("bucket").isin(pending)).withColumnRenamed("ICP", "b_icp").withColumnRenamed(
-            "bucket", "b_bucket"
-        )
-        joined = current.join(partial, current["ICP"].eqNullSafe(partial["b_icp"]), "full")
-        merged = joined.select(
-            F.when(F.col("bucket").isNull(), F.col("b_icp")).otherwise(F.col("ICP")).alias("ICP"),
-            F.least("start", "b_start").alias("start"),
-            F.greatest("end", "b_end").alias("end"),
-            (F.coalesce(F.col("count"), F.lit(0)) + F.coalesce(F.col("b_count"), F.lit(0))).alias("count"),
-            F.lit(batch_id).cast("bigint").alias("last_batch"),
-            F.coalesce(F.col("bucket"), F.col("b_bucket")).alias("bucket"),
-        )
-        # The merge reads the table it replaces, so cut the lineage before writing.
-        staged = merged.checkpoint(eager=True)
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            staged.write.mode("overwrite").partitionBy("bucket").parquet(table)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        rows = batch.select("ICP", F.col("instant").alias("start"), F.col("instant").alias("end"), F.lit(1).cast("long").alias("count"))
+        if versions:
+            rows = rows.unionByName(batch.sparkSession.read.parquet(versions[-1][1]))
+        merged = rows.groupBy("ICP").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("count").alias("count"))
+        merged.write.parquet(f"{table}/{batch_id:012d}-{uuid.uuid4().hex}")
 
     return merge
 
 
 def coverage_table(spark: SparkSession, table: str) -> DataFrame:
     """The current per-site coverage report."""
-    if not session.path_exists(spark, table):
+    versions = coverage_versions(spark, table)
+    if not versions:
         return spark.createDataFrame([], "ICP string, Start_date string, End_date string, Count bigint")
-    return spark.read.parquet(table).select(
+    return spark.read.parquet(versions[-1][1]).select(
         "ICP",
         format_millis("start").alias("Start_date"),
         format_millis("end").alias("End_date"),
@@ -158,7 +125,7 @@ def demand_response_rows(stream: DataFrame, registry: DataFrame) -> DataFrame:
     located = registry_plan.clean(registry).where(F.col("ICP").isNotNull() & F.col("Location").isNotNull()).select(
         F.col("ICP").alias("_reg_icp"), "Location"
     )
-    joined = joins.join_small(distinct, located, F.col("ICP") == F.col("_reg_icp"), "inner", joins.BROADCAST_MAX_ROWS)
+    joined = distinct.join(located, F.col("ICP") == F.col("_reg_icp"))
     return joined.select(*meter.ENRICHED_COLUMNS)
 
 

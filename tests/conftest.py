@@ -20,6 +20,7 @@ FEED_TABLES = [
     "inverter_readings",
     "meter_readings",
     "hot_water_readings",
+    "energy_readings",
     "search_pages",
     "export_lines",
 ]

@@ -76,7 +76,8 @@ def test_meter_extracts_job(spark, odd_dir, tmp_path):
     assert as_multiset(enriched.collect()) == as_multiset(expected.collect())
     for signal in ("demand_response", "digital_input"):
         for location in meter.LOCATIONS:
-            lines = _single_csv(out / "extracts" / f"signal={signal}" / f"Location={location}").read_text().splitlines()
+            lines = _single_csv(out / "extracts" / f"signal={signal}" / f"by_Location={location}").read_text().splitlines()
+            assert lines[0].split(",") == meter.ENRICHED_COLUMNS
             dates = [line.split(",")[2] for line in lines[1:]]
             assert len(dates) > 0 and dates == sorted(dates, reverse=True)
     assert len(list((out / "meter_clean").glob("*.csv"))) >= 1
@@ -126,7 +127,8 @@ def test_command_line_file_tools(spark, tmp_path):
     (src / "a_000.csv").write_text("x,y\n1,u\n")
     (src / "b_001.csv").write_text("y,z\nv,2\n")
     assert cli.main(["combine", "--input", str(src), "--out", str(tmp_path / "c")], spark=spark) == 0
-    assert _single_csv(tmp_path / "c").read_text().splitlines() == ["x,y,z", "1,u,", ",v,2"]
+    lines = _single_csv(tmp_path / "c").read_text().splitlines()
+    assert lines[0] == "x,y,z" and sorted(lines[1:]) == [",v,2", "1,u,"]
     assert cli.main(["profile", "--input", str(src), "--out", str(tmp_path / "p")], spark=spark) == 0
     assert sum(len(f.read_text().splitlines()) - 1 for f in (tmp_path / "p").glob("*.csv")) == 4
     pages = tmp_path / "pages" / "m-2018-04"

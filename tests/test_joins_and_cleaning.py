@@ -79,12 +79,11 @@ def test_meter_enrichment_rules(spark):
     assert feed.where(F.col("ICP") == "SITE9").count() == 3
 
 
-def test_broadcast_only_within_the_size_bound(spark):
-    small = spark.createDataFrame([(i,) for i in range(10)], "k long")
-    assert joins.fits_broadcast(small, max_rows=100)
-    large = spark.range(0, 5_000_000).selectExpr("id AS k", "repeat('x', 20) AS pad").groupBy("k").count()
-    assert joins.estimated_bytes(large) > joins.BROADCAST_MAX_BYTES
-    assert not joins.fits_broadcast(large, max_rows=1000)
-    big = spark.range(0, 100).select(F.col("id").alias("k"))
-    plan = big.join(joins.checked_broadcast(large, max_rows=1000), "k")._jdf.queryExecution().optimizedPlan().toString()
-    assert "broadcast" not in plan.lower()
+def test_only_a_small_registry_is_broadcast(spark, tmp_path):
+    columns = "ICP string, Inverter_SN string, Location string, GXP string"
+    spark.createDataFrame([("S1", "N1", "North", None)], columns).write.parquet(str(tmp_path / "small"))
+    feed = spark.range(100).select(F.col("id").cast("string").alias("ICP"))
+    plan = lambda registry: joins.attach_location(feed, registry)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan(spark.read.parquet(str(tmp_path / "small")))
+    unknown = spark.range(0, 50_000_000).selectExpr("cast(id AS string) ICP", "'x' Inverter_SN", "'North' Location", "'g' GXP")
+    assert "SortMergeJoin" in plan(unknown)

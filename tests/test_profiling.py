@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from homegrid.operators import profiling
+from homegrid.plans import profiles
 from homegrid.plans import quality
 
 
@@ -42,8 +43,18 @@ def test_empty_and_single_row_tables(spark):
 
 def test_approx_distinct_within_tolerance(spark):
     df = spark.range(200_000).select((F.col("id") % 50_000).alias("a"), (F.col("id") % 7).cast("string").alias("b"))
-    exact = {r["position"]: r["unique_count"] for r in profiling.distinct_counts(df).collect()}
-    approx = {r["position"]: r["unique_count"] for r in profiling.distinct_counts(df, approx=True).collect()}
-    assert exact == {0: 50_000, 1: 7}
-    for pos, n in exact.items():
-        assert abs(approx[pos] - n) <= 0.05 * n
+    profile = profiling.profile_table(df, approx=True)
+    assert "Generate explode" not in profile._jdf.queryExecution().executedPlan().toString()
+    approx = {r["column_name"]: r["unique_count"] for r in profile.collect()}
+    assert {r["column_name"]: r["unique_count"] for r in profiling.profile_table(df).collect()} == {"a": 50_000, "b": 7}
+    assert abs(approx["a"] - 50_000) <= 2_500 and approx["b"] == 7
+
+
+def test_column_added_to_a_feed_is_profiled(spark, tmp_path):
+    table = tmp_path / "inverter_readings.parquet"
+    spark.createDataFrame([("x", 1.0)], "id string, pvPower double").write.parquet(str(table / "day=1"))
+    spark.createDataFrame([("y", 2.0, "new")], "id string, pvPower double, firmware string").write.parquet(str(table / "day=2"))
+    types = {r["column_name"]: r["data_type"] for r in profiles.column_types(spark, str(tmp_path)).collect()}
+    assert types == {"id": "string", "pvPower": "double", "firmware": "string", "day": "int"}
+    counts = {r["column_name"]: r["non_empty"] for r in profiles.null_counts(spark, str(tmp_path)).collect()}
+    assert counts["firmware"] == 1 and counts["id"] == 2

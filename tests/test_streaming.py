@@ -94,7 +94,7 @@ def test_meter_ingest_restart_neither_loses_nor_repeats(spark, sf_dir, tmp_path)
 
 def test_coverage_merge_replay_counts_once(spark, tmp_path):
     table = str(tmp_path / "coverage")
-    merge = streams.merge_coverage(spark, table, buckets=4)
+    merge = streams.merge_coverage(spark, table)
     batch = spark.createDataFrame(
         [("S1", "2018-01-01 00:00:00"), ("S1", "2018-01-01 00:05:00"), (None, "2018-01-02 00:00:00")],
         "ICP string, instant string",
@@ -111,6 +111,20 @@ def test_coverage_merge_replay_counts_once(spark, tmp_path):
     assert rows[None]["Count"] == 1
 
 
+def test_coverage_survives_a_crash_while_writing(spark, tmp_path):
+    table = tmp_path / "coverage"
+    merge = streams.merge_coverage(spark, str(table))
+    rows = lambda text: spark.createDataFrame([("S1", text)], "ICP string, instant string").select("ICP", F.to_timestamp("instant").alias("instant"))
+    merge(rows("2018-01-01 00:00:00"), 0)
+    merge(rows("2018-01-02 00:00:00"), 1)
+    newest = Path(streams.coverage_versions(spark, str(table))[-1][1])
+    (newest / "_SUCCESS").unlink()
+    assert streams.coverage_table(spark, str(table)).first()["Count"] == 1
+    merge(rows("2018-01-02 00:00:00"), 1)
+    merge(rows("2018-01-03 00:00:00"), 2)
+    assert streams.coverage_table(spark, str(table)).first()["Count"] == 3
+
+
 def test_stream_reads_a_table_folder(spark, sf_dir, tmp_path):
     root = tmp_path / "landed"
     read_table(spark, sf_dir, "hot_water_readings").repartition(3).write.parquet(str(root / "hot_water_readings.parquet"))
