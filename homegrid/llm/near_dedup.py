@@ -247,7 +247,8 @@ def group_nodes(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, D
         texts.mapInArrow(_print_batches(words), "doc_id long, print long, node binary, n_shingles long, bands array<long>"),
         "shingle-prints",
     )
-    nodes = prints.where("node IS NOT NULL").groupBy("node", "n_shingles", "bands").agg(F.min("doc_id").alias("doc_id"))
+    nodes = prints.where("node IS NOT NULL").groupBy("node", "n_shingles", "bands")
+    nodes = nodes.agg(F.min("doc_id").alias("doc_id"), F.min("print").alias("print"), F.min_by("doc_id", "print").alias("print_id"))
     keyed = nodes.select(F.explode("bands").alias("key"), "node", F.col("n_shingles").alias("n"))
     sizes = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     crowd = materialize(spark, keyed.join(sizes, "key"), "band-members")
@@ -305,8 +306,16 @@ def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
 
 
 def _sets_of(texts: DataFrame, nodes: DataFrame, members: DataFrame, words: int) -> DataFrame:
-    """The full shingle sets of the nodes that share a band, from the text of one document each."""
+    """The full shingle sets of the nodes that share a band, from the text of one document each.
+
+    The document is found by its text's fingerprint and its id, so rows without an id don't all
+    meet each other. When a row is repeated as a whole, its set is read several times and kept once.
+    """
     wanted = nodes.join(members.select("node").distinct(), "node", "left_semi")
-    wanted = wanted.select(F.col("doc_id").alias("_doc_id"), "node")
-    found = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("_doc_id"))).select("text", "node")
-    return materialize(texts.sparkSession, found.mapInArrow(_set_batches(words), "node binary, shingles binary"), "shingle-sets")
+    wanted = wanted.select(F.col("print").alias("_print"), F.col("print_id").alias("_doc_id"), "node")
+    same = (F.col("print") == F.col("_print")) & F.col("doc_id").eqNullSafe(F.col("_doc_id"))
+    found = texts.join(wanted, same).select("text", "node")
+    sets = materialize(texts.sparkSession, found.mapInArrow(_set_batches(words), "node binary, shingles binary"), "shingle-sets")
+    if not sets.groupBy("node").count().where("count > 1").isEmpty():
+        sets = materialize(texts.sparkSession, sets.dropDuplicates(["node"]), "shingle-sets")
+    return sets

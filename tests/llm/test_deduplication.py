@@ -155,6 +155,18 @@ def test_one_document_of_each_near_group_stays(spark):
     assert near_dedup.drop_near_copies(documents(spark, [])).count() == 0
 
 
+def test_near_groups_without_ids_and_with_repeated_rows(spark):
+    """Many different texts without an id, and rows repeated as a whole, are each compared once."""
+    texts = [" ".join(f"w{i}x{k}" for k in range(40)) for i in range(12)]
+    rows = [(None, t) for t in texts] + [(None, t + " end") for t in texts] + [(4, texts[0])] * 5 + [(6, texts[0] + " end")] * 5
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = near_dedup.near_groups(docs).collect()
+    assert len(out) == len(rows)
+    assert {r["component_id"] for r in out if r["doc_id"] is not None} == {4}
+    kept = near_dedup.drop_near_copies(docs).collect()
+    assert len(kept) == 12 and {r["text"].split("x")[0] for r in kept} == {t.split("x")[0] for t in texts}
+
+
 def test_signatures_agree_as_often_as_sets_overlap():
     import numpy as np
 
