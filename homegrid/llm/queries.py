@@ -22,7 +22,7 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def line_deduplication(spark: SparkSession, root: str) -> DataFrame:
-    """All documents without passages of three and more lines that an earlier document holds."""
+    """All documents without passages of three and more sentences or lines that an earlier document holds."""
     return line_dedup.remove_repeated_lines(_table(spark, root, "documents"))
 
 

@@ -54,6 +54,37 @@ def test_repeated_lines_merge_into_spans(spark):
     assert found[5]["text"] == found[6]["text"] == "\n\n\n\n"
 
 
+def test_repeated_sentences_within_lines_go(spark):
+    """A passage that starts and ends inside lines goes, and all around it stays as it was."""
+    passage = "The ferry leaves the island at noon. Its crew \"knows every rock.\" Nobody has ever missed it twice!"
+    wide = "渡し船は正午に島を出ます。船員はすべての岩を知っています。二度乗り遅れた人はいません。"
+    texts = [
+        f"An old guide begins like this. {passage} More follows in the guide.",
+        f"A letter  quotes it in one line. {passage} Then it goes on,\tas letters do.\n\nYours, J. R. R. Hill ",
+        f"A note ends its first line with it. {passage}\nThe second line is its own.",
+        f"最初の案内はこう始まります。{wide}案内はまだ続きます、長く。",
+        f"手紙はそれを引用しています。{wide}そして手紙は続いていきます。",
+    ]
+    out = line_dedup.remove_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in out] == [
+        texts[0],
+        "A letter  quotes it in one line. Then it goes on,\tas letters do.\n\nYours, J. R. R. Hill ",
+        "A note ends its first line with it.\nThe second line is its own.",
+        texts[3],
+        "手紙はそれを引用しています。そして手紙は続いていきます。",
+    ]
+    assert [r["n_removed"] for r in out] == [0, 3, 3, 0, 3]
+
+
+def test_short_phrases_that_texts_share_by_chance_stay(spark):
+    texts = [
+        "The book by J. R. R. Hill, vol. 2, no. 3, is here. Yes. No. Yes.",
+        "We met J. R. R. Hill, vol. 2, no. 3, in hand. Yes. No. Yes. That was all he said to us.",
+    ]
+    out = line_dedup.remove_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in out] == texts
+
+
 def test_line_removal_keeps_columns_and_repeated_rows(spark):
     rows = [(1, "a\nb\nc", "x", 1)] * 2 + [(2, "a\nb\nc", None, 2)]
     out = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, key string, first int"))
