@@ -31,8 +31,11 @@ LEXICON = 500
 #: Words on either side of a match that count as its context.
 CONTEXT = 10
 STEM_LENGTHS = range(4, 11)
-#: A term must occur in this share of the toxic texts, so that a few copied texts don't make one.
-LEAST_SHARE = 0.02
+#: A term must occur in this many different toxic texts, however rare its language is.
+LEAST_TEXTS = 4
+#: How many times as frequent a term must be in toxic texts; the best value is found by cross-validation.
+FACTORS = (2, 3, 5, 10)
+FOLDS = 3
 THRESHOLD = 0.7
 FEATURES = 5
 
@@ -81,26 +84,30 @@ def features(block: Block, matcher: Matcher | None) -> np.ndarray:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and other texts each word (ending in a space) and each stem occurs."""
-    counts = Counter(), Counter()
+    """In how many toxic and other texts of each fold each word (ending in a space) and each stem occurs."""
+    folds = [(Counter(), Counter()) for _ in range(FOLDS)]
     for batch in batches:
-        for toxic, text in zip(batch.column("toxic").to_pylist(), batch.column("text").to_pylist()):
+        for toxic, text, fold in zip(*(batch.column(name).to_pylist() for name in ("toxic", "text", "fold"))):
             words = text.encode().translate(PLAIN_WORDS.tobytes()).replace(b"\0", b" ").decode().split()
             own = {word + " " for word in words}
             own.update([word[:n] for word in set(words) for n in STEM_LENGTHS if len(word) >= n])
-            counts[toxic == 1].update(own)
-    terms = list(counts[0] | counts[1])
-    for i in range(0, len(terms), 50_000):
-        part = terms[i : i + 50_000]
-        columns = [pa.array(part, pa.string()), *(pa.array([c[t] for t in part], pa.int64()) for c in counts[::-1])]
-        yield pa.RecordBatch.from_arrays(columns, names=["term", "toxic", "other"])
-
-
-def choose_terms(counts: list[tuple[str, int, int]], toxic_texts: int, other_texts: int, tried: int) -> list[Term]:
+            folds[fold][toxic == 1].update(own)
+    for fold, counts in enumerate(folds):
+        terms = list(counts[0] | counts[1])
+        for i in range(0, len(terms), 50_000):
+            part = terms[i : i + 50_000]
+            columns = [pa.array(part, pa.string()), *(pa.array([c[t] for t in part], pa.int64()) for c in counts[::-1])]
+            columns.append(pa.array([fold] * len(part), pa.int32()))
+            yield pa.RecordBatch.from_arrays(columns, names=["term", "toxic", "other", "fold"])
+
+
+def choose_terms(
+    counts: list[tuple[str, int, int]], toxic_texts: int, other_texts: int, tried: int, factor: float = FACTORS[-1]
+) -> list[Term]:
     """Choose the words and stems that separate the classes beyond chance.
 
     ``counts`` has a term and the toxic and other texts that hold it; ``tried`` is how many terms
-    were counted. Of a stem and a longer form that covers nearly the same texts, the longer one
+    were counted; ``factor`` is how many times as frequent a term must be in toxic texts. Of a stem and a longer form that covers nearly the same texts, the longer one
     stays; of a stem and its other forms, the stem.
     """
     base = toxic_texts / max(toxic_texts + other_texts, 1)
@@ -108,7 +115,8 @@ def choose_terms(counts: list[tuple[str, int, int]], toxic_texts: int, other_tex
     for term, toxic, other in counts:
         share = toxic / (toxic + other)
         gain = toxic * math.log(share / base) + (other * math.log((1 - share) / (1 - base)) if other else 0)
-        if toxic >= LEAST_SHARE * toxic_texts and gain > math.log(max(tried, 2)) + 2 and toxic * other_texts > 10 * other * toxic_texts:
+        frequent = toxic >= LEAST_TEXTS and toxic * other_texts > factor * other * toxic_texts
+        if frequent and gain > math.log(max(tried, 2)) + 2:
             strong[term] = toxic, gain
     covered = set()
     for term, (toxic, _) in strong.items():
@@ -154,18 +162,39 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     quota = F.when(F.col("toxic") == 1, sample / max(sizes.get(1, 0), 1)).otherwise(sample / max(sizes.get(0, 0), 1))
     chosen = F.broadcast(labels.where(draw < quota))
     texts = docs.where("text IS NOT NULL").select("doc_id", "text").join(chosen, "doc_id").select("toxic", "text")
-    texts = texts.dropDuplicates().persist()
-    held = {row["toxic"]: row["count"] for row in texts.groupBy("toxic").count().collect()}
-    toxic_texts, other_texts = held.get(1, 0), held.get(0, 0)
-    counted = texts.mapInArrow(_count_terms, "term string, toxic long, other long")
-    counted = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).persist()
-    often = counted.where((F.col("toxic") >= 4) & (F.col("toxic") * other_texts > F.col("other") * 10 * toxic_texts))
-    terms = choose_terms([tuple(row) for row in often.collect()], toxic_texts, other_texts, counted.count())
-    matcher = Matcher(terms) if terms else None
-    shared = spark.sparkContext.broadcast(matcher)
-    seen = annotate(texts, _feature_column(shared), "x array<double>", keep_text=False).toArrow()
-    x = np.array(seen.column("x").to_pylist()).reshape(-1, FEATURES)
-    weights = fit_weights(x, seen.column("toxic").to_numpy().astype(float))
+    texts = texts.dropDuplicates().withColumn("fold", (F.crc32(F.col("text").cast("binary")) % FOLDS).cast("int")).persist()
+    held = {(row["fold"], row["toxic"]): row["count"] for row in texts.groupBy("fold", "toxic").count().collect()}
+    counted = texts.mapInArrow(_count_terms, "term string, toxic long, other long, fold int")
+    counted = counted.groupBy("term", "fold").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).persist()
+    tried = counted.select("term").distinct().count()
+
+    def matchers(factors: tuple[float, ...], left_out: int | None = None) -> list[Matcher | None]:
+        """One matcher per factor, from the texts of all folds but one."""
+        toxic_texts, other_texts = (sum(n for (k, t), n in held.items() if t == kind and k != left_out) for kind in (1, 0))
+        own = counted if left_out is None else counted.where(F.col("fold") != left_out)
+        own = own.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+        often = (F.col("toxic") >= LEAST_TEXTS) & (F.col("toxic") * other_texts > F.col("other") * min(factors) * toxic_texts)
+        counts = [tuple(row) for row in own.where(often).collect()]
+        chosen = [choose_terms(counts, toxic_texts, other_texts, tried, factor) for factor in factors]
+        return [Matcher(terms) if terms else None for terms in chosen]
+
+    def seen(matcher: Matcher | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Features, labels and folds of all texts."""
+        shared = spark.sparkContext.broadcast(matcher)
+        table = annotate(texts, _feature_column(shared), "x array<double>", keep_text=False).toArrow()
+        x = np.array(table.column("x").to_pylist()).reshape(-1, FEATURES)
+        return x, table.column("toxic").to_numpy().astype(float), table.column("fold").to_numpy()
+
+    loss = dict.fromkeys(FACTORS, 0.0)
+    for fold in range(FOLDS):
+        for factor, matcher in zip(FACTORS, matchers(FACTORS, fold)):
+            x, y, folds = seen(matcher)
+            weights = fit_weights(x[folds != fold], y[folds != fold])
+            z = weights[0] + x[folds == fold] @ weights[1:]
+            loss[factor] += np.logaddexp(0, np.where(y[folds == fold] == 1, -z, z)).sum()
+    (matcher,) = matchers((min(FACTORS, key=lambda factor: (loss[factor], -factor)),))
+    x, y, _ = seen(matcher)
+    weights = fit_weights(x, y)
     counted.unpersist()
     texts.unpersist()
     return Model(matcher, weights)

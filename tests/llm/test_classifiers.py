@@ -74,6 +74,12 @@ def test_toxicity_of_odd_rows(spark):
     assert toxicity.toxicity_report(docs, labels.limit(0)).count() == docs.count()
 
 
+def test_a_rare_language_gets_terms_of_its_own():
+    """Both insults are made up for the test; one belongs to a language with 10 of 600 toxic texts."""
+    terms = toxicity.choose_terms([("grobblewit ", 590, 0), ("zunkelo ", 10, 0), ("chance ", 3, 0)], 600, 3000, 1000)
+    assert {term[0] for term in terms} == {"grobblewit", "zunkelo"}
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
