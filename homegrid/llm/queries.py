@@ -8,10 +8,13 @@ from homegrid.llm import (
     chat,
     decontamination,
     exact_dedup,
+    fill_in_middle,
+    hard_negatives,
     language,
     line_dedup,
     mixing,
     near_dedup,
+    packing,
     tokens,
     toxicity,
 )
@@ -64,3 +67,18 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
 def participant_views(spark: SparkSession, root: str) -> DataFrame:
     """Every conversation rendered for training from the view of each participant."""
     return chat.rotate_perspectives(_table(spark, root, "conversations"))
+
+
+def mined_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """For sampled vectors and their nearest ones of the same label, the hardest vectors of other labels."""
+    return hard_negatives.mining_report(_table(spark, root, "embeddings"))
+
+
+def infilling_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training."""
+    return fill_in_middle.infilling_report(_table(spark, root, "documents"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2048 tokens."""
+    return packing.packing_report(_table(spark, root, "documents"))
