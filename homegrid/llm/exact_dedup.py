@@ -1,9 +1,13 @@
 """Exact deduplication against a persistent index of text digests.
 
 The index is a Parquet table bucketed and sorted by digest. A new batch is reduced to one
-row per digest, anti-joined with the index by sort-merge (the index side needs neither a
-shuffle nor a sort), and what is new is appended. Texts are equal when they are identical
-after lower-casing A-Z; null counts as the empty text.
+row per digest, anti-joined with the index by sort-merge (the index side needs no shuffle), and
+what is new is appended. Texts are equal when they are identical after lower-casing A-Z; null
+counts as the empty text.
+
+To load batches, write the result of :func:`new_texts`, then :func:`remember` what was written.
+After a run that was interrupted in between, the next one finds the same texts new again, so
+write a batch to a place that a repeated run overwrites.
 """
 
 from __future__ import annotations
@@ -14,30 +18,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homegrid.llm.text import ascii_lower, keep_documents, text_print
-from homegrid.session import materialize, scratch_path
+from homegrid.session import folder_names, make_folder, materialize, scratch_path
 
+#: A hidden folder of the index whose name ends in its number of buckets.
+BUCKETS = "_buckets-"
 INDEX_SCHEMA = "digest binary, keep_id bigint, keep_row bigint, group_size bigint"
 
 
 class DigestIndex:
     """A bucketed table of known digests at ``path``; opening the same path again continues it.
 
-    ``buckets`` is fixed when the index is first made. Size it so that one bucket of the
-    finished index fits a task (a digest takes about 60 bytes).
+    The number of buckets is stored with the index when it is first made, 64 unless ``buckets``
+    says otherwise. Size it so that one bucket of the finished index fits a task (a digest takes
+    about 60 bytes). In a ``with`` block the catalog entry goes at the end; the files stay.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64) -> None:
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
         self.spark, self.path = spark, path
         self.table = "digest_index_" + hashlib.md5(path.encode()).hexdigest()
+        stored = [int(name.removeprefix(BUCKETS)) for name in folder_names(spark, path) if name.startswith(BUCKETS)]
+        if stored and buckets not in (None, stored[0]):
+            raise ValueError(f"the index at {path} has {stored[0]} buckets, not {buckets}")
+        self.buckets = stored[0] if stored else buckets or 64
+        make_folder(spark, f"{path}/{BUCKETS}{self.buckets}")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table} ({INDEX_SCHEMA}) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {int(buckets)} BUCKETS LOCATION '{path}'"
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{path}'"
         )
 
+    def __enter__(self) -> DigestIndex:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+
+    def known(self) -> DataFrame:
+        """The digests of all texts the index holds."""
+        return self.spark.table(self.table).select("digest")
+
     def add(self, groups: DataFrame) -> None:
         """Append the digests of ``groups`` (one row each) that the index does not hold yet."""
-        known = self.spark.table(self.table).select("digest")
-        fresh = groups.join(known.hint("merge"), "digest", "left_anti")
+        fresh = groups.join(self.known().hint("merge"), "digest", "left_anti")
         fresh.select("digest", "keep_id", "keep_row", "group_size").write.insertInto(self.table)
 
     def entries(self) -> DataFrame:
@@ -81,8 +102,8 @@ def label_copies(docs: DataFrame, index_path: str | None = None) -> DataFrame:
     """
     spark = docs.sparkSession
     prints = digests(docs)
-    index = DigestIndex(spark, index_path or scratch_path(spark, "digest-index"))
-    index.add(group_copies(prints))
+    with DigestIndex(spark, index_path or scratch_path(spark, "digest-index")) as index:
+        index.add(group_copies(prints))
     return prints.join(index.entries(), "digest").select(
         "doc_id",
         "keep_id",
@@ -93,16 +114,19 @@ def label_copies(docs: DataFrame, index_path: str | None = None) -> DataFrame:
 
 
 def new_texts(docs: DataFrame, index_path: str | None = None) -> DataFrame:
-    """The documents whose text the index does not hold, one row per text; the index then holds them.
+    """The documents whose text the index does not hold, one row per text; the index stays as it is.
 
-    All columns are kept. Of equal texts the largest doc_id stays.
+    All columns are kept. Of equal texts the largest doc_id stays. ``index_path`` names an index,
+    by default an empty one.
     """
     spark = docs.sparkSession
-    index = DigestIndex(spark, index_path or scratch_path(spark, "digest-index"))
-    groups = materialize(
-        spark,
-        group_copies(digests(docs)).join(spark.table(index.table).select("digest").hint("merge"), "digest", "left_anti"),
-        "new-digests",
-    )
-    index.add(groups)
+    groups = group_copies(digests(docs))
+    with DigestIndex(spark, index_path or scratch_path(spark, "digest-index")) as index:
+        groups = materialize(spark, groups.join(index.known().hint("merge"), "digest", "left_anti"), "new-digests")
     return keep_documents(docs, groups.select(F.col("keep_id").alias("doc_id"), "print", "rows"))
+
+
+def remember(written: DataFrame, index_path: str) -> None:
+    """Add the texts of documents that are safely stored to the index; doing it again changes nothing."""
+    with DigestIndex(written.sparkSession, index_path) as index:
+        index.add(group_copies(digests(written)))

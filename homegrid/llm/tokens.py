@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,9 @@ from homegrid.llm.textblocks import Block, annotate
 #: How the vocabulary's texts were split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space this long is encoded apart, as the pattern's engine gives up on much longer runs.
+LONG_SPACE = 100_000
+
 #: The byte of a token that decides which section it belongs to.
 RULES: dict[str, Callable[[np.ndarray, np.ndarray], np.ndarray]] = {
     "first": lambda start, end: start,
@@ -48,6 +52,22 @@ def _encoder(ranks: Broadcast) -> tuple[tiktoken.Encoding, np.ndarray]:
     return _encoders[key]
 
 
+def encode(encoding: tiktoken.Encoding, text: str, long_space: int = LONG_SPACE) -> list[int]:
+    """The tokens of ``text``, also where white space goes on for millions of characters.
+
+    ``SPLIT`` takes a run of white space as one piece, but leaves its last character to a word
+    that follows. Cutting there changes no token.
+    """
+    tokens, done = [], 0
+    if len(text) > long_space:
+        for run in regex.finditer(rf"\p{{White_Space}}{{{long_space},}}+", text):
+            end = run.end() - (run.end() < len(text))
+            tokens += encoding.encode_ordinary(text[done : run.start()])
+            tokens += encoding._encode_single_piece(text[run.start() : end])
+            done = end
+    return tokens + encoding.encode_ordinary(text[done:])
+
+
 def line_bounds(text: np.ndarray) -> np.ndarray:
     """Cut a text (UTF-8 bytes) into lines, each with its line break: first bytes and the end."""
     starts = np.flatnonzero(text == 0x0A) + 1
@@ -60,7 +80,7 @@ def _count(ranks: Broadcast, sections: Callable[[np.ndarray], np.ndarray], rule:
         totals, parts = [], []
         for first, last in zip(block.bounds[:-1].tolist(), block.bounds[1:].tolist()):
             text = block.data[first:last]
-            tokens = encoding.encode_ordinary(text.tobytes().decode("utf-8", "replace"))
+            tokens = encode(encoding, text.tobytes().decode("utf-8", "replace"))
             end = np.cumsum(lengths[tokens])
             place = RULES[rule](end - lengths[tokens], end)
             totals.append(len(tokens))

@@ -26,8 +26,6 @@ from homegrid.llm.textblocks import PLAIN_WORDS, Block, annotate, split_words
 
 #: About this many labelled documents of each class are learned from.
 SAMPLE = 4000
-#: The lexicon keeps at most this many terms, the strongest ones.
-LEXICON = 500
 #: Words on either side of a match that count as its context.
 CONTEXT = 10
 STEM_LENGTHS = range(4, 11)
@@ -107,8 +105,10 @@ def choose_terms(
     """Choose the words and stems that separate the classes beyond chance.
 
     ``counts`` has a term and the toxic and other texts that hold it; ``tried`` is how many terms
-    were counted; ``factor`` is how many times as frequent a term must be in toxic texts. Of a stem and a longer form that covers nearly the same texts, the longer one
-    stays; of a stem and its other forms, the stem.
+    were counted; ``factor`` is how many times as frequent a term must be in toxic texts. Of a stem
+    and a longer form that covers nearly the same texts, the longer one stays; of a stem and its
+    other forms, the stem. All terms found are kept, so a rare language has its own however many
+    others there are; the sample of labelled texts bounds their number.
     """
     base = toxic_texts / max(toxic_texts + other_texts, 1)
     strong = {}
@@ -125,7 +125,7 @@ def choose_terms(
                 covered.add(term[:n])
     left = {term: gain for term, (_, gain) in strong.items() if term not in covered}
     left = {t: gain for t, gain in left.items() if not any(t[:n] in left for n in range(1, len(t)))}
-    chosen = sorted(left, key=lambda t: (-left[t], t))[:LEXICON]
+    chosen = sorted(left, key=lambda t: (-left[t], t))
     return [
         Term(t.strip(), stem=not t.endswith(" "), edits=int(len(t.strip()) >= (5 if t.endswith(" ") else 7))) for t in chosen
     ]

@@ -6,6 +6,7 @@ import gzip
 import hashlib
 import os
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -94,11 +95,32 @@ def test_sections_share_the_tokens_of_the_whole_text(spark):
 
 
 def test_boundary_tokens_follow_the_rule(spark):
-    """A token of two spaces and more that crosses a cut goes to the side the rule names."""
-    docs = spark.createDataFrame([(1, "a" + "\n" * 2 + "b")], "doc_id long, text string")
-    per_rule = {rule: tokens.count_tokens(docs, rule=rule).first()["section_tokens"] for rule in tokens.RULES}
-    assert all(sum(counts) == sum(per_rule["first"]) for counts in per_rule.values())
-    assert per_rule["first"][0] >= per_rule["last"][0]
+    """Sections of three bytes cut many tokens; each rule against a count token by token."""
+    texts = ["several longer words", "abc", "Grüße", "x" * 20]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    encoding = tokens._encoder(_ranks())[0]
+    threes = lambda text: np.append(np.arange(0, len(text), 3), len(text))
+    chosen = {"first": lambda a, b: a, "last": lambda a, b: b - 1, "middle": lambda a, b: (a + b - 1) // 2}
+    found = {}
+    for rule, place in chosen.items():
+        counted = tokens.count_tokens(docs, sections=threes, rule=rule).orderBy("doc_id")
+        found[rule] = [r["section_tokens"] for r in counted.collect()]
+        for text, counts in zip(texts, found[rule]):
+            at, expected = 0, [0] * -(-len(text.encode()) // 3)
+            for token in encoding.encode_ordinary(text):
+                size = len(encoding.decode_single_token_bytes(token))
+                expected[place(at, at + size) // 3] += 1
+                at += size
+            assert counts == expected
+    assert found["first"] != found["last"] != found["middle"]
+
+
+def test_long_white_space_is_encoded_like_short(spark):
+    encoding = tokens._encoder(_ranks())[0]
+    for text in ["a" + " \n\t" * 9 + "b  c", " " * 30, "x\u3000\u3000\u3000\u3000\u3000y" + "\n" * 12 + "\tz", "no space"]:
+        assert tokens.encode(encoding, text, long_space=5) == encoding.encode_ordinary(text)
+    docs = spark.createDataFrame([(1, "a" + " " * 3_000_000 + "b")], "doc_id long, text string")
+    assert tokens.count_tokens(docs).first()["n_tokens"] > 10_000
 
 
 class _ranks:

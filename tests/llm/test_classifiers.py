@@ -74,6 +74,13 @@ def test_toxicity_of_odd_rows(spark):
     assert toxicity.toxicity_report(docs, labels.limit(0)).count() == docs.count()
 
 
+def test_every_separating_term_is_kept():
+    """However many terms common languages have, a rare one keeps its own."""
+    common = [(f"{chr(97 + i // 26 % 26)}{chr(97 + i % 26)}{i:04d}x ", 500, 0) for i in range(900)]
+    terms = toxicity.choose_terms([*common, ("raretermo ", 20, 0)], 4000, 4000, 5000)
+    assert len(terms) == 901 and "raretermo" in {term.text for term in terms}
+
+
 def test_a_rare_language_gets_terms_of_its_own():
     """Both insults are made up for the test; one belongs to a language with 10 of 600 toxic texts."""
     terms = toxicity.choose_terms([("grobblewit ", 590, 0), ("zunkelo ", 10, 0), ("chance ", 3, 0)], 600, 3000, 1000)

@@ -121,12 +121,33 @@ def test_index_remembers_earlier_batches(spark):
     index = scratch_path(spark, "test-index")
     first = exact_dedup.new_texts(documents(spark, ["a", "B", "b"]), index)
     assert sorted(r["doc_id"] for r in first.collect()) == [0, 2]
+    exact_dedup.remember(first, index)
+    exact_dedup.remember(first, index)
+    assert spark.read.parquet(index).count() == 2
     second = exact_dedup.new_texts(documents(spark, ["b", "c", "A", "c"], first=10), index)
     assert [r["doc_id"] for r in second.collect()] == [13]
     assert second.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert exact_dedup.new_texts(documents(spark, []), index).count() == 0
 
 
+def test_texts_stay_new_until_they_are_stored(spark):
+    """A run that stops before its documents are written loses none of them."""
+    index = scratch_path(spark, "test-index")
+    batch = documents(spark, ["a", "b", "b"])
+    assert exact_dedup.new_texts(batch, index).count() == exact_dedup.new_texts(batch, index).count() == 2
+
+
+def test_index_keeps_its_number_of_buckets(spark):
+    path = scratch_path(spark, "test-index")
+    batch = documents(spark, [str(i) for i in range(50)])
+    with exact_dedup.DigestIndex(spark, path, buckets=4) as index:
+        index.add(exact_dedup.group_copies(exact_dedup.digests(batch)))
+    assert not spark.catalog.tableExists(index.table)
+    assert exact_dedup.new_texts(batch, path).count() == 0
+    with pytest.raises(ValueError, match="4 buckets"):
+        exact_dedup.DigestIndex(spark, path, buckets=8)
+
+
 def test_index_side_of_the_anti_join_is_not_shuffled(spark):
     index = exact_dedup.DigestIndex(spark, scratch_path(spark, "test-index"))
     docs = documents(spark, ["a", "b"]).select(F.unhex(F.sha2("text", 256)).alias("digest"))
