@@ -17,8 +17,8 @@ from homegrid.plans import hot_water, inverter, meter, sql
 GAP_MINUTES = 60
 
 
-def reporting_gaps(rows: DataFrame, key: str = "ICP", date_col: str = "Date", min_minutes: int = GAP_MINUTES) -> DataFrame:
-    """Gaps longer than ``min_minutes`` between consecutive distinct instants of each site.
+def silences(rows: DataFrame, key: str = "ICP", date_col: str = "Date", min_minutes: int = GAP_MINUTES) -> DataFrame:
+    """``key``, start and end of each stretch longer than ``min_minutes`` between a site's consecutive distinct instants.
 
     Windows never span a whole site: gaps inside a UTC day come from a window
     per (site, day), gaps across days from a window over the per-day first
@@ -41,16 +41,17 @@ def reporting_gaps(rows: DataFrame, key: str = "ICP", date_col: str = "Date", mi
         .where(F.col("_prev_last").isNotNull())
         .select("_key", F.col("_prev_last").alias("_start"), F.col("_first").alias("_end"))
     )
-    micros = F.unix_micros("_end") - F.unix_micros("_start")
-    return (
-        in_day.unionByName(across)
-        .where(micros > F.lit(min_minutes * 60_000_000))
-        .select(
-            F.col("_key").alias(key),
-            format_millis("_start").alias("gap_start"),
-            format_millis("_end").alias("gap_end"),
-            (micros / F.lit(60_000_000.0)).alias("gap_minutes"),
-        )
+    gaps = in_day.unionByName(across).select(F.col("_key").alias(key), F.col("_start").alias("start"), F.col("_end").alias("end"))
+    return gaps.where(F.unix_micros("end") - F.unix_micros("start") > F.lit(min_minutes * 60_000_000))
+
+
+def reporting_gaps(rows: DataFrame, key: str = "ICP", date_col: str = "Date", min_minutes: int = GAP_MINUTES) -> DataFrame:
+    """The :func:`silences` of each site as text, with their length."""
+    return silences(rows, key, date_col, min_minutes).select(
+        key,
+        format_millis("start").alias("gap_start"),
+        format_millis("end").alias("gap_end"),
+        ((F.unix_micros("end") - F.unix_micros("start")) / F.lit(60_000_000.0)).alias("gap_minutes"),
     )
 
 

@@ -15,6 +15,7 @@ from homegrid.operators import cleaning, joins
 from homegrid.plans import hot_water, inverter, meter
 from homegrid.plans import registry as registry_plan
 from homegrid.plans.outputs import output_path
+from homegrid.versioned import complete_versions
 
 #: State store that keeps deduplication keys off the JVM heap.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -71,13 +72,6 @@ def new_generation_instants(stream: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["ICP", "instant"])
 
 
-def coverage_versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
-    """The complete versions of a coverage table, oldest first: the batch each ends with and its folder."""
-    folders = [f"{table}/{name}" for name in session.folder_names(spark, table)]
-    complete = [folder for folder in folders if session.path_exists(spark, f"{folder}/_SUCCESS")]
-    return sorted((int(folder.rsplit("/", 1)[1].split("-")[0]), folder) for folder in complete)
-
-
 def merge_coverage(spark: SparkSession, table: str):
     """``foreachBatch`` function that keeps the per-site coverage table under ``table`` current.
 
@@ -88,7 +82,7 @@ def merge_coverage(spark: SparkSession, table: str):
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        versions = coverage_versions(spark, table)
+        versions = complete_versions(spark, table)
         if versions and versions[-1][0] >= batch_id:
             return
         rows = batch.select("ICP", F.col("instant").alias("start"), F.col("instant").alias("end"), F.lit(1).cast("long").alias("count"))
@@ -102,7 +96,7 @@ def merge_coverage(spark: SparkSession, table: str):
 
 def coverage_table(spark: SparkSession, table: str) -> DataFrame:
     """The current per-site coverage report."""
-    versions = coverage_versions(spark, table)
+    versions = complete_versions(spark, table)
     if not versions:
         return spark.createDataFrame([], "ICP string, Start_date string, End_date string, Count bigint")
     return spark.read.parquet(versions[-1][1]).select(

@@ -11,9 +11,9 @@ from pathlib import Path
 import pytest
 from conftest import as_multiset, duck_for
 
-from homegrid.plans import activity, documents, energy, hot_water, inverter, meter, profiles, quality, registry, roundtrip
+from homegrid.plans import activity, archive, documents, energy, hot_water, inverter, meter, outages, profiles, quality, registry, roundtrip
 
-MODULES = [activity, documents, energy, hot_water, inverter, meter, profiles, quality, registry, roundtrip]
+MODULES = [activity, archive, documents, energy, hot_water, inverter, meter, outages, profiles, quality, registry, roundtrip]
 ORDERED = {"newest_readings_preview", "index_catalog", "write_single_csv"}
 
 

@@ -12,6 +12,7 @@ from homegrid.catalog import read_table
 from homegrid.functions.timestamps import parse_utc
 from homegrid.plans import hot_water, inverter, meter
 from homegrid.streaming import feeds as streams
+from homegrid.versioned import complete_versions
 
 
 def _land_in_parts(spark, source: str, table: str, folder: Path, parts: int) -> list[Path]:
@@ -117,7 +118,7 @@ def test_coverage_survives_a_crash_while_writing(spark, tmp_path):
     rows = lambda text: spark.createDataFrame([("S1", text)], "ICP string, instant string").select("ICP", F.to_timestamp("instant").alias("instant"))
     merge(rows("2018-01-01 00:00:00"), 0)
     merge(rows("2018-01-02 00:00:00"), 1)
-    newest = Path(streams.coverage_versions(spark, str(table))[-1][1])
+    newest = Path(complete_versions(spark, str(table))[-1][1])
     (newest / "_SUCCESS").unlink()
     assert streams.coverage_table(spark, str(table)).first()["Count"] == 1
     merge(rows("2018-01-02 00:00:00"), 1)
