@@ -37,18 +37,18 @@ def flat_documents(page_rows: DataFrame) -> DataFrame:
     return pages.flatten_structs(pages.explode_hits(page_rows), sep="_", sort_columns=True)
 
 
-def dotted(name: str) -> str:
-    """Header name of a flattened column: its first part joined to the rest by dots."""
-    if name.startswith("_source_"):
-        return "_source." + name[len("_source_") :]
-    return name
+def header_names(page_rows: DataFrame) -> dict[str, str]:
+    """For each column of :func:`flat_documents`, the dotted path of its field."""
+    leaves = pages.leaf_fields(pages.explode_hits(page_rows).schema)
+    return {"_".join(path): ".".join(path) for path, _ in leaves}
 
 
 def pages_to_table_from(spark: SparkSession, page_rows: DataFrame, out: str) -> DataFrame:
     """Flatten pages and write one headed CSV file with dotted header names."""
     flat = flat_documents(page_rows)
     written = session.materialize(spark, flat, "pages_to_table")
-    sinks.sink_csv_single(pages.arrays_to_json(written), out, header_names=[dotted(c) for c in written.columns])
+    headers = header_names(page_rows)
+    sinks.sink_csv_single(pages.arrays_to_json(written), out, header_names=[headers[c] for c in written.columns])
     return written
 
 
@@ -82,8 +82,9 @@ def pages_to_partitions_from(page_rows: DataFrame, out: str) -> DataFrame:
     flat = flat_documents(page_rows)
     data_cols = [c for c in flat.columns if c != "_index"]
     ordered = flat.select(*data_cols, "_index")
+    headers = header_names(page_rows)
     sinks.sink_csv_per_index(
-        sinks.with_header_names(ordered, [dotted(c) for c in data_cols] + ["_index"]), out, index_col="_index"
+        sinks.with_header_names(ordered, [headers[c] for c in data_cols] + ["_index"]), out, index_col="_index"
     )
     read_schema = StructType([*[flat.schema[c] for c in data_cols], StructField("_index", StringType(), True)])
     back = feeds.scan_csv_header(flat.sparkSession, out, read_schema, multi_line=True)

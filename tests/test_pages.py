@@ -9,6 +9,7 @@ from pyspark.sql.utils import AnalysisException
 
 from homegrid.operators import documents
 from homegrid.plans import documents as document_plans
+from homegrid.plans import page_archive
 from homegrid.sources import pages
 
 
@@ -86,3 +87,37 @@ def test_index_catalog_of_files_counts_stored_bytes(spark, landed):
     sizes = sum(p.stat().st_size for p in (landed / "m-2018-04").glob("*.json"))
     assert monthly["stored_bytes"] == sizes
     assert rows["m-2018-04-01"]["error_pages"] == 1
+
+
+def test_whole_run_finds_fields_of_any_depth(spark, tmp_path):
+    """Two made-up feeds with different fields, one nested three deep beside a name that looks like its path."""
+    root = tmp_path / "feeds"
+    (root / "meter-2018").mkdir(parents=True)
+    (root / "weather-2018").mkdir()
+    deep = _doc("weather-2018", 1, place={"at": {"lat": 1.5}}, place_at="x", tags=["a", "b"], note='say "hi", all')
+    (root / "meter-2018" / "a.json").write_text(json.dumps(_page([_doc("meter-2018", 1, icp="S1"), _doc("meter-2018", 1, icp=None)])))
+    (root / "weather-2018" / "a.json").write_text("\n".join(map(json.dumps, [_page([deep]), _page([]), {"error": {"status": 404}}])))
+    out = tmp_path / "out"
+    found = {r["index_name"]: tuple(r)[1:] for r in page_archive.archive_pages(spark, str(root), str(out)).collect()}
+    outer = ["_id", "_index", "_score"]
+    assert found == {
+        "meter-2018": (2, 0, 0, [*outer, "_source.icp", "_type"]),
+        "weather-2018": (1, 1, 1, [*outer, "_source.note", "_source.place.at.lat", "_source.place_at", "_source.tags", "_type"]),
+    }
+    headers = {f.read_text().splitlines()[0] for f in (out / "tables").glob("index_name=*/*.csv")}
+    assert len(headers) == 1 and "_source.place.at.lat" in headers.pop().split(",")
+    profile = spark.read.option("header", True).csv(str(out / "profile"))
+    assert {r["column_name"] for r in profile.collect()} >= {"_source.place.at.lat", "_source.icp", "index_name"}
+    (error,) = spark.read.option("header", True).csv(str(out / "error_pages")).collect()
+    assert error["page_file"] == "weather-2018/a.json"
+    flat = document_plans.pages_to_table_from(spark, pages.scan_pages(spark, str(root)), str(tmp_path / "table"))
+    assert "_source_place_at_lat" in flat.columns
+    header = next((tmp_path / "table").glob("*.csv")).read_text().splitlines()[0]
+    assert "_source.place.at.lat" in header.split(",")
+
+
+def test_whole_run_fails_on_a_corrupt_page(spark, landed, tmp_path):
+    (landed / "m-2018-04" / "m-2018-04_scroll_00003.json").write_text('{"hits": {"hits": [\n')
+    with pytest.raises(Exception):
+        page_archive.archive_pages(spark, str(landed), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
