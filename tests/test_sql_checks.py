@@ -12,8 +12,9 @@ import pytest
 from conftest import as_multiset, duck_for
 
 from homegrid.plans import activity, archive, documents, energy, hot_water, inverter, meter, outages, profiles, quality, registry, roundtrip
+from homegrid.streaming import alarms
 
-MODULES = [activity, archive, documents, energy, hot_water, inverter, meter, outages, profiles, quality, registry, roundtrip]
+MODULES = [activity, archive, documents, energy, hot_water, inverter, meter, outages, profiles, quality, registry, roundtrip, alarms]
 ORDERED = {"newest_readings_preview", "index_catalog", "write_single_csv"}
 
 
