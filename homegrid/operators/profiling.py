@@ -3,7 +3,7 @@
 Every statistic of every column is one expression of a single ``agg``; the
 one-row result is turned into one row per column with ``inline`` (no driver
 loop over columns). Exact distinct counts take a second scan that expands each
-row once per column; ``approx=True`` swaps them for HyperLogLog++ sketches in
+row once per column; ``approx=True`` swaps them for HyperLogLog sketches in
 the same single ``agg``, which merge in fixed memory however large the table.
 """
 
@@ -25,8 +25,8 @@ from pyspark.sql.types import (
 
 from homegrid.functions.stats import nan_to_null, round_stat
 
-#: Relative standard deviation of the approximate distinct counts.
-APPROX_RSD = 0.01
+#: A sketch for distinct counts has 2 to this power cells, which keeps its error near 1%.
+SKETCH_BITS = 13
 
 NUMERIC_TYPES = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, DecimalType)
 
@@ -85,6 +85,11 @@ def _as_key(df: DataFrame, name: str) -> Column:
     return value.cast("string")
 
 
+def _estimated_distinct(df: DataFrame, name: str) -> Column:
+    """Estimated distinct non-null values; the sketch is a single buffer however exact it is."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(_as_key(df, name), F.lit(SKETCH_BITS))), F.lit(0))
+
+
 def distinct_counts(df: DataFrame) -> DataFrame:
     """``position, unique_count`` per column: distinct non-null values (NaN counts as null).
 
@@ -108,7 +113,7 @@ def unique_counts(df: DataFrame, approx: bool = False) -> DataFrame:
     aggs = []
     for i, name in enumerate(df.columns):
         value, _ = _value(df, name)
-        counted = F.approx_count_distinct(value, APPROX_RSD) if approx else F.count_distinct(value)
+        counted = _estimated_distinct(df, name) if approx else F.count_distinct(value)
         aggs.append(counted.cast("bigint").alias(f"u{i}"))
     summary = df.agg(*aggs)
     structs = [
@@ -187,7 +192,7 @@ def profile_table(df: DataFrame, approx: bool = False, with_lengths: bool = True
         value, data_type = _value(df, name)
         aggs.append(F.count(value).alias(f"n{i}"))
         if approx:
-            aggs.append(F.approx_count_distinct(value, APPROX_RSD).alias(f"u{i}"))
+            aggs.append(_estimated_distinct(df, name).alias(f"u{i}"))
         if is_numeric(data_type):
             aggs.extend(_numeric_aggs(value, i))
         if with_lengths and isinstance(data_type, StringType):

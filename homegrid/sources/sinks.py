@@ -117,18 +117,13 @@ def sink_json_batches(
     stay as they are. Every task writes its own files, so a huge index is
     written in parallel rather than by one task.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            df.withColumn(folder_col, F.col(index_col))
-            .write.mode("overwrite")
-            .option("maxRecordsPerFile", int(batch_size))
-            .option("ignoreNullFields", "false")
-            .partitionBy(folder_col)
-            .json(path)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (
+        df.withColumn(folder_col, F.col(index_col))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", int(batch_size))
+        .option("ignoreNullFields", "false")
+        .partitionBy(folder_col)
+        .json(path)
+    )
     return path
