@@ -11,21 +11,17 @@ from homegrid.functions.timestamps import format_millis, localize, parse_utc
 # April repeated hours, the first instant of daylight time, micro fractions,
 # and strings that must not parse.
 VECTORS = [
-    ("2017-11-13T15:33:13.000Z", "2017-11-14T04:33:13.000000Z"),
-    ("2019-01-01T21:35:57.000Z", "2019-01-02T10:35:57.000000Z"),
-    ("2017-09-10T07:37:58.000Z", "2017-09-10T19:37:58.000000Z"),
-    ("2017-12-06T16:50:00.000Z", "2017-12-07T05:50:00.000000Z"),
-    ("2017-07-04T21:35:00.056Z", "2017-07-05T09:35:00.056000Z"),
-    ("2019-04-08T02:35:00.000Z", "2019-04-08T14:35:00.000000Z"),
-    ("2017-06-27T03:20:00.000Z", "2017-06-27T15:20:00.000000Z"),
-    ("2018-03-31T05:00:00.000Z", "2018-03-31T18:00:00.000000Z"),
+    ("2020-02-29T11:00:00.000Z", "2020-03-01T00:00:00.000000Z"),
+    ("2016-12-31T10:59:59.999Z", "2016-12-31T23:59:59.999000Z"),
+    ("2021-06-21T12:00:00.5Z", "2021-06-22T00:00:00.500000Z"),
+    ("2015-08-01T00:00:00.000001Z", "2015-08-01T12:00:00.000001Z"),
     ("2018-03-31T13:30:00.000Z", "2018-04-01T02:30:00.000000Z"),
     ("2018-03-31T14:30:00.000Z", "2018-04-01T02:30:00.000000Z"),
     ("2018-09-29T13:59:59.999Z", "2018-09-30T01:59:59.999000Z"),
     ("2018-09-29T14:00:00.000Z", "2018-09-30T03:00:00.000000Z"),
-    ("2024-01-01T00:00:07.179575Z", "2024-01-01T13:00:07.179575Z"),
-    ("2018-01-10T00:15:00Z", None),
-    ("2018-05-02T02:45:00", None),
+    ("2022-02-02T02:02:02.020202Z", "2022-02-02T15:02:02.020202Z"),
+    ("2020-01-01T00:00:00Z", None),
+    ("2020-01-01T00:00:00", None),
     ("2018-02-30T00:00:00.000Z", None),
     ("2018-03-31 14:30:00.000Z", None),
     ("2018-03-31T14:30:00.1234567Z", None),
@@ -43,7 +39,7 @@ def test_local_time_vectors(spark):
         assert row["local"] == row["expected"]
 
 
-@pytest.mark.parametrize("text, millis", [("2024-01-01T00:00:07.179575Z", "2024-01-01T00:00:07.179Z"),
+@pytest.mark.parametrize("text, millis", [("2022-02-02T02:02:02.020999Z", "2022-02-02T02:02:02.020Z"),
                                           ("2018-03-31T13:30:00.1Z", "2018-03-31T13:30:00.100Z")])
 def test_millis_text(spark, text, millis):
     row = spark.createDataFrame([(text,)], "d string").select(format_millis(parse_utc("d")).alias("m")).first()
