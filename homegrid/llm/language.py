@@ -24,6 +24,10 @@ ORDER = 3
 #: About this many documents of each language are learned from.
 SAMPLE = 2000
 UNKNOWN = "und"
+#: A text that takes this many times the bits per byte of its language's known texts is in no known language.
+FOREIGN = 3.0
+#: Bits that are let pass, so that a few strange words don't decide over a short text.
+ALLOWANCE = 128
 
 
 def _folded_bytes() -> np.ndarray:
@@ -62,6 +66,8 @@ class ContextTree:
             distinct, total = np.bincount(where), np.bincount(where, weights=n)
             self.known.append((gram, np.log2((total + distinct)[where] / n)))
             self.escape.append((context, np.log2((total + distinct) / distinct)))
+        #: Bits per byte of the texts learned from.
+        self.usual = (self.bits(grams) * counts).sum() / max(counts.sum(), 1)
 
     def bits(self, grams: np.ndarray, order: int = ORDER) -> np.ndarray:
         """The code length of the last byte of each gram after the bytes before it."""
@@ -187,7 +193,24 @@ def language_report(docs: DataFrame) -> DataFrame:
     )
 
 
+def _readable(model: Broadcast) -> Callable[[Block], list[pa.Array]]:
+    """Whether texts have letters and are no stranger to their nearest language than its own texts can be."""
+
+    def run(block: Block) -> list[pa.Array]:
+        languages, size = model.value, np.diff(block.bounds)
+        if not languages.names:
+            return [pa.array(np.zeros(len(size), bool))]
+        lengths = languages.code_lengths(block)
+        usual = np.array([tree.usual for tree in languages.trees])[lengths.argmin(axis=1)]
+        return [pa.array(_has_letter(block) & (lengths.min(axis=1) <= FOREIGN * usual * size + ALLOWANCE))]
+
+    return run
+
+
 def drop_unreadable(docs: DataFrame) -> DataFrame:
-    """The documents that have a language: those without any letter go."""
-    languages = learn(docs.select("doc_id", "text", "lang").where(~held_out()))
-    return identify(docs, languages).where(F.col("_lang_pred") != UNKNOWN).select(*docs.columns)
+    """The documents in a learned language: others go, such as encoded data, markup or other scripts.
+
+    Texts without any letter go too.
+    """
+    model = docs.sparkSession.sparkContext.broadcast(learn(docs.select("doc_id", "text", "lang").where(~held_out())))
+    return annotate(docs, _readable(model), "_readable boolean").where("_readable").select(*docs.columns)

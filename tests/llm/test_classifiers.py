@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+
 import numpy as np
 import pytest
 
@@ -74,6 +76,21 @@ def test_toxicity_of_odd_rows(spark):
     assert toxicity.toxicity_report(docs, labels.limit(0)).count() == docs.count()
 
 
+def test_texts_in_no_learned_language_go(spark, sf_dir):
+    """The foreign texts are made up for the test; all given documents with letters stay."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    foreign = [
+        base64.b64encode(bytes(range(256)) * 4).decode(),
+        "Погода сегодня хорошая, и люди гуляют. " * 5,
+        "今日は天気がいいので、人々は散歩しています。" * 9,
+        '<div class="a"><span id=3>x</span></div>' * 20,
+    ]
+    rows = [(-1 - i, text, None, "made up", None) for i, text in enumerate(foreign)]
+    both = docs.unionByName(spark.createDataFrame(rows, docs.schema))
+    kept = {r["doc_id"] for r in language.drop_unreadable(both).select("doc_id").collect()}
+    assert kept == {r["doc_id"] for r in docs.where("text RLIKE '[a-zA-Z]'").select("doc_id").collect()}
+
+
 def test_every_separating_term_is_kept():
     """However many terms common languages have, a rare one keeps its own."""
     common = [(f"{chr(97 + i // 26 % 26)}{chr(97 + i % 26)}{i:04d}x ", 500, 0) for i in range(900)]
