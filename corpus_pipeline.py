@@ -13,7 +13,7 @@ from homegrid.session import materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without a language go."""
+    """Documents in no known language go."""
     return language.drop_unreadable(docs)
 
 
