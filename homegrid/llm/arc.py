@@ -10,13 +10,18 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import re
 import uuid
 from collections.abc import Callable, Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
+
+from homegrid.session import materialize
 
 #: Header fields by ARC version; a URL may hold spaces, so fields are counted from the right.
 FIELDS = {
@@ -25,7 +30,7 @@ FIELDS = {
 }
 #: Smaller payloads are stored again rather than referred to.
 LEAST_REVISIT = 100
-RECORDS = "record_id string, url string, ip string, date string, mime string, head string, payload binary, sha256 string"
+RECORDS = "record_id string, url string, ip string, date string, mime string, head string, payload binary, payload_bytes long, sha256 string"
 BREAK = "\r\n\r\n"
 BATCH_BYTES = 8 << 20
 
@@ -71,6 +76,7 @@ def _record(path: str, header: dict) -> dict:
         "mime": header["mime"],
         "head": head.decode("utf-8", "replace"),
         "payload": payload,
+        "payload_bytes": len(payload),
         "sha256": hashlib.sha256(payload).hexdigest(),
     }
 
@@ -108,23 +114,27 @@ def mark_revisits(records: DataFrame, order: Column) -> DataFrame:
 
     It is null for that capture, for payloads held once and for those below 100 bytes.
     """
-    ranked = records.select("sha256", F.struct(order.isNull(), order, "record_id").alias("rank"), F.octet_length("payload").alias("n"))
+    ranked = records.select("sha256", F.struct(order.isNull(), order, "record_id").alias("rank"), F.col("payload_bytes").alias("n"))
     shared = ranked.where(F.col("n") >= LEAST_REVISIT).groupBy("sha256").agg(F.min("rank").alias("first"), F.count("*").alias("n"))
     shared = shared.where("n > 1").select(F.col("sha256").alias("_sha256"), F.col("first.record_id").alias("_first"))
     joined = records.join(shared, F.col("sha256") == F.col("_sha256"), "left")
     return joined.withColumn("refers_to", F.when(F.col("_first") != F.col("record_id"), F.col("_first"))).drop("_sha256", "_first")
 
 
-def write_warc(records: DataFrame, path: str) -> None:
-    """Write records as gzipped WARC files under ``path``, which must not exist.
+@F.pandas_udf(BinaryType())
+def _gzip_but_last_byte(text: pd.Series) -> pd.Series:
+    return text.map(lambda record: gzip.compress(record, compresslevel=1, mtime=0)[:-1])
+
+
+def _warc_text() -> tuple[Column, Column]:
+    """A whole WARC record and its size in bytes, which needs no payload.
 
-    A WARC record ends with two line breaks, which is what the text sink puts after every row. A revisit
-    keeps the HTTP header, whose Content-Length tells the payload's size, and leaves out the payload.
+    A revisit keeps the HTTP header, which tells the payload's size, and leaves out the payload.
     """
     revisit = F.col("refers_to").isNotNull()
     http = F.col("head") != ""
-    block = F.when(http, F.concat("head", F.lit(BREAK))).otherwise("")
-    block = F.concat(block, F.when(revisit, "").otherwise(F.col("payload").cast("string")))
+    head = F.when(http, F.concat("head", F.lit(BREAK))).otherwise("")
+    length = F.octet_length(head) + F.when(revisit, 0).otherwise(F.col("payload_bytes"))
     lines = [
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").when(http, "response").otherwise("resource")),
@@ -136,11 +146,27 @@ def write_warc(records: DataFrame, path: str) -> None:
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), "refers_to")),
         F.when(revisit, "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
         F.concat(F.lit("Content-Type: "), F.when(http, "application/http;msgtype=response").otherwise(F.col("mime"))),
-        F.concat(F.lit("Content-Length: "), F.octet_length(block)),
+        F.concat(F.lit("Content-Length: "), length),
     ]
-    text = F.concat(F.concat_ws("\r\n", *lines), F.lit(BREAK), block)
-    writer = records.select(text.alias("value")).write.option("lineSep", BREAK)
-    writer.option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(path)
+    start = F.concat(F.concat_ws("\r\n", *lines, F.lit(""), F.lit("")), head)
+    payload = F.when(revisit, F.lit(b"")).otherwise(F.col("payload"))
+    size = F.octet_length(start) - F.octet_length(head) + length + len(BREAK)
+    return F.concat(start.cast("binary"), payload, F.lit(BREAK.encode())), size
+
+
+def write_warc(records: DataFrame, path: str) -> None:
+    """Write records as WARC files under ``path``, which must not exist; each record is a gzip member of its own.
+
+    So readers can start at any record. The text sink puts a separator after every row, and here the
+    separator is the last byte of the member: the top byte of the record's size. That is 0 for
+    records under 16 MB; larger ones go to files of their own, one write for each value.
+    """
+    text, size = _warc_text()
+    top = F.shiftright(size, 24)
+    tops = [row[0] for row in records.select(top).distinct().collect()]
+    for value in sorted({0, *tops}):
+        members = records.where(top == value).select(_gzip_but_last_byte(text).cast("string").alias("value"))
+        members.write.mode("append" if value else "error").option("lineSep", chr(value)).text(path)
 
 
 WARC_FIELDS = {
@@ -155,28 +181,27 @@ WARC_RECORDS = ", ".join(f"{name} string" for name in WARC_FIELDS) + ", head str
 
 
 def _read_warc_file(path: str, content: bytes) -> Iterator[dict]:
-    """Yield the records of one WARC file by their declared lengths."""
-    if content[:2] == b"\x1f\x8b":
-        content = gzip.decompress(content)
-    position = 0
-    while position < len(content):
-        end = content.index(BREAK.encode(), position)
-        lines = content[position:end].decode("utf-8", "replace").split("\r\n")
-        if not lines[0].startswith("WARC/"):
-            raise ValueError(f"no WARC record at byte {position} of {path}")
-        header = dict(line.split(": ", 1) for line in lines[1:])
-        start = end + len(BREAK)
-        block = content[start : start + int(header["Content-Length"])]
+    """Yield the records of one WARC file, plain or gzipped, by their declared lengths."""
+    packed = content[:2] == b"\x1f\x8b"
+    file = gzip.GzipFile(fileobj=io.BytesIO(content)) if packed else io.BytesIO(content)
+    while version := file.readline():
+        if not version.startswith(b"WARC/"):
+            raise ValueError(f"no WARC record where one is due in {path}: {version[:200]!r}")
+        lines = iter(lambda: file.readline().decode("utf-8", "replace").rstrip("\r\n"), "")
+        header = dict(line.split(": ", 1) for line in lines)
+        length = int(header["Content-Length"])
+        block = file.read(length)
+        if len(block) != length or file.read(len(BREAK)) != BREAK.encode():
+            raise ValueError(f"damaged WARC record {header.get('WARC-Record-ID')} in {path}")
         head, payload = "", block
         if header["Content-Type"].startswith("application/http"):
             first, _, payload = block.partition(BREAK.encode())
             head = first.decode("utf-8", "replace")
         yield {name: header.get(field) for name, field in WARC_FIELDS.items()} | {"head": head, "payload": payload}
-        position = start + len(block) + len(BREAK)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Read the records of all WARC files under ``path``; one file is read as a whole by one task."""
+    """Read the records of all WARC files under ``path``; a task holds one packed file and unpacks record by record."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     return files.select("path", "content").mapInArrow(_parse(_schema(WARC_RECORDS), _read_warc_file), WARC_RECORDS)
 
@@ -184,9 +209,10 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 def convert(archives: DataFrame, path: str, order: Column | None = None) -> DataFrame:
     """Write ARC archives as WARC files under ``path`` and return the records read back from them.
 
-    ``order`` says which of several equal captures is the first, by default the date.
+    ``order`` says which of several equal captures is the first, by default the date. The archives
+    are parsed once, into a table; a WARC file is about as large as what one task reads of it.
     """
-    records = captures(archives)
+    records = materialize(archives.sparkSession, captures(archives), "captures")
     write_warc(mark_revisits(records, F.col("date") if order is None else order), path)
     return read_warc(archives.sparkSession, path)
 
@@ -194,3 +220,26 @@ def convert(archives: DataFrame, path: str, order: Column | None = None) -> Data
 def http_field(name: str) -> Column:
     """A field of the HTTP header of a record."""
     return F.nullif(F.regexp_extract("head", rf"(?im)^{name}: *(.*?)\r?$", 1), F.lit(""))
+
+
+def conversion_report(archives: DataFrame, path: str, id_field: str) -> DataFrame:
+    """Convert archives and report every capture by the number in the field ``id_field`` of its HTTP header.
+
+    Per capture: page_id (that number), payload_bytes, payload_digest (SHA-256), record_type
+    and refers_to, the page_id of the response that a revisit refers to. Of equal payloads the one with the
+    smallest number is the response.
+    """
+    spark = archives.sparkSession
+    number = http_field(id_field).cast("long")
+    records = convert(archives, path, order=number).select(
+        "record_id",
+        number.alias("page_id"),
+        http_field("Content-Length").cast("long").alias("payload_bytes"),
+        F.substring_index("digest", ":", -1).alias("payload_digest"),
+        F.col("type").alias("record_type"),
+        F.col("refers_to").alias("_first"),
+    )
+    records = materialize(spark, records, "warc_records")
+    responses = records.where("record_type = 'response'").select(F.col("record_id").alias("_id"), F.col("page_id").alias("refers_to"))
+    joined = records.join(responses, F.col("_first") == F.col("_id"), "left")
+    return joined.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import os
+import zlib
 
 import numpy as np
 import pytest
@@ -45,6 +46,43 @@ def test_archives_survive_the_round_trip(spark):
     assert found["http://a.test/y"]["type"] == "response" and bytes(found["http://a.test/y"]["payload"]) == b""
 
 
+def test_every_record_is_a_gzip_member(spark, tmp_path):
+    """Each member found in the files unpacks to one whole record, also one of over 16 MB and one that is no text."""
+    noise = np.random.default_rng(3).integers(0, 256, 17 << 20, dtype=np.uint8).tobytes()
+    payloads = [PAGE, noise, noise[:1000], b""]
+    content = first_version(*[capture(f"http://a.test/{i}", payload) for i, payload in enumerate(payloads)])
+    out = {r["url"][-1]: r for r in arc.convert(archives(spark, [content]), str(tmp_path / "warc")).collect()}
+    assert [bytes(out[str(i)]["payload"]) for i in range(4)] == payloads
+    found = 0
+    for file in (tmp_path / "warc").glob("part-*"):
+        rest = file.read_bytes()
+        while rest:
+            member = zlib.decompressobj(wbits=31)
+            record = member.decompress(rest)
+            assert member.eof and record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n")
+            rest, found = member.unused_data, found + 1
+    assert found == 4
+
+
+def test_report_refers_revisits_to_the_smallest_number(spark):
+    """Pages with equal, short, empty and odd payloads, against plain rules."""
+    payloads = {7: PAGE, 3: PAGE, 9: PAGE, 4: b"short", 5: b"short", 6: b"", 8: "Grüße\r\n\r\n".encode() * 30, 2: b"x" * 100, 1: b"x" * 100}
+    blocks = []
+    for number, payload in payloads.items():
+        block = b"HTTP/1.1 200 OK\r\nPage: %d\r\nContent-Length: %d\r\n\r\n%s" % (number, len(payload), payload)
+        blocks.append(f"http://a.test/ 1.2.3.4 20010203040506 text/html {len(block)}\n".encode() + block + b"\n")
+    contents = [first_version(*blocks[:4]), first_version(*blocks[4:])]
+    rows = arc.conversion_report(archives(spark, contents), scratch_path(spark, "warc"), "Page").collect()
+    expected = []
+    for number, payload in payloads.items():
+        first = min(n for n, other in payloads.items() if other == payload)
+        again = len(payload) >= 100 and first != number
+        kind = "revisit" if again else "response"
+        expected.append((number, len(payload), hashlib.sha256(payload).hexdigest(), kind, first if again else None))
+    assert sorted(tuple(r) for r in rows) == sorted(expected)
+    assert arc.conversion_report(archives(spark, []), scratch_path(spark, "warc"), "Page").count() == 0
+
+
 def test_second_version_headers_and_damage(spark):
     lines = b"2 0 Test\nURL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length\n"
     start = b"filedesc://b.arc 0.0.0.0 20010101000000 text/plain 200 - - 0 b.arc %d\n%s\n" % (len(lines), lines)
