@@ -122,51 +122,55 @@ def mark_revisits(records: DataFrame, order: Column) -> DataFrame:
 
 
 @F.pandas_udf(BinaryType())
-def _gzip_but_last_byte(text: pd.Series) -> pd.Series:
-    return text.map(lambda record: gzip.compress(record, compresslevel=1, mtime=0)[:-1])
+def _gzip(data: pd.Series) -> pd.Series:
+    return data.map(lambda record: gzip.compress(record, compresslevel=1, mtime=0), na_action="ignore")
 
 
-def _warc_text() -> tuple[Column, Column]:
-    """A whole WARC record and its size in bytes, which needs no payload.
-
-    A revisit keeps the HTTP header, which tells the payload's size, and leaves out the payload.
-    """
-    revisit = F.col("refers_to").isNotNull()
+def _warc_text(revisit: bool = False) -> Column:
+    """A whole WARC record. A revisit keeps the HTTP header, which tells the payload's size, and leaves out the payload."""
     http = F.col("head") != ""
     head = F.when(http, F.concat("head", F.lit(BREAK))).otherwise("")
-    length = F.octet_length(head) + F.when(revisit, 0).otherwise(F.col("payload_bytes"))
     lines = [
         F.lit("WARC/1.1"),
-        F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").when(http, "response").otherwise("resource")),
+        F.lit("WARC-Type: revisit") if revisit else F.when(http, "WARC-Type: response").otherwise("WARC-Type: resource"),
         F.concat(F.lit("WARC-Record-ID: "), "record_id"),
         F.concat(F.lit("WARC-Date: "), "date"),
         F.concat(F.lit("WARC-Target-URI: "), "url"),
         F.concat(F.lit("WARC-IP-Address: "), "ip"),
         F.concat(F.lit("WARC-Payload-Digest: sha256:"), "sha256"),
-        F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), "refers_to")),
-        F.when(revisit, "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
         F.concat(F.lit("Content-Type: "), F.when(http, "application/http;msgtype=response").otherwise(F.col("mime"))),
-        F.concat(F.lit("Content-Length: "), length),
+        F.concat(F.lit("Content-Length: "), F.octet_length(head) + (0 if revisit else F.col("payload_bytes"))),
     ]
-    start = F.concat(F.concat_ws("\r\n", *lines, F.lit(""), F.lit("")), head)
-    payload = F.when(revisit, F.lit(b"")).otherwise(F.col("payload"))
-    size = F.octet_length(start) - F.octet_length(head) + length + len(BREAK)
-    return F.concat(start.cast("binary"), payload, F.lit(BREAK.encode())), size
+    if revisit:
+        lines += [
+            F.concat(F.lit("WARC-Refers-To: "), "refers_to"),
+            F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
+        ]
+    start = F.concat(F.concat_ws("\r\n", *lines, F.lit(""), F.lit("")), head).cast("binary")
+    return F.concat(start, F.lit(b"") if revisit else F.col("payload"), F.lit(BREAK.encode()))
+
+
+def pack(records: DataFrame) -> DataFrame:
+    """Replace the payload of captures by ``packed``, the gzipped WARC record, and ``packed_from``, the record's size."""
+    text = _warc_text()
+    return records.withColumns({"packed": _gzip(text), "packed_from": F.octet_length(text)}).drop("payload")
 
 
 def write_warc(records: DataFrame, path: str) -> None:
-    """Write records as WARC files under ``path``, which must not exist; each record is a gzip member of its own.
+    """Write packed records as WARC files under ``path``, which must not exist; those with ``refers_to`` become revisits.
 
-    So readers can start at any record. The text sink puts a separator after every row, and here the
-    separator is the last byte of the member: the top byte of the record's size. That is 0 for
-    records under 16 MB; larger ones go to files of their own, one write for each value.
+    Each record is a gzip member of its own, so readers can start at any record. The text sink puts a
+    separator after every row, and here the separator is the last byte of the member: the top byte of
+    the record's size. That is 0 for records under 16 MB; larger ones go to files of their own, one
+    write for each value.
     """
-    text, size = _warc_text()
-    top = F.shiftright(size, 24)
+    revisit = F.when(F.col("refers_to").isNotNull(), _warc_text(revisit=True))
+    top = F.shiftright(F.coalesce(F.octet_length(revisit), "packed_from"), 24)
     tops = [row[0] for row in records.select(top).distinct().collect()]
     for value in sorted({0, *tops}):
-        members = records.where(top == value).select(_gzip_but_last_byte(text).cast("string").alias("value"))
-        members.write.mode("append" if value else "error").option("lineSep", chr(value)).text(path)
+        members = records.where(top == value).select(F.coalesce(_gzip(revisit), "packed").alias("member"))
+        but_last = F.substring("member", 1, F.octet_length("member") - 1).cast("string")
+        members.select(but_last.alias("value")).write.mode("append" if value else "error").option("lineSep", chr(value)).text(path)
 
 
 WARC_FIELDS = {
@@ -210,9 +214,9 @@ def convert(archives: DataFrame, path: str, order: Column | None = None) -> Data
     """Write ARC archives as WARC files under ``path`` and return the records read back from them.
 
     ``order`` says which of several equal captures is the first, by default the date. The archives
-    are parsed once, into a table; a WARC file is about as large as what one task reads of it.
+    are parsed once, into a table of packed records; a WARC file is about as large as what one task reads of it.
     """
-    records = materialize(archives.sparkSession, captures(archives), "captures")
+    records = materialize(archives.sparkSession, pack(captures(archives)), "captures")
     write_warc(mark_revisits(records, F.col("date") if order is None else order), path)
     return read_warc(archives.sparkSession, path)
 
