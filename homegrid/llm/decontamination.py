@@ -17,12 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homegrid.llm.fm_index import FmIndex
-from homegrid.llm.textblocks import PLAIN_WORDS, Block, annotate, blocks, split_words
+from homegrid.llm.textblocks import PLAIN_WORDS, Block, annotate, blocks, mix, split_words
+from homegrid.session import materialize
 
 PHRASE = 13
 #: Benchmark text searched in one pass over the documents; a larger benchmark takes several passes.
 PASS_BYTES = 32 << 20
 
+#: Phrases looked up together in an index.
+SEARCHED_AT_ONCE = 1 << 18
 #: Text that one index covers.
 SHARD_BYTES = 4 << 20
 
@@ -30,29 +33,53 @@ FOUND = "_n_words long, _items array<string>, _spans array<struct<first: long, l
 
 
 class Phrases(NamedTuple):
-    """The distinct phrases of a set of items, as numbers of the words they are made of."""
+    """The distinct phrases of one length: where each starts in the words of the benchmark, and its items.
+
+    The items of phrase ``k`` are ``item[bounds[k]:bounds[k + 1]]``.
+    """
+
+    start: np.ndarray
+    item: np.ndarray
+    bounds: np.ndarray
+
+
+class Benchmark(NamedTuple):
+    """Items to search for: the hashes of their words, their text as numbers (from 1) of those, names and phrases."""
 
     vocabulary: np.ndarray
-    by_length: dict[int, tuple[np.ndarray, list[list[str]]]]
+    words: np.ndarray
+    names: list[str]
+    by_length: dict[int, Phrases]
 
 
-def phrases_of(item_ids: list, texts: list[str | None], length: int = PHRASE) -> Phrases:
+def phrases_of(item_ids: list, texts: pa.Array | pa.ChunkedArray, length: int = PHRASE) -> Benchmark:
     """Cut items into phrases; items without words have none, and a null id counts as an empty one."""
-    found: dict[tuple, set[str]] = {}
-    for block in blocks(pa.array(texts, pa.string())):
-        words = split_words(block, PLAIN_WORDS)
-        for i, (first, last) in enumerate(zip(words.per_text[:-1].tolist(), words.per_text[1:].tolist())):
-            own = words.hash[first:last].tolist()
-            name = "" if item_ids[block.first + i] is None else str(item_ids[block.first + i])
-            for k in range(max(len(own) - length, 0) + 1 if own else 0):
-                found.setdefault(tuple(own[k : k + length]), set()).add(name)
-    vocabulary = np.array(sorted({word for phrase in found for word in phrase}), np.uint64)
+    found = [split_words(block, PLAIN_WORDS) for block in blocks(texts)]
+    hashes = np.concatenate([np.empty(0, np.uint64), *[words.hash for words in found]])
+    count = np.concatenate([np.empty(0, np.int64), *[np.diff(words.per_text) for words in found]])
+    vocabulary, number = np.unique(hashes, return_inverse=True)
+    first = np.cumsum(count) - count
     by_length = {}
-    for n in sorted({len(phrase) for phrase in found}):
-        own = [phrase for phrase in found if len(phrase) == n]
-        numbers = np.searchsorted(vocabulary, np.array(own, np.uint64)) + 1
-        by_length[n] = numbers, [sorted(found[phrase]) for phrase in own]
-    return Phrases(vocabulary, by_length)
+    for size in np.unique(np.minimum(count[count > 0], length)).tolist():
+        items = np.flatnonzero(np.minimum(count, length) == size)
+        windows = count[items] - size + 1
+        start = np.repeat(first[items] - (np.cumsum(windows) - windows), windows) + np.arange(windows.sum())
+        by_length[size] = _distinct(hashes, start, np.repeat(items, windows), size)
+    names = ["" if name is None else str(name) for name in item_ids]
+    return Benchmark(vocabulary, (number + 1).astype(np.int32), names, by_length)
+
+
+def _distinct(hashes: np.ndarray, start: np.ndarray, item: np.ndarray, size: int) -> Phrases:
+    """Bring equal phrases together, told by a hash of the hashes of their words."""
+    key = np.zeros(len(start), np.uint64)
+    for k in range(size):
+        key = mix(key + hashes[start + k])
+    order = np.lexsort((item, key))
+    key, item = key[order], item[order]
+    new = np.concatenate([[True], key[1:] != key[:-1]])
+    kept = new | np.concatenate([[True], item[1:] != item[:-1]])
+    bounds = np.append(np.flatnonzero(new[kept]), kept.sum())
+    return Phrases(start[order[new]], item[kept].astype(np.int32), bounds)
 
 
 def _runs(number: np.ndarray, per_text: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,11 +104,11 @@ def _runs(number: np.ndarray, per_text: np.ndarray, shortest: int) -> tuple[np.n
     return text.astype(np.int64), word
 
 
-def _search(phrases: Broadcast) -> Callable[[Block], list[pa.Array]]:
+def _search(benchmark: Broadcast) -> Callable[[Block], list[pa.Array]]:
     """Per text: its number of words, the items found in it and the merged spans of words they cover."""
 
     def run(block: Block) -> list[pa.Array]:
-        vocabulary, by_length = phrases.value
+        vocabulary = benchmark.value.vocabulary
         words = split_words(block, PLAIN_WORDS)
         count = len(words.per_text) - 1
         items: list[set[str]] = [set() for _ in range(count)]
@@ -89,9 +116,9 @@ def _search(phrases: Broadcast) -> Callable[[Block], list[pa.Array]]:
         if len(vocabulary) and len(words.hash):
             place = np.minimum(np.searchsorted(vocabulary, words.hash), len(vocabulary) - 1)
             number = np.where(vocabulary[place] == words.hash, place + 1, 0)
-            text, word = _runs(number, words.per_text, min(by_length))
+            text, word = _runs(number, words.per_text, min(benchmark.value.by_length))
             if len(text):
-                _mark(FmIndex(text), by_length, word, words.per_text, items, spans)
+                _mark(FmIndex(text), benchmark.value, word, words.per_text, items, spans)
         return [
             pa.array(np.diff(words.per_text), pa.int64()),
             pa.array([sorted(x) for x in items], pa.list_(pa.string())),
@@ -101,17 +128,19 @@ def _search(phrases: Broadcast) -> Callable[[Block], list[pa.Array]]:
     return run
 
 
-def _mark(index: FmIndex, by_length: dict, word: np.ndarray, per_text: np.ndarray, items: list, spans: list) -> None:
+def _mark(index: FmIndex, benchmark: Benchmark, word: np.ndarray, per_text: np.ndarray, items: list, spans: list) -> None:
     """Add what the index holds of the phrases to the items and spans of its texts."""
     change = np.zeros(int(per_text[-1]) + 1, np.int64)
-    for length, (numbers, names) in by_length.items():
-        phrase, position = index.search(numbers)
-        first = word[position]
-        np.add.at(change, first, 1)
-        np.add.at(change, first + length, -1)
-        owner = np.searchsorted(per_text, first, side="right") - 1
-        for i, k in np.unique(np.stack([owner, phrase], axis=1), axis=0).tolist() if len(owner) else []:
-            items[i].update(names[k])
+    for length, phrases in benchmark.by_length.items():
+        for begin in range(0, len(phrases.start), SEARCHED_AT_ONCE):
+            start = phrases.start[begin : begin + SEARCHED_AT_ONCE]
+            phrase, position = index.search(benchmark.words[start[:, None] + np.arange(length)])
+            first = word[position]
+            np.add.at(change, first, 1)
+            np.add.at(change, first + length, -1)
+            owner = np.searchsorted(per_text, first, side="right") - 1
+            for i, k in np.unique(np.stack([owner, phrase + begin], axis=1), axis=0).tolist() if len(owner) else []:
+                items[i].update(benchmark.names[j] for j in phrases.item[phrases.bounds[k] : phrases.bounds[k + 1]])
     hit = np.flatnonzero(np.cumsum(change[:-1]) > 0)
     if len(hit):
         owner = np.searchsorted(per_text, hit, side="right") - 1
@@ -126,7 +155,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep_text: bool = True)
 
     Spans are of words, from 0; overlapping and adjoining occurrences are merged. The benchmark
     (item_id, text) is the stated query set: it is searched in passes of about ``PASS_BYTES`` of
-    its text, which bounds what the driver and a task hold. A text that is null has no words.
+    its text, which bounds what the driver and a task hold; what a pass found is written before the
+    next one. A text that is null has no words.
     """
     spark = docs.sparkSession
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -134,14 +164,15 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep_text: bool = True)
     share = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
     for k in range(passes):
         part = benchmark.where(share == k).select("item_id", "text").toArrow()
-        phrases = phrases_of(part.column("item_id").to_pylist(), part.column("text").to_pylist())
+        phrases = phrases_of(part.column("item_id").to_pylist(), part.column("text"))
         search = _search(spark.sparkContext.broadcast(phrases))
         found = annotate(docs, search, FOUND, keep_text=keep_text or k + 1 < passes, size=SHARD_BYTES)
         if k:
             found = found.withColumns({"_items": F.array_union("_items", "_more"), "_spans": _merge("_spans", "_others")})
             found = found.drop("_more", "_others")
         if k + 1 < passes:
-            docs = found.withColumnsRenamed({"_items": "_more", "_spans": "_others"}).drop("_n_words")
+            found = found.withColumnsRenamed({"_items": "_more", "_spans": "_others"}).drop("_n_words")
+            docs = materialize(spark, found, "searched")
     return found
 
 
