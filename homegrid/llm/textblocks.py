@@ -109,15 +109,37 @@ class _Powers:
 
 
 def split_words(block: Block, table: np.ndarray) -> Words:
-    """Find and hash the words of every text in the block; no word spans two texts."""
+    """Find and hash the words of every text in the block; no word spans two texts.
+
+    Hashing takes many bytes of memory per byte of text, so a long block is worked through in
+    pieces that end between words.
+    """
     data = table[block.data]
     n = len(data)
     if not n:
         none = np.empty(0, np.int64)
         return Words(none, none, np.empty(0, np.uint64), np.zeros(len(block.bounds), np.int64))
+    cuts = [0]
+    text = data.tobytes() if n > BLOCK_BYTES else b""
+    while n - cuts[-1] > BLOCK_BYTES and (cut := text.find(0, cuts[-1] + BLOCK_BYTES // 2)) >= 0:
+        cuts.append(cut + 1)
+    found = []
+    for first, last in zip(cuts, [*cuts[1:], n]):
+        bounds = block.bounds[np.searchsorted(block.bounds, first) : np.searchsorted(block.bounds, last, side="right")]
+        start, end, hashes = _hash_words(data[first:last], bounds - first)
+        found.append((start + first, end + first, hashes))
+    start, end, hashes = found[0] if len(found) == 1 else (np.concatenate(part) for part in zip(*found))
+    return Words(start, end, hashes, np.searchsorted(start, block.bounds))
+
+
+def _hash_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of the words of some normalised bytes; a word ends at each of ``bounds``."""
+    n = len(data)
+    if not n:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
     inside = data != 0
     edge = np.zeros(n + 1, dtype=bool)
-    edge[block.bounds] = True
+    edge[bounds] = True
     before = np.empty(n, dtype=bool)
     before[0] = False
     before[1:] = inside[:-1]
@@ -129,8 +151,7 @@ def split_words(block: Block, table: np.ndarray) -> Words:
     up, down = _Powers.upto(n)
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * up, out=total[1:])
-    hashes = mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
-    return Words(start, end, hashes, np.searchsorted(start, block.bounds))
+    return start, end, mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
 
 
 def annotate(
