@@ -12,6 +12,10 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import re
+import string
+import sys
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from homegrid.session import materialize
 
@@ -33,17 +37,25 @@ GROUP = 16384
 PART = 1 << 20
 #: A Python worker remembers the ids of words with this many characters in all.
 REMEMBERED = 8 << 20
+MARKS = ".,;:!?"
+#: Western European letters, then one mark at most.
+PLAIN_WORD = re.compile(f"([A-Za-zÀ-ÖØ-öø-ÿ]+)([{MARKS}]?)")
 
 
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of words seen.
 
-    Valid for vocabularies that drop white space and never merge across it.
+    Valid for vocabularies that drop white space and never merge across it. Where a vocabulary
+    ignores case and keeps marks apart, ``Word``, ``word`` and ``word,`` are encoded once.
     """
 
     def __init__(self, content: bytes) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_buffer(content)
+        self.folds = _folds(self.tokenizer)
+        #: The same merges without the steps before them, which leave small ASCII letters as they are.
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.marks = {mark: _ids(self.tokenizer.encode(mark, add_special_tokens=False)) for mark in ["", *MARKS]}
         self.words: dict[str, bytes] = {}
         self.size = 0
 
@@ -53,14 +65,53 @@ class WordEncoder:
 
     def _encode_part(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
-        new = [word for word in dict.fromkeys(words) if word not in self.words]
         if self.size > REMEMBERED:
-            new, self.words, self.size = list(dict.fromkeys(words)), {}, 0
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.words[word] = np.array(found.ids, "<u4").tobytes()
-            self.size += len(word)
+            self.words, self.size = {}, 0
+        self._learn([word for word in dict.fromkeys(words) if word not in self.words])
         return b"".join(map(self.words.__getitem__, words))
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words."""
+        new: dict[str, None] = {}
+        composed = []
+        for word in words:
+            stem, mark = word, ""
+            if self.folds and (found := PLAIN_WORD.fullmatch(word)):
+                stem, mark = found[1].lower(), found[2]
+            if stem != word:
+                composed.append((word, stem, mark))
+            if stem not in self.words:
+                new[stem] = None
+        letters = [stem for stem in new if self.folds and stem.isascii() and stem.isalpha()]
+        others = list(new.keys() - set(letters))
+        for tokenizer, stems in ((self.merges, letters), (self.tokenizer, others)):
+            for stem, found in zip(stems, tokenizer.encode_batch_fast(stems, add_special_tokens=False)):
+                self.words[stem] = _ids(found)
+        for word, stem, mark in composed:
+            self.words[word] = self.words[stem] + self.marks[mark]
+        self.size += sum(map(len, new)) + sum(len(word) for word, _, _ in composed)
+
+
+def _ids(found: Encoding) -> bytes:
+    ids = array("I", found.ids)
+    if sys.byteorder == "big":
+        ids.byteswap()
+    return ids.tobytes()
+
+
+def _folds(tokenizer: Tokenizer) -> bool:
+    """Whether a vocabulary ignores case, parts a word from a mark and takes small ASCII letters as they are."""
+    normalizer, cutter, letters = tokenizer.normalizer, tokenizer.pre_tokenizer, string.ascii_lowercase
+    if normalizer is None or cutter is None:
+        return False
+    capitals = "".join(c for c in map(chr, range(256)) if c.isupper())
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    return (
+        normalizer.normalize_str(capitals + letters + MARKS) == capitals.lower() + letters + MARKS
+        and all([part for part, _ in cutter.pre_tokenize_str(letters + mark)] == [letters, mark] for mark in MARKS)
+        and not any(PLAIN_WORD.fullmatch(content) or content in MARKS for content in added)
+    )
+
 
 def _parts(text: str) -> Iterator[str]:
     start = 0

@@ -11,7 +11,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from homegrid.llm import fill_in_middle, packing
 
@@ -81,6 +81,40 @@ def test_long_texts_are_encoded_in_parts_without_a_difference(tokenizer, monkeyp
     assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+class Counting:
+    """A tokenizer that notes the texts it is given."""
+
+    def __init__(self, tokenizer, seen):
+        self.tokenizer, self.seen = tokenizer, seen
+
+    def encode_batch_fast(self, texts, **options):
+        self.seen += texts
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_spellings_of_a_word_are_encoded_once(tokenizer):
+    encoder, seen = packing.WordEncoder(tokenizer.to_str().encode()), []
+    encoder.tokenizer = Counting(encoder.tokenizer, seen)
+    encoder.merges = Counting(encoder.merges, seen)
+    text = "House house, HOUSE. Über über! house"
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert sorted(seen) == ["house", "über"]
+
+
+@pytest.mark.parametrize("ignores_case", [True, False])
+def test_words_of_all_kinds_get_the_ids_of_the_whole_text(tokenizer, ignores_case):
+    """Made-up words of letters, marks, digits, joined accents and special tokens."""
+    other = Tokenizer.from_str(tokenizer.to_str())
+    if not ignores_case:
+        other.normalizer = normalizers.NFC()
+    encoder = packing.WordEncoder(other.to_str().encode())
+    assert encoder.folds == ignores_case
+    rng = np.random.default_rng(7)
+    signs = [*"abEStzÄßÿØ×.,;:!?'-3²ªµΣςİ中", "e\u0301", "\u0301", "<|endoftext|>", "<|ENDOFTEXT|>", "'S", "\u212b"]
+    text = " ".join("".join(rng.choice(signs, rng.integers(0, 6))) for _ in range(5000))
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == other.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("pieces", [1, 30, 3000])
 def test_few_sequences_are_used(pieces):
     lengths = np.sort(np.random.default_rng(3).integers(1, 2049, pieces) // 3 + 1)[::-1]
