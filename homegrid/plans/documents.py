@@ -48,7 +48,9 @@ def pages_to_table_from(spark: SparkSession, page_rows: DataFrame, out: str) ->
     flat = flat_documents(page_rows)
     written = session.materialize(spark, flat, "pages_to_table")
     headers = header_names(page_rows)
-    sinks.sink_csv_single(pages.arrays_to_json(written), out, header_names=[headers[c] for c in written.columns])
+    sinks.sink_csv_single(
+        pages.arrays_to_json(written), out, header_names=[headers[c] for c in written.columns], stored=True
+    )
     return written
 
 

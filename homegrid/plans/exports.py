@@ -47,7 +47,7 @@ def combine_lines(spark: SparkSession, lines: DataFrame, out: str, input_dir: st
         ensure_outside(out, input_dir)
     combined, columns = csv_lines.combine_csv_lines(lines)
     written = session.materialize(spark, combined, "combined_exports")
-    sinks.sink_csv_single(written, out, header_names=[original for _, original in columns])
+    sinks.sink_csv_single(written, out, header_names=[original for _, original in columns], stored=True)
     return written
 
 

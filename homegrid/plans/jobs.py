@@ -35,13 +35,13 @@ def _path(out_dir: str, name: str) -> str:
 
 
 def _write(df: DataFrame, path: str, single_file: bool, order_by=None) -> None:
-    """One headed CSV file, or a partitioned headed CSV table when ``single_file`` is off.
+    """Write a stored table as one headed CSV file, or as a partitioned one when ``single_file`` is off.
 
     A single file is written by one task; for feeds of many terabytes turn it
     off so every task writes its own part.
     """
     if single_file:
-        sinks.sink_csv_single(df, path, order_by=order_by)
+        sinks.sink_csv_single(df, path, order_by=order_by, stored=True)
     else:
         sinks.sink_csv(df, path)
 

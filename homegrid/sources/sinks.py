@@ -52,14 +52,18 @@ def sink_csv_single(
     order_by: Sequence[Column | str] | None = None,
     mode: str = "errorifexists",
     header_names: Sequence[str] | None = None,
+    stored: bool = False,
 ) -> str:
     """Write exactly one headed CSV data file, rows in ``order_by`` order.
 
     One file is written by one task, which also sorts the rows and spills to
     disk beyond its memory. The rows are shuffled to it, so upstream stages
-    keep their parallelism. Use :func:`sink_csv` for tables of any size.
+    keep their parallelism. With ``stored``, for a ``df`` that only reads
+    (and maps) a Parquet table, the task reads that table itself: the files of
+    a cleaned feed are about a third of its shuffled rows. Use :func:`sink_csv`
+    for tables of any size.
     """
-    out = df.repartition(1)
+    out = df.coalesce(1) if stored else df.repartition(1)
     if order_by:
         out = out.sortWithinPartitions(*order_by)
     out = with_header_names(out, header_names)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from pathlib import Path
 
 import pytest
@@ -38,6 +39,27 @@ def _single_csv(folder: Path) -> Path:
     return files[0]
 
 
+def _stages_per_job(spark, run) -> list[int]:
+    """The number of stages of every Spark job that ``run`` starts, in order."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "counted")
+    try:
+        run()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    return [len(tracker.getJobInfo(job).stageIds) for job in sorted(tracker.getJobIdsForGroup(group))]
+
+
+def test_inverter_files_are_written_without_a_shuffle(spark, odd_dir, tmp_path):
+    stages = _stages_per_job(spark, lambda: inverter.inverter_with_site(spark, odd_dir, str(tmp_path / "plan")))
+    assert stages[-1] == 1
+    stored = str(tmp_path / "stored")
+    read_table(spark, odd_dir, "inverter_readings").write.parquet(stored)
+    copy = spark.read.parquet(stored)
+    assert _stages_per_job(spark, lambda: jobs._write(copy, str(tmp_path / "one"), single_file=True)) == [1]
+
+
 def test_hot_water_coverage_job(spark, odd_dir, tmp_path):
     feed = _land(spark, odd_dir, "hot_water_readings", tmp_path / "in", header=False)
     out = tmp_path / "out"

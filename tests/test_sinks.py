@@ -56,6 +56,17 @@ def test_single_file_in_order(spark, df, tmp_path):
     assert [r["idx"] for r in back] == [None, "m-2018-04", "m-2018-04", "m-2018-04", "m-2018-04-01"]
 
 
+@pytest.mark.parametrize("rows", [0, 5])
+def test_single_file_from_a_stored_table(spark, df, tmp_path, rows):
+    stored, out = str(tmp_path / "stored"), str(tmp_path / "one")
+    df.limit(rows).repartition(3).write.parquet(stored)
+    sinks.sink_csv_single(spark.read.parquet(stored), out, stored=True)
+    (file,) = data_files(out, ".csv")
+    assert file.read_text().startswith("t,v,ts,idx")
+    back = feeds.scan_csv_header(spark, out, df.schema, multi_line=True)
+    assert _multiset(back.collect()) == _multiset(df.limit(rows).collect())
+
+
 def test_per_index_tables(spark, df, tmp_path):
     out = str(tmp_path / "by_index")
     sinks.sink_csv_per_index(df.select("t", "v", "ts", "idx"), out, index_col="idx")
