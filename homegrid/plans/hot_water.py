@@ -68,7 +68,9 @@ def load_feed(spark: SparkSession, root: str) -> DataFrame:
 def hot_water_clean(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Cleaned hot-water rows, also written as one headed CSV file."""
     out = output_path(spark, out_dir, "hot_water_clean")
-    return publish(spark, clean(load_feed(spark, root)), "hot_water_clean", [lambda d: sinks.sink_csv_single(d, out)])
+    return publish(
+        spark, clean(load_feed(spark, root)), "hot_water_clean", [lambda d: sinks.sink_csv_single(d, out, stored=True)]
+    )
 
 
 def generation_series(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
