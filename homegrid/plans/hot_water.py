@@ -76,7 +76,9 @@ def hot_water_clean(spark: SparkSession, root: str, out_dir: str | None = None)
 def generation_series(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Distinct generation readings, also written as one headed CSV file."""
     out = output_path(spark, out_dir, "generation_series")
-    return publish(spark, series(load_feed(spark, root)), "generation_series", [lambda d: sinks.sink_csv_single(d, out)])
+    return publish(
+        spark, series(load_feed(spark, root)), "generation_series", [lambda d: sinks.sink_csv_single(d, out, stored=True)]
+    )
 
 
 def generation_coverage(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

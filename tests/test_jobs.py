@@ -66,6 +66,10 @@ def test_clean_hot_water_file_is_written_without_a_shuffle(spark, odd_dir, tmp_p
     assert _stages_per_job(spark, lambda: hot_water.hot_water_clean(spark, odd_dir, str(tmp_path / "plan")))[-1] == 1
 
 
+def test_generation_series_file_is_written_without_a_shuffle(spark, odd_dir, tmp_path):
+    assert _stages_per_job(spark, lambda: hot_water.generation_series(spark, odd_dir, str(tmp_path / "plan")))[-1] == 1
+
+
 def test_hot_water_coverage_job(spark, odd_dir, tmp_path):
     feed = _land(spark, odd_dir, "hot_water_readings", tmp_path / "in", header=False)
     out = tmp_path / "out"
